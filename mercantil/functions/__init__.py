@@ -8,6 +8,7 @@ from mercantil.functions.parse import (
 )
 from mercantil.functions.money import cents, money_sum
 from mercantil.functions.calendar import calendar_columns, month_parts
+from mercantil.functions.timefn import epoch_seconds, seconds_between
 
 __all__ = [
     "parse_decimal",
@@ -18,4 +19,6 @@ __all__ = [
     "money_sum",
     "calendar_columns",
     "month_parts",
+    "epoch_seconds",
+    "seconds_between",
 ]
