@@ -139,24 +139,80 @@ PRIMARY_KEYS: dict[str, list[str]] = {
     "silver_category_translation": ["product_category_name"],
 }
 
-# Required (non-null) columns per Silver table.  Milestones that a status
-# explains are nullable and judged by the status rule instead.
+# Silver table judged for each source table by the quality checks.
+JUDGED_TABLE = {
+    "src_orders": "silver_orders",
+    "src_order_items": "silver_order_items",
+    "src_order_payments": "silver_order_payments",
+    "src_order_reviews": "silver_order_reviews",
+    "src_customers": "silver_customers",
+    "src_products": "silver_products",
+    "src_sellers": "silver_sellers",
+    "src_geolocation": "silver_geolocation_agg",
+    "src_category_translation": "silver_category_translation",
+}
+
+# Columns each incoming batch must carry (extra columns are allowed).
+CONTRACT_COLUMNS: dict[str, list[str]] = {
+    **{t: SOURCE_COLUMNS[t] for t in [
+        "src_orders", "src_order_items", "src_order_payments", "src_order_reviews",
+        "src_customers", "src_sellers", "src_category_translation",
+    ]},
+    "src_products": [
+        "product_id", "product_category_name", "product_weight_g", "product_length_cm",
+        "product_height_cm", "product_width_cm", "product_photos_qty",
+    ],
+    "src_geolocation": ["geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"],
+}
+
+# Raw columns that must not be null.  Milestones that a status explains
+# are nullable and judged by the status rule; review comments are optional.
 REQUIRED_COLUMNS: dict[str, list[str]] = {
-    "silver_orders": [
+    "src_orders": [
         "order_id", "customer_id", "order_status", "order_purchase_timestamp",
         "order_estimated_delivery_date",
     ],
-    "silver_order_items": list(SILVER_TYPES["silver_order_items"]),
-    "silver_order_payments": list(SILVER_TYPES["silver_order_payments"]),
-    "silver_order_reviews": [
+    "src_order_items": SOURCE_COLUMNS["src_order_items"],
+    "src_order_payments": SOURCE_COLUMNS["src_order_payments"],
+    "src_order_reviews": [
         "review_id", "order_id", "review_score", "review_creation_date",
         "review_answer_timestamp",
     ],
-    "silver_customers": ["customer_id", "customer_unique_id"],
-    "silver_products": ["product_id", "product_category_name"],
-    "silver_sellers": ["seller_id"],
-    "silver_geolocation_agg": ["geolocation_zip_code_prefix"],
-    "silver_category_translation": ["product_category_name"],
+    "src_customers": ["customer_id", "customer_unique_id"],
+    "src_products": ["product_id"],
+    "src_sellers": ["seller_id"],
+    "src_geolocation": ["geolocation_zip_code_prefix"],
+    "src_category_translation": ["product_category_name"],
+}
+
+# Raw columns whose text must parse to the contract type.  The three later
+# order milestones are excluded: bad text there becomes null and the status
+# rule judges it.
+PARSED_COLUMNS: dict[str, dict[str, str]] = {
+    "src_orders": {
+        "order_purchase_timestamp": "timestamp", "order_estimated_delivery_date": "timestamp",
+    },
+    "src_order_items": {
+        "order_item_id": "int", "shipping_limit_date": "timestamp",
+        "price": "double", "freight_value": "double",
+    },
+    "src_order_payments": {
+        "payment_sequential": "int", "payment_installments": "int", "payment_value": "double",
+    },
+    "src_order_reviews": {
+        "review_score": "int", "review_creation_date": "timestamp",
+        "review_answer_timestamp": "timestamp",
+    },
+    "src_customers": {"customer_zip_code_prefix": "int"},
+    "src_sellers": {"seller_zip_code_prefix": "int"},
+    "src_products": {
+        c: "int" for c in SOURCE_COLUMNS["src_products"]
+        if c not in ("product_id", "product_category_name")
+    },
+    "src_geolocation": {
+        "geolocation_zip_code_prefix": "int", "geolocation_lat": "double",
+        "geolocation_lng": "double",
+    },
 }
 
 # Enforced foreign keys between Silver tables: (child, column, parent, column).
@@ -169,13 +225,14 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
     ("silver_orders", "customer_id", "silver_customers", "customer_id"),
 ]
 
-# Allowed measure ranges: (table, column, low, high); None = unbounded.
-MEASURE_RANGES: list[tuple[str, str, float | None, float | None]] = [
-    ("silver_order_items", "price", 0, None),
-    ("silver_order_items", "freight_value", 0, None),
-    ("silver_order_payments", "payment_value", 0, None),
-    ("silver_order_payments", "payment_installments", 1, None),
-    ("silver_order_reviews", "review_score", 1, 5),
+# Allowed measure ranges: (table, column, low, high, finite); None means
+# unbounded; ``finite`` also rejects NaN and infinities (money amounts).
+MEASURE_RANGES: list[tuple[str, str, float | None, float | None, bool]] = [
+    ("silver_order_items", "price", 0, None, True),
+    ("silver_order_items", "freight_value", 0, None, True),
+    ("silver_order_payments", "payment_value", 0, None, True),
+    ("silver_order_payments", "payment_installments", 1, None, False),
+    ("silver_order_reviews", "review_score", 1, 5, False),
 ]
 
 # Milestones a raw status implies have happened (a null there is a defect).
