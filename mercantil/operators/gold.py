@@ -21,6 +21,11 @@ from mercantil.operators.orders import order_attributes
 
 
 def dim_cliente(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per person with the address of their latest purchase (raw input)."""
+    return dim_cliente_from_silver(S.silver_customers(customers), S.silver_orders(orders))
+
+
+def dim_cliente_from_silver(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per person with the address of their latest purchase.
 
     Each per-order customer row takes its order's valid purchase time;
@@ -29,37 +34,45 @@ def dim_cliente(customers: DataFrame, orders: DataFrame) -> DataFrame:
     arrived are kept.  The window partitions by person; repeat buyers are a
     small share, so partitions stay tiny.
     """
-    cust = S.silver_customers(customers)
-    purchase = (
-        S.parse_order_timestamps(orders)
-        .groupBy("order_id", "customer_id")
-        .agg(F.max("order_purchase_timestamp").alias("_purchase"))
-        .groupBy("customer_id")
-        .agg(F.max("_purchase").alias("_purchase"))
+    purchase = orders.groupBy("customer_id").agg(
+        F.max("order_purchase_timestamp").alias("_purchase")
     )
     w = Window.partitionBy("customer_unique_id").orderBy(
         F.col("_purchase").desc_nulls_last(), F.col("customer_id").asc_nulls_last()
     )
     return (
-        cust.join(purchase, "customer_id", "left")
+        customers.join(purchase, "customer_id", "left")
         .withColumn("_rn", F.row_number().over(w))
         .where("_rn = 1")
         .select("customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state")
     )
 
 
+DIM_PRODUCTO_COLUMNS = [
+    "product_id", "product_category_name", "product_category_name_english",
+    "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm",
+    "product_photos_qty",
+]
+
+
 def dim_producto(products: DataFrame, translation: DataFrame) -> DataFrame:
+    """The normalised products projected into the product dimension (raw input)."""
+    return dim_producto_from_silver(S.silver_products(products, translation))
+
+
+def dim_producto_from_silver(products: DataFrame) -> DataFrame:
     """The normalised products projected into the product dimension."""
-    return S.silver_products(products, translation).select(
-        "product_id", "product_category_name", "product_category_name_english",
-        "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm",
-        "product_photos_qty",
-    )
+    return products.select(*DIM_PRODUCTO_COLUMNS)
 
 
 def dim_vendedor(sellers: DataFrame) -> DataFrame:
+    """The typed sellers projected into the seller dimension (raw input)."""
+    return dim_vendedor_from_silver(S.silver_sellers(sellers))
+
+
+def dim_vendedor_from_silver(sellers: DataFrame) -> DataFrame:
     """The typed sellers projected into the seller dimension."""
-    return S.silver_sellers(sellers).select(
+    return sellers.select(
         "seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"
     )
 
@@ -75,8 +88,16 @@ def dim_tiempo(
     days are generated from it with ``sequence``, so no table is scanned
     twice and no day depends on an order having been placed on it.
     """
-    typed = S.parse_order_timestamps(orders)
-    rng = typed.agg(
+    return dim_tiempo_from_silver(S.silver_orders(orders), first_day, last_day)
+
+
+def dim_tiempo_from_silver(
+    orders: DataFrame,
+    first_day: _dt.date | str | None = None,
+    last_day: _dt.date | str | None = None,
+) -> DataFrame:
+    """Gap-free daily calendar over whole months of the typed orders' purchases."""
+    rng = orders.agg(
         F.trunc(F.to_date(F.min("order_purchase_timestamp")), "month").alias("lo"),
         F.last_day(F.to_date(F.max("order_purchase_timestamp"))).alias("hi"),
     )
@@ -95,36 +116,72 @@ def dim_estado_pedido(spark) -> DataFrame:
     return spark.createDataFrame(rows, "status_event string, descripcion string")
 
 
-def fct_pedidos(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """One fact row per order line with its person, purchase date and milestone.
+def _order_side(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per order: person, purchase date and current milestone.
 
     Order attributes are reduced to one row per order before the join, so
-    a line never multiplies; missing parents give nulls, never a dropped row.
+    a fact row never multiplies; a missing customer row gives a null person.
     """
-    attrs = order_attributes(S.silver_orders(orders))
-    cust = S.silver_customers(customers).select("customer_id", "customer_unique_id")
-    order_side = attrs.join(cust, "customer_id", "left").select(
+    cust = customers.select("customer_id", "customer_unique_id")
+    return order_attributes(orders).join(cust, "customer_id", "left").select(
         "order_id", "customer_unique_id", "fecha_compra", "status_event"
     )
-    return S.silver_order_items(items).join(order_side, "order_id", "left").select(
+
+
+def fct_pedidos(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """One fact row per order line (raw input)."""
+    return fct_pedidos_from_silver(
+        S.silver_order_items(items), S.silver_orders(orders), S.silver_customers(customers)
+    )
+
+
+def fct_pedidos_from_silver(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """One fact row per order line with its person, purchase date and milestone.
+
+    Missing parents give nulls, never a dropped row.
+    """
+    return items.join(_order_side(orders, customers), "order_id", "left").select(
         "order_id", "order_item_id", "customer_unique_id", "product_id", "seller_id",
         "fecha_compra", "status_event", "price", "freight_value",
     )
 
 
 def fct_pagos(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """One fact row per payment with the paying person and the purchase date."""
-    attrs = order_attributes(S.silver_orders(orders))
-    cust = S.silver_customers(customers).select("customer_id", "customer_unique_id")
-    order_side = attrs.join(cust, "customer_id", "left").select(
-        "order_id", "customer_unique_id", "fecha_compra"
+    """One fact row per payment (raw input)."""
+    return fct_pagos_from_silver(
+        S.silver_order_payments(payments), S.silver_orders(orders), S.silver_customers(customers)
     )
-    return S.silver_order_payments(payments).join(order_side, "order_id", "left").select(
+
+
+def fct_pagos_from_silver(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """One fact row per payment with the paying person and the purchase date."""
+    side = _order_side(orders, customers).drop("status_event")
+    return payments.join(side, "order_id", "left").select(
         "order_id", "payment_sequential", "customer_unique_id", "fecha_compra",
         "payment_type", "payment_value", "payment_installments",
     )
 
 
+GOLD_TABLES = [
+    "dim_cliente", "dim_producto", "dim_vendedor", "dim_tiempo", "dim_estado_pedido",
+    "fct_pedidos", "fct_pagos",
+]
+
+
+def gold_tables(spark, silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The five dimensions and two facts built from Silver tables."""
+    orders, cust = silver["silver_orders"], silver["silver_customers"]
+    return {
+        "dim_cliente": dim_cliente_from_silver(cust, orders),
+        "dim_producto": dim_producto_from_silver(silver["silver_products"]),
+        "dim_vendedor": dim_vendedor_from_silver(silver["silver_sellers"]),
+        "dim_tiempo": dim_tiempo_from_silver(orders),
+        "dim_estado_pedido": dim_estado_pedido(spark),
+        "fct_pedidos": fct_pedidos_from_silver(silver["silver_order_items"], orders, cust),
+        "fct_pagos": fct_pagos_from_silver(silver["silver_order_payments"], orders, cust),
+    }
+
+
 def monthly_category_revenue_from_star(fct: DataFrame, dim_prod: DataFrame) -> DataFrame:
     """Revenue, freight, lines and orders per purchase month and English category.
 

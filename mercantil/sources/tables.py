@@ -44,27 +44,43 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
     return _clean_header(reader.csv(path))
 
 
-def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def source_path(folder: str, table: str) -> str:
+    """Path of source table ``table`` in ``folder``: Parquet, else the CSV export."""
+    pq = os.path.join(folder, f"{table}.parquet")
+    csv = os.path.join(folder, f"{table}.csv")
+    return csv if os.path.exists(csv) and not os.path.exists(pq) else pq
+
+
+def read_source(spark: SparkSession, folder: str, table: str, lineage: bool = False) -> DataFrame:
     """Read source table ``table`` from ``folder`` as all-text columns.
 
     Parquet (``<table>.parquet``) is preferred; ``<table>.csv`` is the raw
     export form.  Columns are cast to string so that either form gives the
-    same text contract.
+    same text contract.  With ``lineage`` a ``source_file`` column carries
+    the name of the file each row was read from (from the scan's file
+    metadata, so it costs nothing per row).
     """
-    pq = os.path.join(folder, f"{table}.parquet")
-    csv = os.path.join(folder, f"{table}.csv")
-    if os.path.exists(csv) and not os.path.exists(pq):
-        df = read_csv(spark, csv, multiline=(table == "src_order_reviews"))
+    path = source_path(folder, table)
+    if path.endswith(".csv"):
+        df = read_csv(spark, path, multiline=(table == "src_order_reviews"))
     else:
-        df = _clean_header(spark.read.parquet(pq))
+        df = _clean_header(spark.read.parquet(path))
+    return _as_text(df, table, lineage)
+
+
+def _as_text(df: DataFrame, table: str, lineage: bool) -> DataFrame:
     wanted = SOURCE_COLUMNS.get(table)
     cols = [c for c in df.columns]
     if wanted is not None and all(c in cols for c in wanted):
         cols = wanted + [c for c in cols if c not in wanted]
-    return df.select(
-        [F.col(f"`{c}`").cast("string").alias(c) if dict(df.dtypes)[c] != "string"
-         else F.col(f"`{c}`") for c in cols]
-    )
+    types = dict(df.dtypes)
+    out = [
+        F.col(f"`{c}`").cast("string").alias(c) if types[c] != "string" else F.col(f"`{c}`")
+        for c in cols
+    ]
+    if lineage:
+        out.append(F.col("_metadata.file_name").alias("source_file"))
+    return df.select(out)
 
 
 def read_sources(spark: SparkSession, folder: str, tables: list[str] | None = None) -> dict[str, DataFrame]:
