@@ -7,12 +7,23 @@ operators of ``mercantil.operators``.  Nothing is collected.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mercantil.contracts import SOURCE_COLUMNS
+from mercantil.operators import bronze as B
 from mercantil.operators import gold as G
+from mercantil.operators import profiling as P
+from mercantil.operators import quality as Q
 from mercantil.operators import reports as R
 from mercantil.operators import silver as S
-from mercantil.sources.tables import read_source
+from mercantil.plans import landing as L
+from mercantil.plans import layers as Y
+from mercantil.plans.workspace import new_run_dir
+from mercantil.sources.tables import read_source, read_sources
+from mercantil.streaming.orders import stream_bronze_orders as _stream_orders
 
 
 def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -185,3 +196,226 @@ def geo_enrich_customers(spark, folder):
 
 def geo_enrich_sellers(spark, folder):
     return S.geo_enrich_sellers(*_t(spark, folder, "sellers", "geolocation"))
+
+
+# ---------------------------------------------------------------- profiling
+
+def _all(spark, folder):
+    return read_sources(spark, folder)
+
+
+def source_file_inventory(spark, folder):
+    """The landed source files and their sizes in bytes.
+
+    Listed with the ``binaryFile`` source selecting only path and length,
+    so no file content is read; only the nine source table names count.
+    """
+    names = [f"{t}.{ext}" for t in SOURCE_COLUMNS for ext in ("parquet", "csv")]
+    files = spark.read.format("binaryFile").load(folder).select(
+        F.element_at(F.split("path", "/"), -1).alias("source_file"),
+        F.col("length").cast("bigint").alias("size_bytes"),
+    )
+    return files.where(F.col("source_file").isin(names))
+
+
+def strip_header_bom(spark, folder):
+    return P.strip_header_bom(spark, _all(spark, folder))
+
+
+def table_profile(spark, folder):
+    return P.table_profile(spark, _all(spark, folder))
+
+
+def key_uniqueness(spark, folder):
+    return P.key_uniqueness(_all(spark, folder))
+
+
+def fk_orphan_counts(spark, folder):
+    return P.fk_orphan_counts(_all(spark, folder))
+
+
+def untranslated_categories(spark, folder):
+    return P.untranslated_categories(*_t(spark, folder, "products", "category_translation"))
+
+
+def status_counts(spark, folder):
+    return P.status_counts(*_t(spark, folder, "orders"))
+
+
+def timestamp_profile(spark, folder):
+    return P.timestamp_profile(*_t(spark, folder, "orders"))
+
+
+def nulls_by_status(spark, folder):
+    return P.nulls_by_status(*_t(spark, folder, "orders"))
+
+
+def zip_fanout(spark, folder):
+    return P.zip_fanout(*_t(spark, folder, "geolocation"))
+
+
+def top_zip_prefixes(spark, folder):
+    return P.top_zip_prefixes(*_t(spark, folder, "geolocation"))
+
+
+def missing_category_count(spark, folder):
+    return P.missing_category_count(*_t(spark, folder, "products"))
+
+
+def profile_sources(spark, folder):
+    return P.profile_sources(spark, _all(spark, folder))
+
+
+# ---------------------------------------------------------------- quality
+
+def check_required_columns(spark, folder):
+    return Q.check_required_columns(spark, _all(spark, folder))
+
+
+def check_not_null(spark, folder):
+    return Q.check_not_null(_all(spark, folder))
+
+
+def check_primary_key(spark, folder):
+    return Q.check_primary_key(Q.silver_tables(_all(spark, folder)))
+
+
+def check_foreign_keys(spark, folder):
+    return Q.check_foreign_keys(Q.silver_tables(_all(spark, folder)))
+
+
+def check_parseable(spark, folder):
+    return Q.check_parseable(_all(spark, folder))
+
+
+def check_measure_ranges(spark, folder):
+    return Q.check_measure_ranges(Q.silver_tables(_all(spark, folder)))
+
+
+def check_status_nulls(spark, folder):
+    return Q.check_status_nulls(S.silver_orders(*_t(spark, folder, "orders")))
+
+
+def check_history(spark, folder):
+    return Q.check_history(S.silver_order_status_history(S.silver_orders(*_t(spark, folder, "orders"))))
+
+
+def _gold(spark, folder):
+    return G.gold_tables(spark, Y.build_silver(_all(spark, folder)))
+
+
+def check_fact_foreign_keys(spark, folder):
+    return Q.check_fact_foreign_keys(_gold(spark, folder))
+
+
+def check_fact_grain(spark, folder):
+    return Q.check_fact_grain(_gold(spark, folder))
+
+
+def check_fact_measures(spark, folder):
+    return Q.check_fact_measures(_gold(spark, folder))
+
+
+def fail_fast_gate(spark, folder):
+    """The Silver gate over the given tables: the report if clean, else an error."""
+    sources = _all(spark, folder)
+    return Q.fail_fast_gate(Q.silver_checks(spark, sources))
+
+
+# ---------------------------------------------------------------- bronze
+
+def bronze_orders(spark, folder):
+    return B.bronze_orders(*_t(spark, folder, "orders"))
+
+
+def bronze_order_reviews(spark, folder):
+    return B.bronze_order_reviews(*_t(spark, folder, "order_reviews"))
+
+
+def bronze_order_items(spark, folder):
+    return B.bronze_order_items(*_t(spark, folder, "order_items", "orders"))
+
+
+def bronze_order_payments(spark, folder):
+    return B.bronze_order_payments(*_t(spark, folder, "order_payments", "orders"))
+
+
+def batch_hash(spark, folder):
+    """Fingerprint of every arrival-day batch of re-emitted orders."""
+    return B.batch_hash(B.bronze_orders(*_t(spark, folder, "orders")))
+
+
+# Load time stamped on the rows of the registered landing runs.
+LOAD_TIME = _dt.datetime(2021, 7, 1, 6, 0, 0)
+# The arrival day of the registered one-day landing and the registered backfill range.
+LANDING_DAY = _dt.date(2020, 11, 24)
+BACKFILL_RANGE = (_dt.date(2020, 11, 1), _dt.date(2020, 11, 30))
+
+
+def ingest_day(spark, folder, day=LANDING_DAY, loaded_at=LOAD_TIME, raw_dir=None):
+    """Land one arrival day into a raw layer (a fresh run folder unless given)."""
+    raw_dir = raw_dir or new_run_dir(spark, "raw")
+    return L.ingest_day(spark, folder, raw_dir, day, loaded_at)
+
+
+def backfill_range(spark, folder, first_day=BACKFILL_RANGE[0], last_day=BACKFILL_RANGE[1],
+                   loaded_at=LOAD_TIME, raw_dir=None):
+    """Land every arrival day of a range into a raw layer in one job."""
+    raw_dir = raw_dir or new_run_dir(spark, "raw")
+    return L.backfill_range(spark, folder, raw_dir, first_day, last_day, loaded_at)
+
+
+def bronze_snapshot_load(spark, folder, day=BACKFILL_RANGE[1], loaded_at=LOAD_TIME, raw_dir=None):
+    """Copy the five snapshots whole into a raw layer."""
+    raw_dir = raw_dir or new_run_dir(spark, "raw")
+    return L.bronze_snapshot_load(spark, folder, raw_dir, day, loaded_at)
+
+
+def stream_bronze_orders(spark, folder, work_dir=None):
+    """Stream the landed order files into an append-only raw sink; read the sink."""
+    return _stream_orders(spark, folder, work_dir or new_run_dir(spark, "stream_orders"))
+
+
+def arrival_day_range(spark, folder) -> tuple[_dt.date, _dt.date]:
+    """First and last arrival day of the feed: one small aggregate of the orders."""
+    days = B.bronze_orders(*_t(spark, folder, "orders")).agg(
+        F.min(B.DAY).alias("lo"), F.max(B.DAY).alias("hi")
+    ).first()
+    return days["lo"], days["hi"]
+
+
+def land_feed(spark, folder, raw_dir, loaded_at=LOAD_TIME):
+    """Land every arrival day of the feed (its whole date span) into ``raw_dir``."""
+    lo, hi = arrival_day_range(spark, folder)
+    return L.backfill_range(spark, folder, raw_dir, lo, hi, loaded_at)
+
+
+# ---------------------------------------------------------------- layers
+
+def promote_silver(spark, folder, work_dir=None):
+    """Land the whole feed, then build, gate, write and expose Silver.
+
+    With defects in the feed, the gate raises and no Silver is written.
+    """
+    work_dir = work_dir or new_run_dir(spark, "promote_silver")
+    raw = f"{work_dir}/raw"
+    land_feed(spark, folder, raw)
+    return Y.promote_silver(spark, raw, f"{work_dir}/silver")
+
+
+def publish_gold(spark, folder, work_dir=None):
+    """Build Silver from the feed, then build, gate and publish the star schema."""
+    work_dir = work_dir or new_run_dir(spark, "publish_gold")
+    return Y.publish_gold(spark, Y.build_silver(_all(spark, folder)), f"{work_dir}/gold")
+
+
+# The last raw day the registered layer refresh promotes.
+REFRESH_THROUGH = _dt.date(2019, 5, 12)
+
+
+def refresh_layers(spark, folder, through_day=REFRESH_THROUGH, work_dir=None):
+    """Land the feed, then refresh Silver and Gold from raw days up to ``through_day``."""
+    work_dir = work_dir or new_run_dir(spark, "refresh_layers")
+    raw = f"{work_dir}/raw"
+    land_feed(spark, folder, raw)
+    return Y.refresh_layers(spark, raw, f"{work_dir}/layers", through_day)

@@ -10,16 +10,26 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured for the session."""
+    """The cluster's shared checkpoint folder, as configured for the session.
+
+    Only a local-mode session (one machine, nothing to share) without the
+    setting gets a fresh scratch folder of its own; on a cluster the
+    setting is required.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
+    if d:
+        return d
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+    d = tempfile.mkdtemp(prefix="run-")
+    spark.conf.set("spark.checkpoint.dir", d)
     return d
 
 
