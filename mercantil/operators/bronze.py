@@ -120,3 +120,59 @@ def table_hash(df: DataFrame, table: str) -> DataFrame:
     return df.agg(*fingerprint_aggs(SOURCE_COLUMNS[table])).select(
         F.col("n_rows").cast("bigint").alias("n_rows"), fingerprint_hex().alias("batch_hash")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the routing, over the source tables registered as
+# views under their names; the tests compare each routing with its statement.
+# A valid timestamp is the text shape yyyy-MM-dd HH:mm:ss that also names a
+# real calendar instant.
+
+BRONZE_ORDERS_SQL = """
+WITH d AS (
+  SELECT *, list_distinct([
+    CAST(CASE WHEN regexp_full_match(order_purchase_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') END AS DATE),
+    CAST(CASE WHEN regexp_full_match(order_approved_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(order_approved_at, '%Y-%m-%d %H:%M:%S') END AS DATE),
+    CAST(CASE WHEN regexp_full_match(order_delivered_carrier_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(order_delivered_carrier_date, '%Y-%m-%d %H:%M:%S') END AS DATE),
+    CAST(CASE WHEN regexp_full_match(order_delivered_customer_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(order_delivered_customer_date, '%Y-%m-%d %H:%M:%S') END AS DATE)
+  ]) AS days
+  FROM src_orders
+)
+SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+       order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date,
+       unnest(CASE WHEN len(days) = 0 THEN [NULL::DATE] ELSE days END) AS dia_simulado
+FROM d
+"""
+
+BRONZE_ORDER_REVIEWS_SQL = """
+SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
+       review_creation_date, review_answer_timestamp,
+       CAST(CASE WHEN regexp_full_match(review_creation_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(review_creation_date, '%Y-%m-%d %H:%M:%S') END AS DATE) AS dia_simulado
+FROM src_order_reviews
+"""
+
+_PURCHASE_DAY_SQL = """
+WITH purchase AS (
+  SELECT order_id, min(CAST(CASE WHEN regexp_full_match(order_purchase_timestamp,
+             '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') END AS DATE)) AS dia_simulado
+  FROM src_orders GROUP BY order_id
+)
+"""
+
+BRONZE_ORDER_ITEMS_SQL = _PURCHASE_DAY_SQL + """
+SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, i.shipping_limit_date, i.price,
+       i.freight_value, p.dia_simulado
+FROM src_order_items i LEFT JOIN purchase p ON i.order_id = p.order_id
+"""
+
+BRONZE_ORDER_PAYMENTS_SQL = _PURCHASE_DAY_SQL + """
+SELECT x.order_id, x.payment_sequential, x.payment_type, x.payment_installments, x.payment_value,
+       p.dia_simulado
+FROM src_order_payments x LEFT JOIN purchase p ON x.order_id = p.order_id
+"""

@@ -230,3 +230,92 @@ def profile_sources(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFr
         ),
     ]
     return _union(parts)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the profiles return, over the source tables
+# registered as views under their names; the tests compare each profile
+# with its statement.
+
+STATUS_COUNTS_SQL = """
+SELECT order_status, count(*) AS n
+FROM src_orders GROUP BY order_status
+"""
+
+ZIP_FANOUT_SQL = """
+SELECT geolocation_zip_code_prefix, count(*) AS n_puntos
+FROM src_geolocation GROUP BY geolocation_zip_code_prefix
+"""
+
+TOP_ZIP_PREFIXES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n_puntos DESC, geolocation_zip_code_prefix) AS INTEGER) AS rank,
+       geolocation_zip_code_prefix, n_puntos
+FROM (SELECT geolocation_zip_code_prefix, count(*) AS n_puntos
+      FROM src_geolocation GROUP BY geolocation_zip_code_prefix)
+ORDER BY n_puntos DESC, geolocation_zip_code_prefix
+LIMIT 10
+"""
+
+MISSING_CATEGORY_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE product_category_name IS NULL) AS n_null, count(*) AS n_rows
+FROM src_products
+"""
+
+UNTRANSLATED_CATEGORIES_SQL = """
+SELECT DISTINCT product_category_name FROM src_products
+WHERE product_category_name IS NOT NULL
+  AND product_category_name NOT IN (
+      SELECT product_category_name FROM src_category_translation
+      WHERE product_category_name IS NOT NULL)
+"""
+
+KEY_UNIQUENESS_SQL = """
+WITH k(table_name, key_columns, n_rows, n_unique) AS (
+  SELECT 'src_orders', 'order_id', (SELECT count(*) FROM src_orders),
+         (SELECT count(*) FROM (SELECT DISTINCT order_id FROM src_orders))
+  UNION ALL SELECT 'src_customers', 'customer_id', (SELECT count(*) FROM src_customers),
+         (SELECT count(*) FROM (SELECT DISTINCT customer_id FROM src_customers))
+  UNION ALL SELECT 'src_products', 'product_id', (SELECT count(*) FROM src_products),
+         (SELECT count(*) FROM (SELECT DISTINCT product_id FROM src_products))
+  UNION ALL SELECT 'src_sellers', 'seller_id', (SELECT count(*) FROM src_sellers),
+         (SELECT count(*) FROM (SELECT DISTINCT seller_id FROM src_sellers))
+  UNION ALL SELECT 'src_order_reviews', 'review_id', (SELECT count(*) FROM src_order_reviews),
+         (SELECT count(*) FROM (SELECT DISTINCT review_id FROM src_order_reviews))
+  UNION ALL SELECT 'src_category_translation', 'product_category_name',
+         (SELECT count(*) FROM src_category_translation),
+         (SELECT count(*) FROM (SELECT DISTINCT product_category_name FROM src_category_translation))
+  UNION ALL SELECT 'src_order_items', 'order_id,order_item_id', (SELECT count(*) FROM src_order_items),
+         (SELECT count(*) FROM (SELECT DISTINCT order_id, order_item_id FROM src_order_items))
+  UNION ALL SELECT 'src_order_payments', 'order_id,payment_sequential', (SELECT count(*) FROM src_order_payments),
+         (SELECT count(*) FROM (SELECT DISTINCT order_id, payment_sequential FROM src_order_payments))
+)
+SELECT table_name, key_columns, n_rows, n_unique, n_rows = n_unique AS is_key FROM k
+"""
+
+FK_ORPHAN_COUNTS_SQL = """
+WITH links(child, parent, n_orphans) AS (
+  SELECT 'src_order_items.order_id', 'src_orders.order_id',
+    (SELECT count(DISTINCT order_id) FROM src_order_items
+     WHERE order_id NOT IN (SELECT order_id FROM src_orders WHERE order_id IS NOT NULL))
+  UNION ALL SELECT 'src_order_items.product_id', 'src_products.product_id',
+    (SELECT count(DISTINCT product_id) FROM src_order_items
+     WHERE product_id NOT IN (SELECT product_id FROM src_products WHERE product_id IS NOT NULL))
+  UNION ALL SELECT 'src_order_items.seller_id', 'src_sellers.seller_id',
+    (SELECT count(DISTINCT seller_id) FROM src_order_items
+     WHERE seller_id NOT IN (SELECT seller_id FROM src_sellers WHERE seller_id IS NOT NULL))
+  UNION ALL SELECT 'src_order_payments.order_id', 'src_orders.order_id',
+    (SELECT count(DISTINCT order_id) FROM src_order_payments
+     WHERE order_id NOT IN (SELECT order_id FROM src_orders WHERE order_id IS NOT NULL))
+  UNION ALL SELECT 'src_order_reviews.order_id', 'src_orders.order_id',
+    (SELECT count(DISTINCT order_id) FROM src_order_reviews
+     WHERE order_id NOT IN (SELECT order_id FROM src_orders WHERE order_id IS NOT NULL))
+  UNION ALL SELECT 'src_orders.customer_id', 'src_customers.customer_id',
+    (SELECT count(DISTINCT customer_id) FROM src_orders
+     WHERE customer_id NOT IN (SELECT customer_id FROM src_customers WHERE customer_id IS NOT NULL))
+  UNION ALL SELECT 'src_products.product_category_name', 'src_category_translation.product_category_name',
+    (SELECT count(DISTINCT product_category_name) FROM src_products
+     WHERE product_category_name NOT IN (
+       SELECT product_category_name FROM src_category_translation WHERE product_category_name IS NOT NULL))
+)
+SELECT child, parent, n_orphans FROM links
+"""

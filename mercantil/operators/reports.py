@@ -406,3 +406,65 @@ def seller_customer_distance(
             _haversine_km("c_lat", "c_lng", "s_lat", "s_lng").alias("distance_km"),
         )
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the reports, over the source tables registered as
+# views under their names.  An order is its first distinct typed copy in
+# status order (nulls last); money rounds each finite value half up to
+# cents before summing.
+
+_CANONICAL_ORDERS_SQL = r"""
+WITH typed AS (
+  SELECT DISTINCT order_id, customer_id, order_status,
+    CASE WHEN regexp_full_match(order_purchase_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') END AS purchase,
+    CASE WHEN regexp_full_match(order_approved_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(order_approved_at, '%Y-%m-%d %H:%M:%S') END AS approved,
+    CASE WHEN regexp_full_match(order_delivered_carrier_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(order_delivered_carrier_date, '%Y-%m-%d %H:%M:%S') END AS carrier,
+    CASE WHEN regexp_full_match(order_delivered_customer_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(order_delivered_customer_date, '%Y-%m-%d %H:%M:%S') END AS delivered,
+    CASE WHEN regexp_full_match(order_estimated_delivery_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(order_estimated_delivery_date, '%Y-%m-%d %H:%M:%S') END AS estimated
+  FROM src_orders
+),
+orders AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY order_status NULLS LAST,
+      customer_id NULLS LAST, purchase NULLS LAST, approved NULLS LAST, carrier NULLS LAST,
+      delivered NULLS LAST, estimated NULLS LAST) AS rn
+    FROM typed) WHERE rn = 1 AND purchase IS NOT NULL
+)
+"""
+
+# A decimal text: a plain or exponent number, NaN or Infinity.
+_DECIMAL_PATTERN = r"[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity|Inf)|NaN"
+
+
+def _cents_sql(col: str) -> str:
+    v = (f"CASE WHEN regexp_full_match({col}, '{_DECIMAL_PATTERN}') "
+         f"THEN TRY_CAST({col} AS DOUBLE) END")
+    return (f"CASE WHEN isfinite({v}) THEN round(CAST(CAST({v} AS VARCHAR) AS DECIMAL(38,10)), 2) END")
+
+
+REVENUE_BY_STATE_MONTH_SQL = _CANONICAL_ORDERS_SQL + f"""
+SELECT c.customer_state, CAST(year(o.purchase) AS INTEGER) AS anio, CAST(month(o.purchase) AS INTEGER) AS mes,
+       count(DISTINCT o.order_id) AS n_orders, count(DISTINCT c.customer_unique_id) AS n_buyers,
+       CAST(sum({_cents_sql('i.price')}) AS DECIMAL(18,2)) AS revenue
+FROM src_order_items i
+JOIN orders o ON i.order_id = o.order_id
+LEFT JOIN src_customers c ON o.customer_id = c.customer_id
+GROUP BY 1, 2, 3
+"""
+
+PAYMENT_TYPE_MIX_SQL = _CANONICAL_ORDERS_SQL + f"""
+SELECT CAST(year(o.purchase) AS INTEGER) AS anio, CAST(month(o.purchase) AS INTEGER) AS mes, p.payment_type,
+       count(*) AS n_payments, count(DISTINCT o.order_id) AS n_orders,
+       CAST(coalesce(sum({_cents_sql('p.payment_value')}), 0) AS DECIMAL(18,2)) AS total_value,
+       avg(CASE WHEN regexp_full_match(p.payment_installments, '[+-]?[0-9]+')
+                THEN TRY_CAST(p.payment_installments AS INTEGER) END) AS avg_installments
+FROM src_order_payments p
+JOIN orders o ON p.order_id = o.order_id
+GROUP BY 1, 2, 3
+"""

@@ -73,11 +73,11 @@ def canonical_orders(orders: DataFrame) -> DataFrame:
     """
     typed = parse_order_timestamps(orders)
     rest = [c for c in typed.columns if c not in ("order_id", "order_status")]
+    # Each column sorts ascending with nulls last: its null flag, then its value.
     key = F.struct(
         typed.order_status.isNull().alias("_null_status"),
         F.col("order_status"),
-        *[F.col(c).isNull().alias(f"_null_{c}") for c in rest],
-        *[F.col(c) for c in rest],
+        *[p for c in rest for p in (F.col(c).isNull().alias(f"_null_{c}"), F.col(c))],
     )
     best = typed.groupBy("order_id").agg(F.min(key).alias("_k"))
     return best.select("order_id", "_k.order_status", *[f"_k.{c}" for c in rest]).select(
@@ -295,3 +295,25 @@ def order_status_as_of(history: DataFrame, as_of) -> DataFrame:
     return history.where(
         (F.col("valid_from") <= x) & (F.col("valid_to").isNull() | (x < F.col("valid_to")))
     ).select("order_id", x.alias("as_of"), "status_event")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement of the zip centroids, over src_geolocation registered as a
+# view: integers are sign and digits; decimals a plain or exponent number,
+# NaN or Infinity.
+
+SILVER_GEOLOCATION_AGG_SQL = r"""
+WITH t AS (
+  SELECT
+    CASE WHEN regexp_full_match(geolocation_zip_code_prefix, '[+-]?[0-9]+')
+         THEN TRY_CAST(geolocation_zip_code_prefix AS INTEGER) END AS geolocation_zip_code_prefix,
+    CASE WHEN regexp_full_match(geolocation_lat, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity|Inf)|NaN')
+         THEN TRY_CAST(geolocation_lat AS DOUBLE) END AS geolocation_lat,
+    CASE WHEN regexp_full_match(geolocation_lng, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity|Inf)|NaN')
+         THEN TRY_CAST(geolocation_lng AS DOUBLE) END AS geolocation_lng
+  FROM src_geolocation
+)
+SELECT geolocation_zip_code_prefix, avg(geolocation_lat) AS geolocation_lat, avg(geolocation_lng) AS geolocation_lng
+FROM t WHERE geolocation_zip_code_prefix IS NOT NULL
+GROUP BY geolocation_zip_code_prefix
+"""
