@@ -293,6 +293,11 @@ def milestone_lag_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFra
     )
 
 
+def grid_schema_empty(orders: DataFrame) -> DataFrame:
+    """The empty snapshot (no order has a valid purchase time)."""
+    return orders.sparkSession.createDataFrame([], "fecha date, status_event string, n_orders bigint")
+
+
 def daily_status_snapshot(orders: DataFrame) -> DataFrame:
     """For every calendar day, how many orders stood at each milestone at its end.
 
@@ -318,19 +323,22 @@ def daily_status_snapshot(orders: DataFrame) -> DataFrame:
         .groupBy("status_event", "fecha")
         .agg(F.sum("d").alias("d"))
     )
-    # Deltas before the calendar start fold into its first day; those after
-    # its end never matter.
-    lo_hi = F.broadcast(rng)
+    # The calendar bounds are one global aggregate: two dates, read once and
+    # used as literals, so no order row is ever paired with a day.  Deltas
+    # before the calendar start fold into its first day; those after its
+    # end never matter.
+    lo, hi = rng.first()
+    if lo is None:
+        return grid_schema_empty(orders)
     deltas = (
-        deltas.join(lo_hi, F.col("fecha") <= F.col("hi"))
-        .select("status_event", F.greatest("fecha", "lo").alias("fecha"), "d")
+        deltas.where(F.col("fecha") <= F.lit(hi))
+        .select("status_event", F.greatest("fecha", F.lit(lo)).alias("fecha"), "d")
         .groupBy("status_event", "fecha")
         .agg(F.sum("d").alias("d"))
     )
-    grid = rng.select(
-        F.explode(F.array(*[F.lit(m) for m in MILESTONE_LABELS])).alias("status_event"),
-        "lo", "hi",
-    ).select("status_event", F.explode(F.sequence("lo", "hi")).alias("fecha"))
+    grid = orders.sparkSession.createDataFrame(
+        [(m,) for m in MILESTONE_LABELS], "status_event string"
+    ).select("status_event", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("fecha"))
     w = Window.partitionBy("status_event").orderBy("fecha").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -458,6 +466,33 @@ LEFT JOIN src_customers c ON o.customer_id = c.customer_id
 GROUP BY 1, 2, 3
 """
 
+# Brute force: every calendar day against every validity interval.
+DAILY_STATUS_SNAPSHOT_SQL = _CANONICAL_ORDERS_SQL.replace("AND purchase IS NOT NULL", "") + """,
+events AS (
+  SELECT order_id, e.label, e.stage, e.ts FROM orders,
+    unnest([{'label': 'creado', 'stage': 0, 'ts': purchase},
+            {'label': 'aprobado', 'stage': 1, 'ts': approved},
+            {'label': 'despachado', 'stage': 2, 'ts': carrier},
+            {'label': 'entregado', 'stage': 3, 'ts': delivered}]) AS u(e)
+  WHERE e.ts IS NOT NULL
+),
+history AS (
+  SELECT order_id, label, ts AS valid_from,
+         lead(ts) OVER (PARTITION BY order_id ORDER BY ts, stage) AS valid_to
+  FROM events
+),
+bounds AS (
+  SELECT date_trunc('month', min(purchase))::DATE AS lo, last_day(max(purchase)::DATE) AS hi
+  FROM orders WHERE purchase IS NOT NULL
+),
+days AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS fecha FROM bounds)
+SELECT d.fecha, h.label AS status_event, count(*) AS n_orders
+FROM days d JOIN history h
+  ON CAST(h.valid_from AS DATE) <= d.fecha
+ AND (h.valid_to IS NULL OR d.fecha < CAST(h.valid_to AS DATE))
+GROUP BY 1, 2
+"""
+
 PAYMENT_TYPE_MIX_SQL = _CANONICAL_ORDERS_SQL + f"""
 SELECT CAST(year(o.purchase) AS INTEGER) AS anio, CAST(month(o.purchase) AS INTEGER) AS mes, p.payment_type,
        count(*) AS n_payments, count(DISTINCT o.order_id) AS n_orders,

@@ -12,6 +12,7 @@ from tests.conftest import assert_same_rows, duck, rows
 CASES = [
     (jobs.revenue_by_state_month, reports.REVENUE_BY_STATE_MONTH_SQL),
     (jobs.payment_type_mix, reports.PAYMENT_TYPE_MIX_SQL),
+    (jobs.daily_status_snapshot, reports.DAILY_STATUS_SNAPSHOT_SQL),
     (jobs.status_counts, profiling.STATUS_COUNTS_SQL),
     (jobs.zip_fanout, profiling.ZIP_FANOUT_SQL),
     (jobs.top_zip_prefixes, profiling.TOP_ZIP_PREFIXES_SQL),
