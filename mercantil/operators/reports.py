@@ -503,3 +503,94 @@ FROM src_order_payments p
 JOIN orders o ON p.order_id = o.order_id
 GROUP BY 1, 2, 3
 """
+
+
+def _ts_sql(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') END")
+
+
+def _double_sql(col: str) -> str:
+    return f"CASE WHEN regexp_full_match({col}, '{_DECIMAL_PATTERN}') THEN TRY_CAST({col} AS DOUBLE) END"
+
+
+SELLER_MONTHLY_SALES_SQL = _CANONICAL_ORDERS_SQL + f"""
+SELECT i.seller_id, CAST(year(o.purchase) AS INTEGER) AS anio, CAST(month(o.purchase) AS INTEGER) AS mes,
+       count(DISTINCT o.order_id) AS n_orders, count(*) AS n_items,
+       CAST(sum({_cents_sql('i.price')}) AS DECIMAL(18,2)) AS revenue,
+       CAST(sum({_cents_sql('i.freight_value')}) AS DECIMAL(18,2)) AS freight,
+       count(DISTINCT CASE WHEN CAST(o.delivered AS DATE) > CAST(o.estimated AS DATE) THEN o.order_id END)
+         AS n_late_orders
+FROM src_order_items i JOIN orders o ON i.order_id = o.order_id
+GROUP BY 1, 2, 3
+"""
+
+DELIVERY_DELAY_BY_STATE_SQL = _CANONICAL_ORDERS_SQL + """
+SELECT c.customer_state, count(*) AS n_delivered,
+       avg(epoch(o.delivered - o.purchase) / 86400.0) AS avg_days_to_deliver,
+       count(*) FILTER (WHERE CAST(o.delivered AS DATE) > CAST(o.estimated AS DATE)) AS n_late,
+       (count(*) FILTER (WHERE CAST(o.delivered AS DATE) > CAST(o.estimated AS DATE)))::DOUBLE / count(*) AS late_share
+FROM orders o LEFT JOIN src_customers c ON o.customer_id = c.customer_id
+WHERE o.delivered IS NOT NULL
+GROUP BY 1
+"""
+
+MONTHLY_CATEGORY_REVENUE_SQL = f"""
+WITH purchase AS (
+  SELECT order_id, min({_ts_sql('order_purchase_timestamp')}) AS purchase FROM src_orders GROUP BY order_id
+),
+lookup AS (
+  SELECT product_category_name, any_value(product_category_name_english) AS english
+  FROM src_category_translation WHERE product_category_name IS NOT NULL GROUP BY 1
+),
+products AS (
+  SELECT p.product_id,
+         coalesce(l.english, coalesce(p.product_category_name, 'sem_categoria')) AS category
+  FROM src_products p LEFT JOIN lookup l ON coalesce(p.product_category_name, 'sem_categoria') = l.product_category_name
+)
+SELECT CAST(year(o.purchase) AS INTEGER) AS anio, CAST(month(o.purchase) AS INTEGER) AS mes,
+       p.category AS product_category_name_english,
+       count(DISTINCT i.order_id) AS n_orders, count(*) AS n_items,
+       CAST(sum({_cents_sql('i.price')}) AS DECIMAL(18,2)) AS revenue,
+       CAST(sum({_cents_sql('i.freight_value')}) AS DECIMAL(18,2)) AS freight
+FROM src_order_items i
+JOIN purchase o ON i.order_id = o.order_id AND o.purchase IS NOT NULL
+JOIN products p ON i.product_id = p.product_id
+GROUP BY 1, 2, 3
+"""
+
+_HISTORY_SQL = f"""
+WITH typed AS (
+  SELECT DISTINCT order_id, order_status,
+    {_ts_sql('order_purchase_timestamp')} AS purchase, {_ts_sql('order_approved_at')} AS approved,
+    {_ts_sql('order_delivered_carrier_date')} AS carrier, {_ts_sql('order_delivered_customer_date')} AS delivered
+  FROM src_orders
+),
+events AS (
+  SELECT order_id, e.label, e.stage, e.ts FROM typed,
+    unnest([{{'label': 'creado', 'stage': 0, 'ts': purchase}},
+            {{'label': 'aprobado', 'stage': 1, 'ts': approved}},
+            {{'label': 'despachado', 'stage': 2, 'ts': carrier}},
+            {{'label': 'entregado', 'stage': 3, 'ts': delivered}}]) AS u(e)
+  WHERE e.ts IS NOT NULL
+),
+history AS (
+  SELECT order_id, label, stage, ts AS valid_from,
+         lead(ts) OVER (PARTITION BY order_id ORDER BY ts, stage) AS valid_to
+  FROM events
+)
+"""
+
+# Orders without conflicting copies only: for those the result is fixed.
+CURRENT_ORDER_STATUS_SQL = _HISTORY_SQL + """
+SELECT order_id, label AS status_event FROM history
+WHERE valid_to IS NULL
+  AND order_id IN (SELECT order_id FROM typed GROUP BY order_id HAVING count(*) = 1)
+"""
+
+ORDER_STATUS_AS_OF_SQL = _HISTORY_SQL + """
+SELECT order_id, TIMESTAMP '2020-06-30 23:59:59' AS as_of, label AS status_event FROM history
+WHERE valid_from <= TIMESTAMP '2020-06-30 23:59:59'
+  AND (valid_to IS NULL OR TIMESTAMP '2020-06-30 23:59:59' < valid_to)
+  AND order_id IN (SELECT order_id FROM typed GROUP BY order_id HAVING count(*) = 1)
+"""

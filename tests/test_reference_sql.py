@@ -13,6 +13,9 @@ CASES = [
     (jobs.revenue_by_state_month, reports.REVENUE_BY_STATE_MONTH_SQL),
     (jobs.payment_type_mix, reports.PAYMENT_TYPE_MIX_SQL),
     (jobs.daily_status_snapshot, reports.DAILY_STATUS_SNAPSHOT_SQL),
+    (jobs.seller_monthly_sales, reports.SELLER_MONTHLY_SALES_SQL),
+    (jobs.delivery_delay_by_state, reports.DELIVERY_DELAY_BY_STATE_SQL),
+    (jobs.monthly_category_revenue, reports.MONTHLY_CATEGORY_REVENUE_SQL),
     (jobs.status_counts, profiling.STATUS_COUNTS_SQL),
     (jobs.zip_fanout, profiling.ZIP_FANOUT_SQL),
     (jobs.top_zip_prefixes, profiling.TOP_ZIP_PREFIXES_SQL),
@@ -39,3 +42,22 @@ def test_top_zip_prefixes_is_ordered(spark, sf001):
     got = rows(jobs.top_zip_prefixes(spark, sf001).orderBy("rank"))
     assert [r[0] for r in got] == list(range(1, len(got) + 1))
     assert len(got) == 10
+
+
+def _single_copy_orders(spark, folder):
+    from mercantil.operators import silver as S
+    from mercantil.sources.tables import read_source
+
+    typed = S.silver_orders(read_source(spark, folder, "src_orders"))
+    return typed.groupBy("order_id").count().where("count = 1").select("order_id")
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("query,sql", [
+    (jobs.current_order_status, reports.CURRENT_ORDER_STATUS_SQL),
+    (jobs.order_status_as_of, reports.ORDER_STATUS_AS_OF_SQL),
+], ids=["current_order_status", "order_status_as_of"])
+def test_status_queries_on_orders_without_conflicts(spark, request, folder, query, sql):
+    path = request.getfixturevalue(folder)
+    got = query(spark, path).join(_single_copy_orders(spark, path), "order_id", "left_semi")
+    assert_same_rows(rows(got), duck(path, sql))
