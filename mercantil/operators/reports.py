@@ -594,3 +594,58 @@ WHERE valid_from <= TIMESTAMP '2020-06-30 23:59:59'
   AND (valid_to IS NULL OR TIMESTAMP '2020-06-30 23:59:59' < valid_to)
   AND order_id IN (SELECT order_id FROM typed GROUP BY order_id HAVING count(*) = 1)
 """
+
+
+REVIEW_SCORE_BY_DELIVERY_SQL = _CANONICAL_ORDERS_SQL.replace("AND purchase IS NOT NULL", "") + ", " + \
+    S.LAST_REVIEW_SQL_PREFIX.strip().removeprefix("WITH") + """,
+classed AS (
+  SELECT CASE WHEN o.order_id IS NULL THEN 'unknown'
+              WHEN o.delivered IS NULL THEN 'not_delivered'
+              WHEN CAST(o.delivered AS DATE) > CAST(o.estimated AS DATE) THEN 'late'
+              ELSE 'on_time' END AS delivery_class,
+         r.review_score
+  FROM last_reviews r LEFT JOIN orders o ON r.order_id = o.order_id
+  WHERE r.review_score BETWEEN 1 AND 5
+)
+SELECT delivery_class, review_score, count(*) AS n_reviews,
+       count(*) / sum(count(*)) OVER (PARTITION BY delivery_class) AS share
+FROM classed GROUP BY 1, 2
+"""
+
+TOP_PRODUCTS_BY_CATEGORY_SQL = f"""
+WITH lookup AS (
+  SELECT product_category_name, any_value(product_category_name_english) AS english
+  FROM src_category_translation WHERE product_category_name IS NOT NULL GROUP BY 1
+),
+products AS (
+  SELECT p.product_id,
+         coalesce(l.english, coalesce(p.product_category_name, 'sem_categoria')) AS category
+  FROM src_products p LEFT JOIN lookup l ON coalesce(p.product_category_name, 'sem_categoria') = l.product_category_name
+),
+per_product AS (
+  SELECT p.category, i.product_id, CAST(coalesce(sum({_cents_sql('i.price')}), 0) AS DECIMAL(18,2)) AS revenue,
+         count(*) AS n_items
+  FROM src_order_items i JOIN products p ON i.product_id = p.product_id
+  GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY revenue DESC, n_items DESC, product_id) AS rank
+  FROM per_product
+)
+SELECT category AS product_category_name_english, CAST(rank AS INTEGER) AS rank, product_id, revenue, n_items
+FROM ranked WHERE rank <= 5
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = _CANONICAL_ORDERS_SQL + """,
+buys AS (
+  SELECT c.customer_unique_id AS person, date_trunc('month', o.purchase)::DATE AS m
+  FROM orders o JOIN src_customers c ON o.customer_id = c.customer_id
+  WHERE c.customer_unique_id IS NOT NULL
+),
+cohorts AS (SELECT person, min(m) AS cohort FROM buys GROUP BY 1)
+SELECT CAST(year(k.cohort) AS INTEGER) AS cohort_anio, CAST(month(k.cohort) AS INTEGER) AS cohort_mes,
+       CAST(datediff('month', k.cohort, b.m) AS INTEGER) AS months_since,
+       count(DISTINCT b.person) AS n_buyers
+FROM buys b JOIN cohorts k ON b.person = k.person
+GROUP BY 1, 2, 3
+"""

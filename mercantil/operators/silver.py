@@ -317,3 +317,36 @@ SELECT geolocation_zip_code_prefix, avg(geolocation_lat) AS geolocation_lat, avg
 FROM t WHERE geolocation_zip_code_prefix IS NOT NULL
 GROUP BY geolocation_zip_code_prefix
 """
+
+
+def _ts_sql(col: str) -> str:
+    # DuckDB form of a valid timestamp: the text shape, then a real instant.
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') END")
+
+
+# The typed reviews and the last answer per review_id, as DuckDB CTEs.
+LAST_REVIEW_SQL_PREFIX = f"""
+WITH typed_reviews AS (
+  SELECT review_id, order_id,
+         CASE WHEN regexp_full_match(review_score, '[+-]?[0-9]+') THEN TRY_CAST(review_score AS INTEGER) END AS review_score,
+         review_comment_title, review_comment_message,
+         {_ts_sql('review_creation_date')} AS review_creation_date,
+         {_ts_sql('review_answer_timestamp')} AS review_answer_timestamp
+  FROM src_order_reviews
+),
+last_reviews AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY review_answer_timestamp DESC NULLS LAST,
+      review_creation_date DESC NULLS LAST, order_id ASC NULLS LAST, review_score DESC NULLS LAST,
+      review_comment_title ASC NULLS LAST, review_comment_message ASC NULLS LAST) AS rn
+    FROM typed_reviews) WHERE rn = 1
+)
+"""
+
+SILVER_ORDER_REVIEWS_SQL = LAST_REVIEW_SQL_PREFIX + """
+SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
+       review_creation_date, review_answer_timestamp
+FROM last_reviews
+"""
+

@@ -16,6 +16,10 @@ CASES = [
     (jobs.seller_monthly_sales, reports.SELLER_MONTHLY_SALES_SQL),
     (jobs.delivery_delay_by_state, reports.DELIVERY_DELAY_BY_STATE_SQL),
     (jobs.monthly_category_revenue, reports.MONTHLY_CATEGORY_REVENUE_SQL),
+    (jobs.silver_order_reviews, silver.SILVER_ORDER_REVIEWS_SQL),
+    (jobs.review_score_by_delivery, reports.REVIEW_SCORE_BY_DELIVERY_SQL),
+    (jobs.top_products_by_category, reports.TOP_PRODUCTS_BY_CATEGORY_SQL),
+    (jobs.customer_cohort_retention, reports.CUSTOMER_COHORT_RETENTION_SQL),
     (jobs.status_counts, profiling.STATUS_COUNTS_SQL),
     (jobs.zip_fanout, profiling.ZIP_FANOUT_SQL),
     (jobs.top_zip_prefixes, profiling.TOP_ZIP_PREFIXES_SQL),
