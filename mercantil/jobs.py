@@ -42,6 +42,11 @@ def seller_monthly_sales(spark, folder):
     return R.seller_monthly_sales(*_t(spark, folder, "order_items", "orders"))
 
 
+def late_delivery_by_seller_state(spark, folder):
+    """Delivered orders and late share per seller state and purchase month."""
+    return R.late_delivery_by_seller_state(*_t(spark, folder, "order_items", "orders", "sellers"))
+
+
 def payment_type_mix(spark, folder):
     """Payments per purchase month and payment type."""
     return R.payment_type_mix(*_t(spark, folder, "order_payments", "orders"))

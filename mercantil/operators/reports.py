@@ -91,6 +91,42 @@ def seller_monthly_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def late_delivery_by_seller_state(items: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Delivered orders and their lateness per seller state and purchase month.
+
+    The seller-side view of delivery delays: an order counts once for every
+    state from which one of its lines was sold (a missing seller gives a
+    null state).  Only orders with a valid purchase and delivery time count;
+    late means delivered on a later calendar date than the estimated one.
+    Lines are first reduced to distinct (seller, order) pairs, so hot
+    sellers and products collapse map-side before any join.
+    """
+    pairs = S.silver_order_items(items).select("seller_id", "order_id").distinct()
+    states = S.silver_sellers(sellers).select("seller_id", "seller_state")
+    per_state = pairs.join(states, "seller_id", "left").select("seller_state", "order_id").distinct()
+    o = (
+        _orders_with_purchase(orders)
+        .where(F.col("order_delivered_customer_date").isNotNull())
+        .select(
+            "order_id",
+            *[v.alias(k) for k, v in month_parts(F.col("order_purchase_timestamp")).items()],
+            _late(F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")).alias("_late"),
+            (seconds_between("order_purchase_timestamp", "order_delivered_customer_date") / 86400.0).alias("_days"),
+        )
+    )
+    return (
+        per_state.join(o, "order_id")
+        .groupBy("seller_state", "anio", "mes")
+        .agg(
+            F.count(F.lit(1)).alias("n_delivered"),
+            F.count_if("_late").alias("n_late"),
+            F.avg("_days").alias("avg_days_to_deliver"),
+        )
+        .withColumn("late_share", F.col("n_late") / F.col("n_delivered"))
+        .select("seller_state", "anio", "mes", "n_delivered", "n_late", "late_share", "avg_days_to_deliver")
+    )
+
+
 def payment_type_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Payments per purchase month and type: count, orders, value, mean installments."""
     o = _orders_with_purchase(orders).select(
@@ -649,3 +685,18 @@ SELECT CAST(year(k.cohort) AS INTEGER) AS cohort_anio, CAST(month(k.cohort) AS I
 FROM buys b JOIN cohorts k ON b.person = k.person
 GROUP BY 1, 2, 3
 """
+
+LATE_DELIVERY_BY_SELLER_STATE_SQL = _CANONICAL_ORDERS_SQL + """,
+per_state AS (
+  SELECT DISTINCT s.seller_state, i.order_id
+  FROM src_order_items i LEFT JOIN src_sellers s ON i.seller_id = s.seller_id
+)
+SELECT p.seller_state, CAST(year(o.purchase) AS INTEGER) AS anio, CAST(month(o.purchase) AS INTEGER) AS mes,
+       count(*) AS n_delivered,
+       count(*) FILTER (WHERE CAST(o.delivered AS DATE) > CAST(o.estimated AS DATE)) AS n_late,
+       (count(*) FILTER (WHERE CAST(o.delivered AS DATE) > CAST(o.estimated AS DATE)))::DOUBLE / count(*) AS late_share,
+       avg(epoch(o.delivered - o.purchase) / 86400.0) AS avg_days_to_deliver
+FROM per_state p JOIN orders o ON p.order_id = o.order_id
+WHERE o.delivered IS NOT NULL
+GROUP BY 1, 2, 3
+"""

@@ -15,6 +15,7 @@ CASES = [
     (jobs.daily_status_snapshot, reports.DAILY_STATUS_SNAPSHOT_SQL),
     (jobs.seller_monthly_sales, reports.SELLER_MONTHLY_SALES_SQL),
     (jobs.delivery_delay_by_state, reports.DELIVERY_DELAY_BY_STATE_SQL),
+    (jobs.late_delivery_by_seller_state, reports.LATE_DELIVERY_BY_SELLER_STATE_SQL),
     (jobs.monthly_category_revenue, reports.MONTHLY_CATEGORY_REVENUE_SQL),
     (jobs.silver_order_reviews, silver.SILVER_ORDER_REVIEWS_SQL),
     (jobs.review_score_by_delivery, reports.REVIEW_SCORE_BY_DELIVERY_SQL),
