@@ -219,3 +219,28 @@ def monthly_category_revenue(
     return monthly_category_revenue_from_star(
         fct_pedidos(items, orders, customers), dim_producto(products, translation)
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the dimensions, over the source tables registered as
+# views under their names.
+
+DIM_CLIENTE_SQL = """
+WITH purchase AS (
+  SELECT customer_id,
+         max(CASE WHEN regexp_full_match(order_purchase_timestamp,
+                  '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+             THEN try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') END) AS purchase
+  FROM src_orders GROUP BY customer_id
+),
+ranked AS (
+  SELECT c.*, row_number() OVER (PARTITION BY c.customer_unique_id
+                                 ORDER BY p.purchase DESC NULLS LAST, c.customer_id ASC NULLS LAST) AS rn
+  FROM src_customers c LEFT JOIN purchase p ON c.customer_id = p.customer_id
+)
+SELECT customer_unique_id,
+       CASE WHEN regexp_full_match(customer_zip_code_prefix, '[+-]?[0-9]+')
+            THEN TRY_CAST(customer_zip_code_prefix AS INTEGER) END AS customer_zip_code_prefix,
+       customer_city, customer_state
+FROM ranked WHERE rn = 1
+"""

@@ -350,3 +350,27 @@ SELECT review_id, order_id, review_score, review_comment_title, review_comment_m
 FROM last_reviews
 """
 
+
+
+def _int_sql(col: str) -> str:
+    # DuckDB form of a valid integer: optional sign and digits.
+    return f"CASE WHEN regexp_full_match({col}, '[+-]?[0-9]+') THEN TRY_CAST({col} AS INTEGER) END"
+
+
+SILVER_PRODUCTS_SQL = f"""
+WITH lookup AS (
+  SELECT product_category_name, any_value(product_category_name_english) AS english
+  FROM src_category_translation WHERE product_category_name IS NOT NULL GROUP BY 1
+)
+SELECT p.product_id, coalesce(p.product_category_name, 'sem_categoria') AS product_category_name,
+       coalesce(l.english, coalesce(p.product_category_name, 'sem_categoria')) AS product_category_name_english,
+       {_int_sql('p.product_name_length')} AS product_name_length,
+       {_int_sql('p.product_description_length')} AS product_description_length,
+       {_int_sql('p.product_photos_qty')} AS product_photos_qty,
+       {_int_sql('p.product_weight_g')} AS product_weight_g,
+       {_int_sql('p.product_length_cm')} AS product_length_cm,
+       {_int_sql('p.product_height_cm')} AS product_height_cm,
+       {_int_sql('p.product_width_cm')} AS product_width_cm
+FROM src_products p
+LEFT JOIN lookup l ON coalesce(p.product_category_name, 'sem_categoria') = l.product_category_name
+"""

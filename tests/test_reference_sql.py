@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from mercantil import jobs
-from mercantil.operators import bronze, profiling, reports, silver
+from mercantil.operators import bronze, gold, profiling, reports, silver
 
 from tests.conftest import assert_same_rows, duck, rows
 
@@ -33,6 +33,8 @@ CASES = [
     (jobs.bronze_order_items, bronze.BRONZE_ORDER_ITEMS_SQL),
     (jobs.bronze_order_payments, bronze.BRONZE_ORDER_PAYMENTS_SQL),
     (jobs.silver_geolocation_agg, silver.SILVER_GEOLOCATION_AGG_SQL),
+    (jobs.silver_products, silver.SILVER_PRODUCTS_SQL),
+    (jobs.dim_cliente, gold.DIM_CLIENTE_SQL),
 ]
 
 
