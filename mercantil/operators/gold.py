@@ -244,3 +244,28 @@ SELECT customer_unique_id,
        customer_city, customer_state
 FROM ranked WHERE rn = 1
 """
+
+_ORDER_SIDE_SQL = """
+WITH order_side AS (
+  SELECT o.order_id, c.customer_unique_id, CAST(o.purchase AS DATE) AS fecha_compra
+  FROM (SELECT order_id, min(customer_id) AS customer_id,
+               min(CASE WHEN regexp_full_match(order_purchase_timestamp,
+                        '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                   THEN try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') END) AS purchase
+        FROM src_orders GROUP BY order_id) o
+  LEFT JOIN src_customers c ON o.customer_id = c.customer_id
+)
+"""
+
+FCT_PAGOS_SQL = _ORDER_SIDE_SQL + r"""
+SELECT p.order_id,
+       CASE WHEN regexp_full_match(p.payment_sequential, '[+-]?[0-9]+')
+            THEN TRY_CAST(p.payment_sequential AS INTEGER) END AS payment_sequential,
+       s.customer_unique_id, s.fecha_compra, p.payment_type,
+       CASE WHEN regexp_full_match(p.payment_value,
+                 '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity|Inf)|NaN')
+            THEN TRY_CAST(p.payment_value AS DOUBLE) END AS payment_value,
+       CASE WHEN regexp_full_match(p.payment_installments, '[+-]?[0-9]+')
+            THEN TRY_CAST(p.payment_installments AS INTEGER) END AS payment_installments
+FROM src_order_payments p LEFT JOIN order_side s ON p.order_id = s.order_id
+"""

@@ -35,6 +35,7 @@ CASES = [
     (jobs.silver_geolocation_agg, silver.SILVER_GEOLOCATION_AGG_SQL),
     (jobs.silver_products, silver.SILVER_PRODUCTS_SQL),
     (jobs.dim_cliente, gold.DIM_CLIENTE_SQL),
+    (jobs.fct_pagos, gold.FCT_PAGOS_SQL),
 ]
 
 
