@@ -700,3 +700,27 @@ FROM per_state p JOIN orders o ON p.order_id = o.order_id
 WHERE o.delivered IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+ORDER_VALUE_RECONCILIATION_SQL = f"""
+WITH ids AS (
+  SELECT order_id FROM src_orders UNION SELECT order_id FROM src_order_items
+  UNION SELECT order_id FROM src_order_payments
+),
+l AS (
+  SELECT order_id, count(*) AS n, coalesce(sum({_cents_sql('price')}), 0) AS iv,
+         coalesce(sum({_cents_sql('freight_value')}), 0) AS fv
+  FROM src_order_items GROUP BY order_id
+),
+p AS (
+  SELECT order_id, count(*) AS n, coalesce(sum({_cents_sql('payment_value')}), 0) AS pv
+  FROM src_order_payments GROUP BY order_id
+)
+SELECT ids.order_id, coalesce(l.n, 0) AS n_items, coalesce(p.n, 0) AS n_payments,
+       CAST(coalesce(l.iv, 0) AS DECIMAL(18,2)) AS items_value,
+       CAST(coalesce(l.fv, 0) AS DECIMAL(18,2)) AS freight_value,
+       CAST(coalesce(p.pv, 0) AS DECIMAL(18,2)) AS paid_value,
+       CAST(coalesce(p.pv, 0) - coalesce(l.iv, 0) - coalesce(l.fv, 0) AS DECIMAL(18,2)) AS difference
+FROM ids
+LEFT JOIN l ON ids.order_id IS NOT DISTINCT FROM l.order_id
+LEFT JOIN p ON ids.order_id IS NOT DISTINCT FROM p.order_id
+"""

@@ -12,6 +12,7 @@ from tests.conftest import assert_same_rows, duck, rows
 CASES = [
     (jobs.revenue_by_state_month, reports.REVENUE_BY_STATE_MONTH_SQL),
     (jobs.payment_type_mix, reports.PAYMENT_TYPE_MIX_SQL),
+    (jobs.order_value_reconciliation, reports.ORDER_VALUE_RECONCILIATION_SQL),
     (jobs.daily_status_snapshot, reports.DAILY_STATUS_SNAPSHOT_SQL),
     (jobs.seller_monthly_sales, reports.SELLER_MONTHLY_SALES_SQL),
     (jobs.delivery_delay_by_state, reports.DELIVERY_DELAY_BY_STATE_SQL),
