@@ -374,3 +374,46 @@ SELECT p.product_id, coalesce(p.product_category_name, 'sem_categoria') AS produ
 FROM src_products p
 LEFT JOIN lookup l ON coalesce(p.product_category_name, 'sem_categoria') = l.product_category_name
 """
+
+
+def _double_sql(col: str) -> str:
+    # DuckDB form of a valid decimal: a plain or exponent number, NaN or Infinity.
+    return (f"CASE WHEN regexp_full_match({col}, "
+            f"'[+-]?(([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity|Inf)|NaN') "
+            f"THEN TRY_CAST({col} AS DOUBLE) END")
+
+
+SILVER_ORDERS_SQL = f"""
+SELECT DISTINCT order_id, customer_id, order_status,
+       {_ts_sql('order_purchase_timestamp')} AS order_purchase_timestamp,
+       {_ts_sql('order_approved_at')} AS order_approved_at,
+       {_ts_sql('order_delivered_carrier_date')} AS order_delivered_carrier_date,
+       {_ts_sql('order_delivered_customer_date')} AS order_delivered_customer_date,
+       {_ts_sql('order_estimated_delivery_date')} AS order_estimated_delivery_date
+FROM src_orders
+"""
+
+SILVER_ORDER_ITEMS_SQL = f"""
+SELECT order_id, {_int_sql('order_item_id')} AS order_item_id, product_id, seller_id,
+       {_ts_sql('shipping_limit_date')} AS shipping_limit_date,
+       {_double_sql('price')} AS price, {_double_sql('freight_value')} AS freight_value
+FROM src_order_items
+"""
+
+SILVER_ORDER_PAYMENTS_SQL = f"""
+SELECT order_id, {_int_sql('payment_sequential')} AS payment_sequential, payment_type,
+       {_int_sql('payment_installments')} AS payment_installments,
+       {_double_sql('payment_value')} AS payment_value
+FROM src_order_payments
+"""
+
+SILVER_CUSTOMERS_SQL = f"""
+SELECT customer_id, customer_unique_id, {_int_sql('customer_zip_code_prefix')} AS customer_zip_code_prefix,
+       customer_city, customer_state
+FROM src_customers
+"""
+
+SILVER_SELLERS_SQL = f"""
+SELECT seller_id, {_int_sql('seller_zip_code_prefix')} AS seller_zip_code_prefix, seller_city, seller_state
+FROM src_sellers
+"""

@@ -35,6 +35,11 @@ CASES = [
     (jobs.bronze_order_payments, bronze.BRONZE_ORDER_PAYMENTS_SQL),
     (jobs.silver_geolocation_agg, silver.SILVER_GEOLOCATION_AGG_SQL),
     (jobs.silver_products, silver.SILVER_PRODUCTS_SQL),
+    (jobs.silver_orders, silver.SILVER_ORDERS_SQL),
+    (jobs.silver_order_items, silver.SILVER_ORDER_ITEMS_SQL),
+    (jobs.silver_order_payments, silver.SILVER_ORDER_PAYMENTS_SQL),
+    (jobs.silver_customers, silver.SILVER_CUSTOMERS_SQL),
+    (jobs.silver_sellers, silver.SILVER_SELLERS_SQL),
     (jobs.dim_cliente, gold.DIM_CLIENTE_SQL),
     (jobs.fct_pagos, gold.FCT_PAGOS_SQL),
 ]
