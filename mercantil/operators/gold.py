@@ -269,3 +269,7 @@ SELECT p.order_id,
             THEN TRY_CAST(p.payment_installments AS INTEGER) END AS payment_installments
 FROM src_order_payments p LEFT JOIN order_side s ON p.order_id = s.order_id
 """
+
+DIM_PRODUCTO_SQL = "SELECT " + ", ".join(DIM_PRODUCTO_COLUMNS) + " FROM (" + S.SILVER_PRODUCTS_SQL + ")"
+
+DIM_VENDEDOR_SQL = S.SILVER_SELLERS_SQL

@@ -42,6 +42,8 @@ CASES = [
     (jobs.silver_sellers, silver.SILVER_SELLERS_SQL),
     (jobs.dim_cliente, gold.DIM_CLIENTE_SQL),
     (jobs.fct_pagos, gold.FCT_PAGOS_SQL),
+    (jobs.dim_producto, gold.DIM_PRODUCTO_SQL),
+    (jobs.dim_vendedor, gold.DIM_VENDEDOR_SQL),
 ]
 
 
