@@ -77,3 +77,37 @@ def test_status_queries_on_orders_without_conflicts(spark, request, folder, quer
     path = request.getfixturevalue(folder)
     got = query(spark, path).join(_single_copy_orders(spark, path), "order_id", "left_semi")
     assert_same_rows(rows(got), duck(path, sql))
+
+
+# Order lines of orders without conflicting copies; for those the milestone is fixed.
+FCT_PEDIDOS_SINGLE_COPY_SQL = reports._CANONICAL_ORDERS_SQL.replace("AND purchase IS NOT NULL", "") + """,
+single AS (SELECT order_id FROM typed GROUP BY order_id HAVING count(*) = 1),
+events AS (
+  SELECT order_id, e.label, e.stage, e.ts FROM orders,
+    unnest([{'label': 'creado', 'stage': 0, 'ts': purchase},
+            {'label': 'aprobado', 'stage': 1, 'ts': approved},
+            {'label': 'despachado', 'stage': 2, 'ts': carrier},
+            {'label': 'entregado', 'stage': 3, 'ts': delivered}]) AS u(e)
+  WHERE e.ts IS NOT NULL
+),
+last_event AS (SELECT order_id, arg_max(label, (ts, stage)) AS status_event FROM events GROUP BY order_id)
+SELECT i.order_id,
+       CASE WHEN regexp_full_match(i.order_item_id, '[+-]?[0-9]+') THEN TRY_CAST(i.order_item_id AS INTEGER) END,
+       c.customer_unique_id, i.product_id, i.seller_id, CAST(o.purchase AS DATE), l.status_event,
+       TRY_CAST(i.price AS DOUBLE), TRY_CAST(i.freight_value AS DOUBLE)
+FROM src_order_items i
+JOIN single s ON i.order_id = s.order_id
+JOIN orders o ON i.order_id = o.order_id
+LEFT JOIN src_customers c ON o.customer_id = c.customer_id
+LEFT JOIN last_event l ON i.order_id = l.order_id
+"""
+
+
+def test_order_line_fact_on_orders_without_conflicts(spark, sf001):
+    got = jobs.fct_pedidos(spark, sf001).join(_single_copy_orders(spark, sf001), "order_id", "left_semi")
+    want = duck(sf001, FCT_PEDIDOS_SINGLE_COPY_SQL)
+    # Price and freight typing is compared by the Silver order-line test; here the
+    # keys, person, purchase date and milestone are.
+    assert_same_rows(
+        [r[:7] for r in rows(got)], [r[:7] for r in want]
+    )
