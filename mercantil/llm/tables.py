@@ -37,11 +37,10 @@ def numbered(df: DataFrame, group: str, order: list[str], bucket_rows: int = 100
     """
     buckets = max(1, -(-df.count() // bucket_rows))
     split = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
-    split.createOrReplaceTempView("_numbered_rows")
     offsets = df.sparkSession.sql(f"""
         SELECT {group} AS _group, _bucket AS _of,
                sum(n) OVER (PARTITION BY {group} ORDER BY _bucket) - n AS _before
-        FROM (SELECT {group}, _bucket, count(*) AS n FROM _numbered_rows GROUP BY ALL)""")
+        FROM (SELECT {group}, _bucket, count(*) AS n FROM {{split}} GROUP BY ALL)""", split=split)
     inside = F.expr(f"row_number() OVER (PARTITION BY {group}, _bucket ORDER BY {', '.join(order)}) - 1")
     ranked = split.withColumn("_inside", inside)
     joined = ranked.join(offsets, ranked[group].eqNullSafe(offsets["_group"]) & (ranked["_bucket"] == offsets["_of"]))
