@@ -53,8 +53,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     centres = members.select(*(F.col(c).alias(f"centre_{c}") for c in ("id", "size", "common"))).distinct()
     stars = stars.select("centre", "id", "size", "common").distinct().join(
         centres, F.col("centre") == F.col("centre_id"))
-    links = _confirmed(stars.where(_possible("centre_", "", percent)).selectExpr("centre AS a", "id AS b"), sets, percent)
-    links = checkpointed(links.union(_confirmed(_unsettled(members, components(links), percent), sets, percent)))
+    # Two sets share no more shingles than the smaller ``common``.
+    near = stars.where(f"(100 + {percent}) * least(centre_common, common) >= {percent} * (centre_size + size)")
+    links = _confirmed(near.selectExpr("centre AS a", "id AS b"), sets, percent)
+    links = checkpointed(links.union(_confirmed(_unsettled(members, components(links), sets, percent), sets, percent)))
 
     found = components(links)
     named = classes.join(found, classes["id"] == found["node"], "left").select(
@@ -131,26 +133,32 @@ def _reach(sets: DataFrame) -> DataFrame:
         "id", "size", "size - coalesce(alone, 0) AS common")
 
 
-def _possible(a: str, b: str, percent: int) -> str:
-    """Whether two sets can be similar enough: they share no more than the smaller ``common``."""
-    return f"(100 + {percent}) * least({a}common, {b}common) >= {percent} * ({a}size + {b}size)"
-
-
-def _unsettled(members: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that share a key, can be linked, and aren't connected yet.
+def _unsettled(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of keys' members that can be linked but aren't connected yet.
 
     A member whose ``common`` is too small even for the smallest set under the
     key can be linked with none there and leaves; keys whose remaining members
     are all connected are settled.  That leaves little of even a huge group.
+
+    Among what is left, sets are compared by their rarest shingles: similar
+    sets share one of so few, and where the first shared one stands in each
+    bounds what they can share in all.
     """
     least = members.groupBy("key").agg(F.min("size").alias("least"))
     alive = members.join(least, "key").where(f"(100 + {percent}) * common >= {percent} * (size + least)").drop("least")
     alive = alive.join(found, alive["id"] == found["node"], "left").withColumn("component", F.coalesce("component", "id"))
     open_keys = alive.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    alive = checkpointed(alive.join(open_keys.select("key"), "key").select("key", "id", "size", "common", "component"))
-    a, b = alive.alias("a"), alive.alias("b")
-    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id"))
-                  & (F.col("a.component") != F.col("b.component")) & F.expr(_possible("a.", "b.", percent))
+    alive = alive.join(open_keys.select("key"), "key").select("id", "size", "component").distinct()
+
+    one = checkpointed(alive.join(sets, "id").select("id", "size", "component", F.explode("shingles").alias("shingle")))
+    one = one.join(one.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+    one = one.withColumn("place", F.expr("row_number() OVER (PARTITION BY id ORDER BY n, shingle)"))
+    rare = checkpointed(one.where(f"n > 1 AND place <= size - ceil({percent} * size / 100) + 1").withColumn(
+        "rest", F.expr("size - place + 1")))
+    a, b = rare.alias("a"), rare.alias("b")
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id"))
+                  & (F.col("a.component") != F.col("b.component"))
+                  & F.expr(f"(100 + {percent}) * least(a.rest, b.rest) >= {percent} * (a.size + b.size)")
                   ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
