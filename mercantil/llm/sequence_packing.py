@@ -26,9 +26,9 @@ from .words import texts
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
-FIT_STEPS = 200
+FIT_STEPS = 60
 #: For the longest length of a pattern, so many second lengths are tried, spread over the range.
-SECOND_LENGTHS = 24
+SECOND_LENGTHS = 8
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -176,7 +176,10 @@ def _best_fit(left: np.ndarray, capacity: int) -> Counter:
             open_.setdefault(room - length, Counter())[(*pattern, length)] += k
             rooms[room - length] = True
             count -= k
-    return sum((c for room, c in open_.items()), Counter())
+    packed_: Counter = Counter()
+    for patterns in open_.values():
+        packed_.update(patterns)
+    return packed_
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

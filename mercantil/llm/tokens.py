@@ -10,13 +10,15 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from functools import cache
-
-import numpy as np
+from struct import pack
 
 #: So many words are remembered at most, then the memory starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 #: Marks that always form a token run of their own after an ASCII letter.
 _MARKS = b".,!?;:|#*$%&"
+#: Byte-level vocabularies write a printable byte as itself, and the others as characters from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_NAMES = {byte: 256 + i for i, byte in enumerate(_UNPRINTABLE)}
 
 
 @cache
@@ -29,9 +31,17 @@ def word_encoder(path: str) -> Callable[[bytes], bytes]:
     known: dict[bytes, bytes] = {}
 
     def learn(words: set[bytes]) -> None:
-        words = list(words)
-        found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
+        rest = []
+        for word in words:
+            text = word.decode()
+            if text.isalpha() and text.islower() and max(text) < "\u0100":
+                # Plain letters need no normalizing or splitting, only the merges.
+                found = tokenizer.model.tokenize(word.decode("latin-1").translate(_BYTE_NAMES))
+                known[word] = pack(f"<{len(found)}I", *[t.id for t in found])
+            else:
+                rest.append(text)
+        for text, found in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            known[text.encode()] = pack(f"<{len(found.ids)}I", *found.ids)
 
     def encode(text: bytes) -> bytes:
         # Ids don't depend on case, but the names of special tokens do.
