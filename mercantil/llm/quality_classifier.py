@@ -57,6 +57,19 @@ def score_quality(docs: DataFrame, network: Network) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 
 
+def good_documents(docs: DataFrame, network: Network, least: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, that score at least so much."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = scorer(network)
+        for batch in batches:
+            good = [score(block.data[a:b]) >= least for block in texts(batch.column("text"))
+                    for a, b in zip(block.offsets[:-1], block.offsets[1:])]
+            yield batch.filter(pa.array(good, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def scorer(network: Network):
     """A function from a text's bytes to its probability of being good."""
     pairs = [(network.filters[k][:, None] + network.filters[k + 1][None]).reshape(65536, FILTERS)
