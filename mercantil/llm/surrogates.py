@@ -37,11 +37,12 @@ FAMILY = {
     "cyrillic": "Абрамов Белов Волков Громов Дубов Ершов Жуков Зимин Исаев Крылов Лосев Морозов".split(),
 }
 _TITLE = "|".join(t for group in TITLES.values() for t in group)
+_SECRET = r"(?i:password|passwd|secret|token|api[_-]?key)[ \t]{0,8}"
 _NAME = r"[^\W\d_a-zа-яß-öø-ÿ][^\W\d_]+"
 #: What is looked for, in this order where several would match; group 1, if there is one, is the part to replace.
 PATTERNS = {
     "email": r"[\w.+%-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
-    "secret": r"(?i:password|passwd|secret|token|api[_-]?key)[ \t]*[=:][ \t]*[\"']?([^\s\"']{8,})",
+    "secret": _SECRET + r"[=:][ \t]*[\"']?([^\s\"']{8,})",
     "key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?![\w]|\.[0-9])",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?\b",
@@ -52,8 +53,10 @@ PATTERNS = {
 }
 _FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 _PART = {kind: _FINDER.groupindex[kind] + 1 for kind in ("secret", "person")}
-#: Whatever PATTERNS match has one of these; texts without them needn't be searched.
-CUE = rf"@|A[KS]IA[0-9A-Z]{{16}}|[0-9]{{3}}|[0-9]\.[0-9]{{1,3}}\.[0-9]|[0-9][ -][0-9]|(?i:password|passwd|secret|token|api[_-]?key)|{_TITLE}"
+#: Whatever PATTERNS match has one of these; texts without them needn't be searched.  Each begins with a rare character.
+CUE = "|".join((
+    "@", "A[KS]IA[0-9A-Z]{16}", r"[0-9](?:[0-9]{2}|\.[0-9]{1,3}\.[0-9]|[ -][0-9])", rf"[=:](?<={_SECRET}[=:])",
+    f"[{''.join(sorted({t[0] for t in _TITLE.split('|')}))}](?:{'|'.join(sorted({t[1:] for t in _TITLE.split('|')}))})\\.?[ ]"))
 
 
 def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
