@@ -10,6 +10,7 @@ undoes the chunked transfer framing.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
@@ -58,7 +59,8 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = 0,
         f"if(page_id = first OR payload_bytes < {least_revisit_bytes}, NULL, first) AS refers_to").distinct()
     records = pages.select("page_id", "url", "html").join(kinds, "page_id").mapInArrow(_records(segment_chars), "value string")
     # Records end with two line breaks; the writer puts them after each row.
-    records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_A_FILE).text(folder)
+    records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_A_FILE).text(
+        folder, compression="gzip")
 
 
 def _records(segment_chars: int):
@@ -161,11 +163,15 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         _payloads, "record_id string, record_type string, url string, refers_to string, digest string, payload binary")
 
 
+def _unpacked(content: bytes) -> bytes:
+    return gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content
+
+
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column("content"):
             rows = []
-            for h, block in parse_records(content.as_py()):
+            for h, block in parse_records(_unpacked(content.as_py())):
                 first = h["warc-type"] != "continuation"
                 rows.append({
                     "origin": h["warc-record-id"] if first else h["warc-segment-origin-id"],
