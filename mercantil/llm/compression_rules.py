@@ -103,6 +103,8 @@ def _seen_before(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _repeated_lines(block: Texts, word_starts: np.ndarray) -> np.ndarray:
+    if not len(block.data):
+        return np.zeros(len(block.rows), np.int64)
     breaks = np.flatnonzero(block.data == 0x0A)
     starts = np.union1d(breaks + 1, block.offsets[:-1])
     starts = starts[starts < len(block.data)]
