@@ -14,11 +14,13 @@ def cents(c: str | Column) -> Column:
     """A finite double rounded half up to cents as decimal(18,2); null otherwise.
 
     NaN and infinities (which parse from the feed) contribute nothing to a
-    sum.  ``try_cast`` keeps a value too large for the type from failing the
-    task under ANSI mode.
+    sum.  A finite amount too large for the type is an error, in ANSI mode or
+    not: as a null it would silently vanish from every sum.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(is_finite(c), F.round(c, 2).try_cast(MONEY_TYPE))
+    return F.when(is_finite(c), F.coalesce(
+        F.round(c, 2).try_cast(MONEY_TYPE),
+        F.raise_error(F.concat(F.lit("amount too large for money: "), c.cast("string"))).cast(MONEY_TYPE)))
 
 
 def money_sum(c: str | Column, zero_if_empty: bool = False) -> Column:

@@ -14,14 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# \z ends the text itself; $ would also accept a line break after it.
 # Text form of a timestamp in the feed: date, one blank, time, whole seconds.
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # An integer: optional sign and digits only ("1.5" and "1e3" are not integers).
-INT_SHAPE = r"^[+-]?[0-9]+$"
+INT_SHAPE = r"\A[+-]?[0-9]+\z"
 # A decimal: digits with an optional dot fraction and optional exponent, or
 # the special words NaN and Infinity that floating point parsing accepts.
 DECIMAL_SHAPE = (
-    r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity|Inf)$|^NaN$"
+    r"\A([+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity|Inf)|NaN)\z"
 )
 
 
