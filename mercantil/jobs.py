@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mercantil.contracts import SOURCE_COLUMNS
 from mercantil.operators import bronze as B
+from mercantil.operators import buyers as U
 from mercantil.operators import gold as G
 from mercantil.operators import profiling as P
 from mercantil.operators import quality as Q
@@ -99,6 +100,42 @@ def seller_customer_distance(spark, folder):
     )
 
 
+def customer_value(spark, folder):
+    """Recency, frequency and money spent per person."""
+    return U.customer_value(*_t(spark, folder, "orders", "customers", "order_payments"))
+
+
+def repeat_buyer_zip_moves(spark, folder):
+    """Repeat buyers per month, and those who had moved since."""
+    return U.repeat_buyer_zip_moves(*_t(spark, folder, "orders", "customers"))
+
+
+def category_freight_share(spark, folder):
+    """Freight as a share of line value per category and month."""
+    return U.category_freight_share(
+        *_t(spark, folder, "order_items", "orders", "products", "category_translation"))
+
+
+def order_status_at_shipping_limit(spark, folder):
+    """Each line's order milestone at the seller's shipping deadline."""
+    return U.order_status_at_shipping_limit(*_t(spark, folder, "order_items", "orders"))
+
+
+def seller_review_scores(spark, folder):
+    """Number and mean score of the reviews of each seller's orders."""
+    return U.seller_review_scores(*_t(spark, folder, "order_reviews", "order_items"))
+
+
+def products_bought_together(spark, folder):
+    """Pairs of products sharing an order, with their lift."""
+    return U.products_bought_together(*_t(spark, folder, "order_items"))
+
+
+def city_directory(spark, folder):
+    """One entry per city, merging its spellings."""
+    return U.city_directory(*_t(spark, folder, "customers", "sellers", "geolocation"))
+
+
 # ---------------------------------------------------------------- gold
 
 def dim_cliente(spark, folder):

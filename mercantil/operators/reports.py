@@ -215,7 +215,7 @@ def delivery_delay_by_state(orders: DataFrame, customers: DataFrame) -> DataFram
 
 def review_score_by_delivery(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """Review score distribution for orders delivered on time, late or not at all."""
-    r = S.silver_order_reviews(reviews).where(F.col("review_score").between(1, 5))
+    r = S.latest_review_scores(reviews).where(F.col("review_score").between(1, 5))
     o = S.canonical_orders(orders).select(
         "order_id",
         F.when(F.col("order_delivered_customer_date").isNull(), "not_delivered")

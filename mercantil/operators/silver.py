@@ -97,6 +97,18 @@ def silver_order_payments(payments: DataFrame) -> DataFrame:
     return cast_to_contract(payments, SILVER_TYPES["silver_order_payments"])
 
 
+def _first_per_review(typed: DataFrame, *tie_breaks: str) -> DataFrame:
+    # The answer given last; nulls sort last at every step.
+    w = Window.partitionBy("review_id").orderBy(
+        F.col("review_answer_timestamp").desc_nulls_last(),
+        F.col("review_creation_date").desc_nulls_last(),
+        F.col("order_id").asc_nulls_last(),
+        F.col("review_score").desc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in tie_breaks],
+    )
+    return typed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def silver_order_reviews(reviews: DataFrame) -> DataFrame:
     """One typed review per review_id: the answer given last.
 
@@ -105,19 +117,19 @@ def silver_order_reviews(reviews: DataFrame) -> DataFrame:
     step, so exact repeats collapse and the winner is deterministic.
     """
     typed = cast_to_contract(reviews, SILVER_TYPES["silver_order_reviews"])
-    w = Window.partitionBy("review_id").orderBy(
-        F.col("review_answer_timestamp").desc_nulls_last(),
-        F.col("review_creation_date").desc_nulls_last(),
-        F.col("order_id").asc_nulls_last(),
-        F.col("review_score").desc_nulls_last(),
-        F.col("review_comment_title").asc_nulls_last(),
-        F.col("review_comment_message").asc_nulls_last(),
-    )
-    return (
-        typed.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
-    )
+    return _first_per_review(typed, "review_comment_title", "review_comment_message")
+
+
+def latest_review_scores(reviews: DataFrame) -> DataFrame:
+    """(review_id, order_id, review_score) of the answer given last.
+
+    The same answers as ``silver_order_reviews``; the comments only break ties
+    between equal orders and scores, so their long texts stay unread.
+    """
+    texts = ("review_comment_title", "review_comment_message")
+    contract = {c: k for c, k in SILVER_TYPES["silver_order_reviews"].items() if c not in texts}
+    return _first_per_review(cast_to_contract(reviews, contract)).select(
+        "review_id", "order_id", "review_score")
 
 
 # ---------------------------------------------------------------- snapshots

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from mercantil import jobs
-from mercantil.operators import bronze, gold, profiling, reports, silver
+from mercantil.operators import bronze, buyers, gold, profiling, reports, silver
 
 from tests.conftest import assert_same_rows, duck, rows
 
@@ -44,6 +44,13 @@ CASES = [
     (jobs.fct_pagos, gold.FCT_PAGOS_SQL),
     (jobs.dim_producto, gold.DIM_PRODUCTO_SQL),
     (jobs.dim_vendedor, gold.DIM_VENDEDOR_SQL),
+    (jobs.customer_value, buyers.CUSTOMER_VALUE_SQL),
+    (jobs.repeat_buyer_zip_moves, buyers.REPEAT_BUYER_ZIP_MOVES_SQL),
+    (jobs.category_freight_share, buyers.CATEGORY_FREIGHT_SHARE_SQL),
+    (jobs.order_status_at_shipping_limit, buyers.ORDER_STATUS_AT_SHIPPING_LIMIT_SQL),
+    (jobs.seller_review_scores, buyers.SELLER_REVIEW_SCORES_SQL),
+    (jobs.products_bought_together, buyers.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (jobs.city_directory, buyers.CITY_DIRECTORY_SQL),
 ]
 
 
