@@ -45,8 +45,6 @@ SOURCE_COLUMNS: dict[str, list[str]] = {
     "src_category_translation": ["product_category_name", "product_category_name_english"],
 }
 
-SOURCE_TABLES = list(SOURCE_COLUMNS)
-
 # The four dated feeds and the five undated snapshots.
 DATED_TABLES = ["src_orders", "src_order_items", "src_order_payments", "src_order_reviews"]
 SNAPSHOT_TABLES = [
@@ -113,19 +111,6 @@ SILVER_TYPES: dict[str, dict[str, str]] = {
     },
 }
 
-# Silver table -> the source table it is typed from.
-SILVER_SOURCE = {
-    "silver_orders": "src_orders",
-    "silver_order_items": "src_order_items",
-    "silver_order_payments": "src_order_payments",
-    "silver_order_reviews": "src_order_reviews",
-    "silver_customers": "src_customers",
-    "silver_products": "src_products",
-    "silver_sellers": "src_sellers",
-    "silver_geolocation": "src_geolocation",
-    "silver_category_translation": "src_category_translation",
-}
-
 # Primary keys after the documented dedup.
 PRIMARY_KEYS: dict[str, list[str]] = {
     "silver_orders": ["order_id"],

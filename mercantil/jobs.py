@@ -2,7 +2,8 @@
 
 Every job has the signature ``job(spark, folder) -> DataFrame``; it reads
 the whole source tables it needs (as all-text columns) and applies the
-operators of ``mercantil.operators``.  Nothing is collected.
+operators of ``mercantil.operators``.  Only small summaries reach the driver:
+check reports, landed days and row counts.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from mercantil.operators import reports as R
 from mercantil.operators import silver as S
 from mercantil.plans import landing as L
 from mercantil.plans import layers as Y
-from mercantil.plans.workspace import new_run_dir
-from mercantil.sources.tables import read_source, read_sources
+from mercantil.plans.workspace import computed, new_run_dir
+from mercantil.sources.tables import read_as_delivered, read_source, read_sources
 from mercantil.streaming.orders import stream_bronze_orders as _stream_orders
 
 
@@ -249,23 +250,26 @@ def _all(spark, folder):
 def source_file_inventory(spark, folder):
     """The landed source files and their sizes in bytes.
 
-    Listed with the ``binaryFile`` source selecting only path and length,
-    so no file content is read; only the nine source table names count.
+    A table stored as a folder lists its part files.  The ``binaryFile`` source
+    selects only path and length, so no file content is read.
     """
-    names = [f"{t}.{ext}" for t in SOURCE_COLUMNS for ext in ("parquet", "csv")]
-    files = spark.read.format("binaryFile").load(folder).select(
+    tables = f"{folder}/{{{','.join(SOURCE_COLUMNS)}}}.{{parquet,csv}}"
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tables).select(
         F.element_at(F.split("path", "/"), -1).alias("source_file"),
         F.col("length").cast("bigint").alias("size_bytes"),
     )
-    return files.where(F.col("source_file").isin(names))
+
+
+def _delivered(spark, folder):
+    return {t: read_as_delivered(spark, folder, t) for t in SOURCE_COLUMNS}
 
 
 def strip_header_bom(spark, folder):
-    return P.strip_header_bom(spark, _all(spark, folder))
+    return P.strip_header_bom(spark, _delivered(spark, folder))
 
 
 def table_profile(spark, folder):
-    return P.table_profile(spark, _all(spark, folder))
+    return P.table_profile(spark, _delivered(spark, folder))
 
 
 def key_uniqueness(spark, folder):
@@ -319,7 +323,8 @@ def check_not_null(spark, folder):
 
 
 def check_primary_key(spark, folder):
-    return Q.check_primary_key(Q.silver_tables(_all(spark, folder)))
+    sources = _all(spark, folder)
+    return Q.check_primary_key(Q.with_exact_keys(Q.silver_tables(sources), sources))
 
 
 def check_foreign_keys(spark, folder):
@@ -343,7 +348,7 @@ def check_history(spark, folder):
 
 
 def _gold(spark, folder):
-    return G.gold_tables(spark, Y.build_silver(_all(spark, folder)))
+    return computed(G.gold_tables(spark, Y.build_silver(_all(spark, folder))))
 
 
 def check_fact_foreign_keys(spark, folder):
@@ -360,8 +365,8 @@ def check_fact_measures(spark, folder):
 
 def fail_fast_gate(spark, folder):
     """The Silver gate over the given tables: the report if clean, else an error."""
-    sources = _all(spark, folder)
-    return Q.fail_fast_gate(Q.silver_checks(spark, sources))
+    report, _ = Y.gate_silver(spark, _all(spark, folder))
+    return report
 
 
 # ---------------------------------------------------------------- bronze
@@ -427,7 +432,11 @@ def arrival_day_range(spark, folder) -> tuple[_dt.date, _dt.date]:
 
 
 def land_feed(spark, folder, raw_dir, loaded_at=LOAD_TIME):
-    """Land every arrival day of the feed (its whole date span) into ``raw_dir``."""
+    """Land every arrival day of the feed (its whole date span) into ``raw_dir``.
+
+    A feed that lacks a contract column is rejected before anything is landed.
+    """
+    Q.fail_fast_gate(Q.check_required_columns(spark, _all(spark, folder)))
     lo, hi = arrival_day_range(spark, folder)
     return L.backfill_range(spark, folder, raw_dir, lo, hi, loaded_at)
 
@@ -446,9 +455,10 @@ def promote_silver(spark, folder, work_dir=None):
 
 
 def publish_gold(spark, folder, work_dir=None):
-    """Build Silver from the feed, then build, gate and publish the star schema."""
+    """Build and gate Silver from the feed, then build, gate and publish the star schema."""
     work_dir = work_dir or new_run_dir(spark, "publish_gold")
-    return Y.publish_gold(spark, Y.build_silver(_all(spark, folder)), f"{work_dir}/gold")
+    _, silver = Y.gate_silver(spark, _all(spark, folder))
+    return Y.publish_gold(spark, silver, f"{work_dir}/gold")
 
 
 # The last raw day the registered layer refresh promotes.

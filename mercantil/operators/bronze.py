@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercantil.contracts import MILESTONES, SOURCE_COLUMNS
+from mercantil.contracts import MILESTONES
 from mercantil.functions.fingerprint import fingerprint_aggs, fingerprint_hex
 from mercantil.functions.parse import parse_timestamp
 
@@ -42,8 +42,9 @@ def valid_date(c: str | Column) -> Column:
     return F.to_date(parse_timestamp(c))
 
 
-def _keep_lineage(df: DataFrame) -> list[str]:
-    return ["source_file"] if "source_file" in df.columns else []
+def data_columns(df: DataFrame) -> list[str]:
+    """The columns that came from the feed: all but the lineage."""
+    return [c for c in df.columns if c not in LINEAGE_COLUMNS]
 
 
 def bronze_orders(orders: DataFrame) -> DataFrame:
@@ -56,14 +57,12 @@ def bronze_orders(orders: DataFrame) -> DataFrame:
     dates = F.array_distinct(
         F.filter(F.array(*[valid_date(ts) for _, ts in MILESTONES]), lambda d: d.isNotNull())
     )
-    cols = SOURCE_COLUMNS["src_orders"] + _keep_lineage(orders)
-    return orders.select(*cols, F.explode_outer(dates).alias(DAY))
+    return orders.select("*", F.explode_outer(dates).alias(DAY))
 
 
 def bronze_order_reviews(reviews: DataFrame) -> DataFrame:
     """Each raw review row, repeats kept, on the date of its creation."""
-    cols = SOURCE_COLUMNS["src_order_reviews"] + _keep_lineage(reviews)
-    return reviews.select(*cols, valid_date("review_creation_date").alias(DAY))
+    return reviews.select("*", valid_date("review_creation_date").alias(DAY))
 
 
 def order_purchase_day(orders: DataFrame) -> DataFrame:
@@ -77,20 +76,20 @@ def order_purchase_day(orders: DataFrame) -> DataFrame:
     )
 
 
-def _route_by_order(child: DataFrame, orders: DataFrame, table: str) -> DataFrame:
+def _route_by_order(child: DataFrame, orders: DataFrame) -> DataFrame:
     # Left join against one row per order id: exactly one output row per child row.
-    cols = SOURCE_COLUMNS[table] + _keep_lineage(child)
-    return child.join(order_purchase_day(orders), "order_id", "left").select(*cols, DAY)
+    routed = child.join(order_purchase_day(orders), "order_id", "left")
+    return routed.select(*[F.col(f"`{c}`") for c in child.columns], DAY)
 
 
 def bronze_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Each raw order line, once, on the purchase date of its order."""
-    return _route_by_order(items, orders, "src_order_items")
+    return _route_by_order(items, orders)
 
 
 def bronze_order_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Each raw payment, once, on the purchase date of its order."""
-    return _route_by_order(payments, orders, "src_order_payments")
+    return _route_by_order(payments, orders)
 
 
 def route_dated(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -104,20 +103,20 @@ def route_dated(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def batch_hash(routed: DataFrame, table: str = "src_orders") -> DataFrame:
+def batch_hash(routed: DataFrame) -> DataFrame:
     """(dia_simulado, n_rows, batch_hash) per arrival day present, null day included.
 
     The hash covers only the source values of the table (not the day or
     any lineage), so equal batches on different days hash alike.
     """
-    return routed.groupBy(DAY).agg(*fingerprint_aggs(SOURCE_COLUMNS[table])).select(
+    return routed.groupBy(DAY).agg(*fingerprint_aggs(data_columns(routed))).select(
         DAY, F.col("n_rows").cast("bigint").alias("n_rows"), fingerprint_hex().alias("batch_hash")
     )
 
 
-def table_hash(df: DataFrame, table: str) -> DataFrame:
+def table_hash(df: DataFrame) -> DataFrame:
     """(n_rows, batch_hash) of a whole table: one row even when it is empty."""
-    return df.agg(*fingerprint_aggs(SOURCE_COLUMNS[table])).select(
+    return df.agg(*fingerprint_aggs(data_columns(df))).select(
         F.col("n_rows").cast("bigint").alias("n_rows"), fingerprint_hex().alias("batch_hash")
     )
 

@@ -115,6 +115,15 @@ def silver_tables(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def with_exact_keys(silver: dict[str, DataFrame], sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``silver`` with lines and payments as delivered, whose numbered keys compare as text.
+
+    Typed, two different numbers that don't parse would both be null and look alike.
+    """
+    return {**silver, "silver_order_items": sources["src_order_items"],
+            "silver_order_payments": sources["src_order_payments"]}
+
+
 def check_primary_key(silver: dict[str, DataFrame], tables: list[str] | None = None) -> DataFrame:
     """Distinct key values still on more than one row after the documented dedup.
 
@@ -129,12 +138,15 @@ def check_primary_key(silver: dict[str, DataFrame], tables: list[str] | None = N
 
 
 def check_foreign_keys(silver: dict[str, DataFrame]) -> DataFrame:
-    """Child rows whose non-null key matches no parent key (one anti-join per link)."""
+    """Child rows whose non-null key matches no parent key.
+
+    Rows are counted per key before the anti-join, so a hot key joins as one row.
+    """
     out = []
     for child, col, parent, pcol in FOREIGN_KEYS:
-        keys = silver[parent].select(F.col(pcol).alias(col)).where(F.col(col).isNotNull()).distinct()
-        orphans = silver[child].select(col).where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-        out.append(_report(orphans, child, "foreign_key", {f"{col}->{parent}": F.count(F.lit(1))}))
+        used = silver[child].where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+        orphans = used.join(silver[parent].select(F.col(pcol).alias(col)), col, "left_anti")
+        out.append(_report(orphans, child, "foreign_key", {f"{col}->{parent}": F.sum("_n")}))
     return _union(out)
 
 
@@ -193,13 +205,18 @@ def check_history(history: DataFrame) -> DataFrame:
 
 
 def silver_checks(spark: SparkSession, sources: dict[str, DataFrame], silver: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Every Bronze-to-Silver check, unioned into one report."""
+    """Every Bronze-to-Silver check, unioned into one report.
+
+    The checks name the contract's columns: judge ``check_required_columns`` first.
+    """
     silver = silver or silver_tables(sources)
-    history = S.silver_order_status_history(silver["silver_orders"])
+    history = silver.get("silver_order_status_history")
+    if history is None:
+        history = S.silver_order_status_history(silver["silver_orders"])
     return _union([
         check_required_columns(spark, sources),
         check_not_null(sources),
-        check_primary_key(silver),
+        check_primary_key(with_exact_keys(silver, sources)),
         check_foreign_keys(silver),
         check_parseable(sources),
         check_measure_ranges(silver),
@@ -239,12 +256,12 @@ FACT_MEASURES = [
 
 
 def check_fact_foreign_keys(gold: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows whose dimension key is null or matches no dimension row."""
+    """Fact rows whose dimension key is null or matches no dimension row, counted per key first."""
     out = []
     for fact, col, dim in FACT_LINKS:
-        keys = gold[dim].select(F.col(DIM_KEY[dim]).alias(col)).distinct()
-        miss = gold[fact].select(col).join(keys, col, "left_anti")
-        out.append(_report(miss, fact, "fact_foreign_key", {f"{col}->{dim}": F.count(F.lit(1))}))
+        used = gold[fact].groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+        miss = used.join(gold[dim].select(F.col(DIM_KEY[dim]).alias(col)), col, "left_anti")
+        out.append(_report(miss, fact, "fact_foreign_key", {f"{col}->{dim}": F.sum("_n")}))
     return _union(out)
 
 

@@ -58,11 +58,6 @@ def silver_orders(orders: DataFrame) -> DataFrame:
     return parse_order_timestamps(orders).distinct()
 
 
-def _status_rank(c: Column) -> Column:
-    # Sort key of a copy: status text ascending, a null status last.
-    return F.struct(c.isNull().alias("n"), c.alias("s"))
-
-
 def canonical_orders(orders: DataFrame) -> DataFrame:
     """One typed row per order_id: its first distinct copy in status order.
 
@@ -152,8 +147,7 @@ def silver_category_translation(translation: DataFrame) -> DataFrame:
 def silver_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Typed products with a default category and the English category name.
 
-    The lookup never grows with the data (one row per category), so it is
-    broadcast; the match is exact text, case and blanks included.  A null
+    The match is exact text, case and blanks included.  A null
     category becomes ``sem_categoria``; an untranslated one (or one whose
     English name is null) repeats its own name.
     """
@@ -167,7 +161,7 @@ def silver_products(products: DataFrame, translation: DataFrame) -> DataFrame:
         .dropDuplicates(["product_category_name"])
         .withColumnRenamed("product_category_name_english", "_english")
     )
-    out = typed.join(F.broadcast(lookup), "product_category_name", "left").withColumn(
+    out = typed.join(lookup, "product_category_name", "left").withColumn(
         "product_category_name_english",
         F.coalesce(F.col("_english"), F.col("product_category_name")),
     )

@@ -1,6 +1,6 @@
 """Layer jobs: promote Silver, publish Gold, merge dimension changes, refresh.
 
-Each layer is built lazily, judged by its checks, and written only after
+Each layer is computed once, judged by its checks, and written only after
 the fail-fast gate passes.  Tables are written to a fresh run folder and
 then exposed by pointing a catalog table at it, so readers switch from the
 old version to the new one at once and a failed run leaves the published
@@ -18,6 +18,7 @@ from mercantil.operators import gold as G
 from mercantil.operators import quality as Q
 from mercantil.operators import silver as S
 from mercantil.plans.landing import read_raw
+from mercantil.plans.workspace import computed
 
 SILVER_TABLES = [
     "silver_orders", "silver_order_items", "silver_order_payments", "silver_order_reviews",
@@ -65,14 +66,23 @@ def build_silver(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return silver
 
 
+def gate_silver(spark: SparkSession, sources: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The clean report of all Silver checks, and the Silver tables it vouches for.
+
+    Missing columns are judged first, as nothing can be built without them.
+    Raises ``QualityGateError`` on any violation.
+    """
+    Q.fail_fast_gate(Q.check_required_columns(spark, sources))
+    silver = computed(build_silver(sources))
+    return Q.fail_fast_gate(Q.silver_checks(spark, sources, silver)), silver
+
+
 def promote_silver(spark: SparkSession, raw_dir: str, run_dir: str, through_day=None) -> DataFrame:
     """Build Silver from the stored raw layer, gate it, then write and expose it.
 
     Raises ``QualityGateError`` before any write on a single violation.
     """
-    sources = read_raw(spark, raw_dir, through_day)
-    silver = build_silver(sources)
-    Q.fail_fast_gate(Q.silver_checks(spark, sources, silver))
+    _, silver = gate_silver(spark, read_raw(spark, raw_dir, through_day))
     return write_tables(spark, silver, run_dir)
 
 
@@ -86,7 +96,7 @@ def publish_gold(spark: SparkSession, silver: dict[str, DataFrame], run_dir: str
     Raises before writing when any Gold check fails; the published tables
     then stay as they were.
     """
-    gold = G.gold_tables(spark, silver)
+    gold = computed(G.gold_tables(spark, silver))
     Q.fail_fast_gate(Q.gold_checks(gold))
     return write_tables(spark, gold, run_dir)
 

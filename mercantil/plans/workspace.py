@@ -12,25 +12,38 @@ import datetime as _dt
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured for the session.
 
     Only a local-mode session (one machine, nothing to share) without the
-    setting gets a fresh scratch folder of its own; on a cluster the
-    setting is required.
+    setting gets a scratch folder of its own; a cluster must name one.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
-    d = tempfile.mkdtemp(prefix="run-")
-    spark.conf.set("spark.checkpoint.dir", d)
-    return d
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    return spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+
+
+def concurrently(fn, items: list) -> list:
+    """``fn`` of every item, as concurrent jobs of one session, in the order of ``items``."""
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
+def computed(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The same tables, each computed once and kept in the shared checkpoint folder.
+
+    For tables that are checked first and written afterwards.
+    """
+    shared_dir(next(iter(tables.values())).sparkSession)
+    return dict(zip(tables, concurrently(lambda df: df.checkpoint(), list(tables.values()))))
 
 
 def new_run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:

@@ -1,20 +1,23 @@
 """Loading the raw source tables.
 
-The feed is delivered as one file per table; the landing folder may hold
-Parquet exports or CSV files.  Every column is read as text: typing is the
-Silver layer's job, so a malformed value survives to be reported.
+Each table is a Parquet or CSV export: one file, or a folder of part files.
+Every column is read as text: typing is the Silver layer's job, so a malformed
+value survives to be reported.
 """
 
 from __future__ import annotations
 
-import os
+import csv
+from functools import reduce
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercantil.contracts import SOURCE_COLUMNS
 
-BOM = "﻿"
+BOM = "\ufeff"
 
 
 def strip_bom(name: str) -> str:
@@ -27,60 +30,61 @@ def _clean_header(df: DataFrame) -> DataFrame:
     return df.toDF(*names) if names != df.columns else df
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read one CSV export by header, every column as text.
+def read_csv(spark: SparkSession, path: str, lineage: bool = False) -> DataFrame:
+    """Read a CSV export by its header lines, every column as text.
 
-    ``escape='"'`` keeps doubled quotes inside quoted fields; ``multiLine``
-    (needed only for the free-text reviews) makes the file unsplittable, so
-    it is set per table.
+    Files of one export may order their columns differently, so files with the
+    same header line are read together and the groups matched by name.  Quoted
+    fields may hold line breaks and doubled quotes; a file is therefore read by
+    one task, and a large export should come as many files.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("mode", "PERMISSIVE")
+    headers = (
+        spark.read.text(path)
+        .select("value", F.monotonically_increasing_id().alias("line"), F.col("_metadata.file_path").alias("file"),
+                F.col("_metadata.file_block_start").alias("start"))
+        .where("start = 0")
+        .groupBy("file").agg(F.min_by("value", "line").alias("header"))
+        .groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+        .orderBy("files")
     )
-    return _clean_header(reader.csv(path))
-
-
-def source_path(folder: str, table: str) -> str:
-    """Path of source table ``table`` in ``folder``: Parquet, else the CSV export."""
-    pq = os.path.join(folder, f"{table}.parquet")
-    csv = os.path.join(folder, f"{table}.csv")
-    return csv if os.path.exists(csv) and not os.path.exists(pq) else pq
+    parts = []
+    for header, files in headers.collect():
+        names = next(csv.reader([strip_bom(header)]))
+        part = (
+            spark.read.schema(", ".join(f"`{n}` string" for n in names))
+            .option("header", True).option("escape", '"').option("multiLine", True)
+            .csv([unquote(f) for f in files])
+        )
+        parts.append(part.select("*", F.col("_metadata.file_name").alias("source_file")) if lineage else part)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def read_as_delivered(spark: SparkSession, folder: str, table: str, lineage: bool = False) -> DataFrame:
+    """Source table ``table`` with the types and column order of its files.
+
+    ``<table>.parquet`` is preferred, else ``<table>.csv`` is read.  Spark itself
+    looks for the path, so any store it can read will do.  With ``lineage`` a
+    ``source_file`` column names the file each row came from.
+    """
+    try:
+        df = spark.read.parquet(f"{folder}/{table}.parquet")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_csv(spark, f"{folder}/{table}.csv", lineage)
+    names = [F.col(f"`{c}`").alias(strip_bom(c)) for c in df.columns]
+    return df.select(*names, F.col("_metadata.file_name").alias("source_file")) if lineage else _clean_header(df)
 
 
 def read_source(spark: SparkSession, folder: str, table: str, lineage: bool = False) -> DataFrame:
-    """Read source table ``table`` from ``folder`` as all-text columns.
-
-    Parquet (``<table>.parquet``) is preferred; ``<table>.csv`` is the raw
-    export form.  Columns are cast to string so that either form gives the
-    same text contract.  With ``lineage`` a ``source_file`` column carries
-    the name of the file each row was read from (from the scan's file
-    metadata, so it costs nothing per row).
-    """
-    path = source_path(folder, table)
-    if path.endswith(".csv"):
-        df = read_csv(spark, path, multiline=(table == "src_order_reviews"))
-    else:
-        df = _clean_header(spark.read.parquet(path))
-    return _as_text(df, table, lineage)
-
-
-def _as_text(df: DataFrame, table: str, lineage: bool) -> DataFrame:
-    wanted = SOURCE_COLUMNS.get(table)
-    cols = [c for c in df.columns]
-    if wanted is not None and all(c in cols for c in wanted):
-        cols = wanted + [c for c in cols if c not in wanted]
+    """Source table ``table`` as text: the contract's columns first, then any others."""
+    df = read_as_delivered(spark, folder, table, lineage)
+    known = [c for c in SOURCE_COLUMNS.get(table, []) if c in df.columns]
     types = dict(df.dtypes)
-    out = [
-        F.col(f"`{c}`").cast("string").alias(c) if types[c] != "string" else F.col(f"`{c}`")
-        for c in cols
-    ]
-    if lineage:
-        out.append(F.col("_metadata.file_name").alias("source_file"))
-    return df.select(out)
+    return df.select([
+        F.col(f"`{c}`") if types[c] == "string" else F.col(f"`{c}`").cast("string").alias(c)
+        for c in known + [c for c in df.columns if c not in known]
+    ])
 
 
 def read_sources(spark: SparkSession, folder: str, tables: list[str] | None = None) -> dict[str, DataFrame]:

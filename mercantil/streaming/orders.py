@@ -14,39 +14,34 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercantil.contracts import SOURCE_COLUMNS
-from mercantil.operators.bronze import DAY, bronze_orders
-
-ORDER_FILES = "src_orders*"
-
-
-def order_file_schema() -> str:
-    return ", ".join(f"`{c}` string" for c in SOURCE_COLUMNS["src_orders"])
-
+from mercantil.operators.bronze import bronze_orders
+from mercantil.sources.tables import strip_bom
 
 def start_order_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
                        file_format: str = "parquet", files_per_batch: int = 100):
     """Start the stream; returns the running StreamingQuery.
 
-    The trigger processes every file available at start and then stops
-    (``availableNow``), in micro-batches of at most ``files_per_batch``
-    files, so a large backlog never becomes one giant batch.
+    Order files may lie in the landing folder itself (``src_orders*.parquet``)
+    or be part files of a folder of that name.  The trigger processes every file
+    available at start and then stops (``availableNow``), in micro-batches of at
+    most ``files_per_batch`` files, so a large backlog never becomes one giant
+    batch.  Files must carry the columns that the first run found.
     """
-    reader = (
-        spark.readStream.schema(order_file_schema())
-        .option("pathGlobFilter", f"{ORDER_FILES}.{'csv' if file_format == 'csv' else 'parquet'}")
+    files = f"{landing_dir}/src_orders*.{file_format}"
+    options = {"header": True, "escape": '"', "multiLine": True} if file_format == "csv" else {}
+    found = spark.read.format(file_format).options(**options).load(files).columns
+    stream = (
+        spark.readStream.format(file_format).options(**options)
+        .schema(", ".join(f"`{c}` string" for c in found))
         .option("maxFilesPerTrigger", files_per_batch)
+        .load(files)
+        .withColumnsRenamed({c: strip_bom(c) for c in found})
     )
-    if file_format == "csv":
-        stream = reader.option("header", True).option("escape", '"').csv(landing_dir)
-    else:
-        stream = reader.parquet(landing_dir)
     return (
         bronze_orders(stream)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
-        .partitionBy(DAY)
         .trigger(availableNow=True)
         .start(sink_dir)
     )
@@ -63,5 +58,4 @@ def stream_bronze_orders(spark: SparkSession, landing_dir: str, work_dir: str,
     sink = os.path.join(work_dir, "orders")
     query = start_order_stream(spark, landing_dir, sink, os.path.join(work_dir, "_checkpoint"), file_format)
     query.awaitTermination()
-    cols = SOURCE_COLUMNS["src_orders"]
-    return spark.read.schema(order_file_schema() + f", {DAY} date").parquet(sink).select(*cols, DAY)
+    return spark.read.parquet(sink)

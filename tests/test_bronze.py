@@ -51,7 +51,7 @@ def test_items_route_to_earliest_purchase_once(spark):
 
 
 def _hash(spark, data):
-    return B.table_hash(orders_df(spark, data), "src_orders").first()
+    return B.table_hash(orders_df(spark, data)).first()
 
 
 def test_fingerprint_laws(spark):
