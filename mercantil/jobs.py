@@ -21,6 +21,7 @@ from mercantil.operators import profiling as P
 from mercantil.operators import quality as Q
 from mercantil.operators import reports as R
 from mercantil.operators import silver as S
+from mercantil.operators.faults import gate_violation_rows as gate_rows
 from mercantil.plans import landing as L
 from mercantil.plans import layers as Y
 from mercantil.plans.workspace import computed, new_run_dir
@@ -369,6 +370,12 @@ def fail_fast_gate(spark, folder):
     return report
 
 
+def gate_violation_rows(spark, folder):
+    """The records behind the violations that the Silver gate counts."""
+    sources = _all(spark, folder)
+    return gate_rows(sources, Q.silver_tables(sources))
+
+
 # ---------------------------------------------------------------- bronze
 
 def bronze_orders(spark, folder):
@@ -471,3 +478,9 @@ def refresh_layers(spark, folder, through_day=REFRESH_THROUGH, work_dir=None):
     raw = f"{work_dir}/raw"
     land_feed(spark, folder, raw)
     return Y.refresh_layers(spark, raw, f"{work_dir}/layers", through_day)
+
+
+def quarantine_refresh(spark, folder, work_dir=None):
+    """Publish Silver and Gold from the valid records and store the rejected ones."""
+    work_dir = work_dir or new_run_dir(spark, "quarantine_refresh")
+    return Y.quarantine_refresh(spark, _all(spark, folder), work_dir)

@@ -24,6 +24,7 @@ from mercantil.contracts import (
     PARSED_COLUMNS,
     PRIMARY_KEYS,
     REQUIRED_COLUMNS,
+    SILVER_TYPES,
     STATUS_REQUIRES,
 )
 from mercantil.functions.parse import is_finite
@@ -81,22 +82,32 @@ def check_required_columns(spark: SparkSession, sources: dict[str, DataFrame]) -
     return _static(spark, rows)
 
 
+def null_faults(table: str) -> dict[str, Column]:
+    """Per required column of source ``table``, whether a row lacks it."""
+    return {c: F.col(c).isNull() for c in REQUIRED_COLUMNS[table]}
+
+
+def parse_faults(table: str) -> dict[str, Column]:
+    """Per typed column of source ``table``, whether its text is present but doesn't convert."""
+    return {c: F.col(c).isNotNull() & _PARSERS[k](F.col(c)).isNull()
+            for c, k in PARSED_COLUMNS.get(table, {}).items()}
+
+
+def _counted(faults: dict[str, Column]) -> dict[str, Column]:
+    return {subject: F.count_if(fault) for subject, fault in faults.items()}
+
+
 def check_not_null(sources: dict[str, DataFrame]) -> DataFrame:
     """Raw nulls in required columns; empty or blank text is not null."""
     return _union([
-        _report(sources[t], JUDGED_TABLE[t], "not_null", {c: F.count_if(F.col(c).isNull()) for c in cols})
-        for t, cols in REQUIRED_COLUMNS.items()
+        _report(sources[t], JUDGED_TABLE[t], "not_null", _counted(null_faults(t))) for t in REQUIRED_COLUMNS
     ])
 
 
 def check_parseable(sources: dict[str, DataFrame]) -> DataFrame:
     """Raw values that are present but do not convert to their declared type."""
     return _union([
-        _report(
-            sources[t], JUDGED_TABLE[t], "parseable",
-            {c: F.count_if(F.col(c).isNotNull() & _PARSERS[k](F.col(c)).isNull()) for c, k in cols.items()},
-        )
-        for t, cols in PARSED_COLUMNS.items()
+        _report(sources[t], JUDGED_TABLE[t], "parseable", _counted(parse_faults(t))) for t in PARSED_COLUMNS
     ])
 
 
@@ -137,15 +148,20 @@ def check_primary_key(silver: dict[str, DataFrame], tables: list[str] | None = N
     return _union(out)
 
 
-def check_foreign_keys(silver: dict[str, DataFrame]) -> DataFrame:
-    """Child rows whose non-null key matches no parent key.
+def orphan_keys(child: DataFrame, col: str, parent: DataFrame, pcol: str) -> DataFrame:
+    """(col, _n): non-null keys of ``child`` that ``parent`` lacks, with their rows.
 
     Rows are counted per key before the anti-join, so a hot key joins as one row.
     """
+    used = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    return used.join(parent.select(F.col(pcol).alias(col)), col, "left_anti")
+
+
+def check_foreign_keys(silver: dict[str, DataFrame]) -> DataFrame:
+    """Child rows whose non-null key matches no parent key."""
     out = []
     for child, col, parent, pcol in FOREIGN_KEYS:
-        used = silver[child].where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-        orphans = used.join(silver[parent].select(F.col(pcol).alias(col)), col, "left_anti")
+        orphans = orphan_keys(silver[child], col, silver[parent], pcol)
         out.append(_report(orphans, child, "foreign_key", {f"{col}->{parent}": F.sum("_n")}))
     return _union(out)
 
@@ -161,22 +177,35 @@ def _range_violation(c: Column, lo, hi, finite: bool) -> Column:
     return c.isNotNull() & bad
 
 
+RANGED_TABLES = list(dict.fromkeys(t for t, *_ in MEASURE_RANGES))
+
+
+def range_faults(table: str, raw: bool = False) -> dict[str, Column]:
+    """Per measure of Silver ``table``, whether it is out of range; ``raw`` rows are typed first."""
+    return {
+        c: _range_violation(_PARSERS[SILVER_TYPES[t][c]](F.col(c)) if raw else F.col(c), lo, hi, finite)
+        for t, c, lo, hi, finite in MEASURE_RANGES if t == table
+    }
+
+
 def check_measure_ranges(silver: dict[str, DataFrame]) -> DataFrame:
     """Measures outside their allowed ranges; NaN and infinite amounts fail."""
-    by_table: dict[str, dict[str, Column]] = {}
-    for t, c, lo, hi, finite in MEASURE_RANGES:
-        by_table.setdefault(t, {})[c] = F.count_if(_range_violation(F.col(c), lo, hi, finite))
-    return _union([_report(silver[t], t, "measure_range", counts) for t, counts in by_table.items()])
+    return _union([_report(silver[t], t, "measure_range", _counted(range_faults(t))) for t in RANGED_TABLES])
+
+
+def status_faults(raw: bool = False) -> dict[str, Column]:
+    """Per later milestone, whether it is null though the order's status implies it."""
+    faults = {}
+    for c in ["order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"]:
+        needing = [s for s, req in STATUS_REQUIRES.items() if c in req]
+        time = _PARSERS["timestamp"](F.col(c)) if raw else F.col(c)
+        faults[c] = F.col("order_status").isin(needing) & time.isNull()
+    return faults
 
 
 def check_status_nulls(silver_orders: DataFrame) -> DataFrame:
     """Milestones that are null although the order's status says they happened."""
-    cols = ["order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"]
-    counts = {}
-    for c in cols:
-        needing = [s for s, req in STATUS_REQUIRES.items() if c in req]
-        counts[c] = F.count_if(F.col("order_status").isin(needing) & F.col(c).isNull())
-    return _report(silver_orders, "silver_orders", "status_null", counts)
+    return _report(silver_orders, "silver_orders", "status_null", _counted(status_faults()))
 
 
 def check_history(history: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from mercantil.operators import gold as G
 from mercantil.operators import quality as Q
 from mercantil.operators import silver as S
+from mercantil.operators.faults import set_aside
 from mercantil.plans.landing import read_raw
 from mercantil.plans.workspace import computed
 
@@ -114,6 +115,19 @@ def refresh_layers(spark: SparkSession, raw_dir: str, run_dir: str, through_day=
     return silver_counts.unionByName(gold_counts)
 
 
+def quarantine_refresh(spark: SparkSession, sources: dict[str, DataFrame], run_dir: str) -> DataFrame:
+    """Silver and Gold from the valid records; the others go to the table ``rejected_rows``.
+
+    Both layers pass the same gates as a refresh without quarantine.  Returns
+    (table_name, n_rows) of every table written.
+    """
+    Q.fail_fast_gate(Q.check_required_columns(spark, sources))
+    kept, rejected = set_aside(sources)
+    _, silver = gate_silver(spark, kept)
+    counts = write_tables(spark, {**silver, "rejected_rows": rejected}, os.path.join(run_dir, "silver"))
+    return counts.unionByName(publish_gold(spark, silver, os.path.join(run_dir, "gold")))
+
+
 class DuplicateKeyError(ValueError):
     """Raised when a change set repeats a key."""
 
