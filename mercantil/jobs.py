@@ -25,7 +25,7 @@ from mercantil.operators.faults import gate_violation_rows as gate_rows
 from mercantil.plans import landing as L
 from mercantil.plans import layers as Y
 from mercantil.plans.workspace import computed, new_run_dir
-from mercantil.sources.tables import read_as_delivered, read_source, read_sources
+from mercantil.sources.tables import read_as_delivered, read_csv, read_source, read_sources
 from mercantil.streaming.orders import stream_bronze_orders as _stream_orders
 
 
@@ -269,6 +269,11 @@ def strip_header_bom(spark, folder):
     return P.strip_header_bom(spark, _delivered(spark, folder))
 
 
+def scan_csv(spark, folder):
+    """Inferred types and sizes of the columns of a feed of CSV exports."""
+    return P.text_profile({t: read_csv(spark, f"{folder}/{t}.csv") for t in SOURCE_COLUMNS})
+
+
 def table_profile(spark, folder):
     return P.table_profile(spark, _delivered(spark, folder))
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercantil.contracts import ORDER_TIMESTAMPS
-from mercantil.functions.parse import parse_timestamp
+from mercantil.functions.parse import INT_SHAPE, parse_decimal, parse_timestamp
 from mercantil.sources.tables import strip_bom
 
 # Candidate keys tested by key_uniqueness: (table, key columns).
@@ -53,6 +53,35 @@ def strip_header_bom(spark: SparkSession, tables: dict[str, DataFrame]) -> DataF
     return spark.createDataFrame(rows, "table_name string, position int, column_name string")
 
 
+def _inferred_type(values: Column) -> Column:
+    # The narrowest type that every non-empty value of a text column has.
+    present = values != ""
+    whole = values.rlike(INT_SHAPE) & values.try_cast("bigint").isNotNull()
+    return (
+        F.when(F.count_if(present) == 0, "string")
+        .when(F.count_if(present & ~whole) == 0, "bigint")
+        .when(F.count_if(present & parse_decimal(values).isNull()) == 0, "double")
+        .otherwise("string")
+    )
+
+
+def text_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Inferred type, rows, empty values and characters of each text column, in one pass a table."""
+    out = []
+    for t, df in tables.items():
+        columns = [
+            F.struct(
+                F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                _inferred_type(F.col(f"`{c}`")).alias("dtype"), F.count(F.lit(1)).alias("n_rows"),
+                F.count_if(F.coalesce(F.col(f"`{c}`"), F.lit("")) == "").alias("n_empty"),
+                F.coalesce(F.sum(F.length(F.col(f"`{c}`"))), F.lit(0)).cast("bigint").alias("n_chars"),
+            ).alias(f"_c{i}")
+            for i, c in enumerate(df.columns)
+        ]
+        out.append(df.agg(*columns).select(F.inline(F.array(*[f"_c{i}" for i in range(len(columns))]))))
+    return _union(out)
+
+
 def table_profile(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """Shape and column types of each table: one row per table and column.
 
