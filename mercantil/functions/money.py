@@ -23,9 +23,6 @@ def cents(c: str | Column) -> Column:
         F.raise_error(F.concat(F.lit("amount too large for money: "), c.cast("string"))).cast(MONEY_TYPE)))
 
 
-def money_sum(c: str | Column, zero_if_empty: bool = False) -> Column:
-    """Sum of per-value cent-rounded amounts, as decimal(18,2)."""
-    s = F.sum(cents(c)).cast(MONEY_TYPE)
-    if zero_if_empty:
-        s = F.coalesce(s, F.lit(0).cast(MONEY_TYPE))
-    return s
+def money_sum(c: str | Column) -> Column:
+    """Sum of per-value cent-rounded amounts, as decimal(18,2); 0 without any valid amount."""
+    return F.coalesce(F.sum(cents(c)), F.lit(0)).cast(MONEY_TYPE)

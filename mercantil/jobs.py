@@ -167,7 +167,7 @@ def fct_pagos(spark, folder):
 def monthly_category_revenue(spark, folder):
     """Flagship star query: revenue per purchase month and English category."""
     return G.monthly_category_revenue(
-        *_t(spark, folder, "order_items", "orders", "customers", "products", "category_translation")
+        *_t(spark, folder, "order_items", "orders", "products", "category_translation")
     )
 
 

@@ -110,8 +110,8 @@ def category_freight_share(items: DataFrame, orders: DataFrame, products: DataFr
     per_product = (
         S.silver_order_items(items).join(month, "order_id")
         .groupBy("product_id", "anio", "mes")
-        .agg(money_sum("price", zero_if_empty=True).alias("items_value"),
-             money_sum("freight_value", zero_if_empty=True).alias("freight"))
+        .agg(money_sum("price").alias("items_value"),
+             money_sum("freight_value").alias("freight"))
     )
     category = S.silver_products(products, translation).select("product_id", "product_category_name_english")
     return (

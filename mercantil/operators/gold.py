@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from mercantil.contracts import MILESTONE_LABELS
 from mercantil.functions.calendar import calendar_columns, month_parts
 from mercantil.functions.money import money_sum
+from mercantil.functions.parse import parse_timestamp
 from mercantil.operators import silver as S
 from mercantil.operators.orders import order_attributes
 
@@ -212,12 +213,13 @@ def monthly_category_revenue_from_star(fct: DataFrame, dim_prod: DataFrame) -> D
 
 
 def monthly_category_revenue(
-    items: DataFrame, orders: DataFrame, customers: DataFrame,
-    products: DataFrame, translation: DataFrame,
+    items: DataFrame, orders: DataFrame, products: DataFrame, translation: DataFrame,
 ) -> DataFrame:
-    """The star query over freshly built facts and dimensions."""
+    """The star query from raw input, building only the fact columns it reads."""
+    bought = orders.groupBy("order_id").agg(
+        F.to_date(F.min(parse_timestamp("order_purchase_timestamp"))).alias("fecha_compra"))
     return monthly_category_revenue_from_star(
-        fct_pedidos(items, orders, customers), dim_producto(products, translation)
+        S.silver_order_items(items).join(bought, "order_id"), dim_producto(products, translation)
     )
 
 

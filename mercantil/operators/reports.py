@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mercantil.contracts import MILESTONE_LABELS
 from mercantil.functions.calendar import month_parts
 from mercantil.functions.money import MONEY_TYPE, cents, money_sum
-from mercantil.functions.parse import is_finite
+from mercantil.functions.parse import is_finite, parse_timestamp
 from mercantil.functions.timefn import seconds_between
 from mercantil.operators import silver as S
 
@@ -48,7 +48,7 @@ def revenue_by_state_month(items: DataFrame, orders: DataFrame, customers: DataF
         per_order.join(o, "order_id")
         .groupBy("customer_state", "anio", "mes")
         .agg(
-            F.count_distinct("order_id").alias("n_orders"),
+            F.count(F.lit(1)).alias("n_orders"),
             F.count_distinct("customer_unique_id").alias("n_buyers"),
             F.sum("revenue").cast(MONEY_TYPE).alias("revenue"),
         )
@@ -161,8 +161,8 @@ def order_value_reconciliation(items: DataFrame, payments: DataFrame, orders: Da
     lines = S.silver_order_items(items).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.lit(0).cast("bigint").alias("n_payments"),
-        money_sum("price", zero_if_empty=True).alias("items_value"),
-        money_sum("freight_value", zero_if_empty=True).alias("freight_value"),
+        money_sum("price").alias("items_value"),
+        money_sum("freight_value").alias("freight_value"),
         zero.alias("paid_value"),
     )
     pays = S.silver_order_payments(payments).groupBy("order_id").agg(
@@ -170,7 +170,7 @@ def order_value_reconciliation(items: DataFrame, payments: DataFrame, orders: Da
         F.count(F.lit(1)).alias("n_payments"),
         zero.alias("items_value"),
         zero.alias("freight_value"),
-        money_sum("payment_value", zero_if_empty=True).alias("paid_value"),
+        money_sum("payment_value").alias("paid_value"),
     )
     known = orders.select("order_id").distinct().select(
         "order_id",
@@ -346,9 +346,10 @@ def daily_status_snapshot(orders: DataFrame) -> DataFrame:
     by the data.
     """
     hist = S.silver_order_status_history(S.canonical_orders(orders))
-    rng = _orders_with_purchase(orders).agg(
-        F.trunc(F.to_date(F.min("order_purchase_timestamp")), "month").alias("lo"),
-        F.last_day(F.to_date(F.max("order_purchase_timestamp"))).alias("hi"),
+    purchase = parse_timestamp("order_purchase_timestamp")
+    rng = orders.agg(
+        F.trunc(F.to_date(F.min(purchase)), "month").alias("lo"),
+        F.last_day(F.to_date(F.max(purchase))).alias("hi"),
     )
     starts = hist.select("status_event", F.to_date("valid_from").alias("fecha"), F.lit(1).alias("d"))
     ends = hist.where(F.col("valid_to").isNotNull()).select(
@@ -395,7 +396,7 @@ def top_products_by_category(items: DataFrame, products: DataFrame, translation:
     rows per category.
     """
     per_product = S.silver_order_items(items).groupBy("product_id").agg(
-        money_sum("price", zero_if_empty=True).alias("revenue"),
+        money_sum("price").alias("revenue"),
         F.count(F.lit(1)).alias("n_items"),
     )
     prod = S.silver_products(products, translation).select("product_id", "product_category_name_english")
@@ -415,9 +416,9 @@ def _haversine_km(lat1, lng1, lat2, lng2):
     dp = p2 - p1
     dl = F.radians(lng2) - F.radians(lng1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    # Rounding can push ``a`` a hair above 1; NaN (a NaN coordinate) must
-    # stay NaN, and Spark orders NaN above every number, hence the guard.
-    a = F.when(F.isnan(a), a).otherwise(F.least(F.lit(1.0), a))
+    # Rounding can push ``a`` a hair above 1.  A missing coordinate must stay
+    # null and a NaN one NaN; Spark orders NaN above every number.
+    a = F.when((a > 1) & ~F.isnan(a), F.lit(1.0)).otherwise(a)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(a))
 
 
@@ -495,7 +496,7 @@ def _cents_sql(col: str) -> str:
 REVENUE_BY_STATE_MONTH_SQL = _CANONICAL_ORDERS_SQL + f"""
 SELECT c.customer_state, CAST(year(o.purchase) AS INTEGER) AS anio, CAST(month(o.purchase) AS INTEGER) AS mes,
        count(DISTINCT o.order_id) AS n_orders, count(DISTINCT c.customer_unique_id) AS n_buyers,
-       CAST(sum({_cents_sql('i.price')}) AS DECIMAL(18,2)) AS revenue
+       CAST(coalesce(sum({_cents_sql('i.price')}), 0) AS DECIMAL(18,2)) AS revenue
 FROM src_order_items i
 JOIN orders o ON i.order_id = o.order_id
 LEFT JOIN src_customers c ON o.customer_id = c.customer_id
@@ -553,8 +554,8 @@ def _double_sql(col: str) -> str:
 SELLER_MONTHLY_SALES_SQL = _CANONICAL_ORDERS_SQL + f"""
 SELECT i.seller_id, CAST(year(o.purchase) AS INTEGER) AS anio, CAST(month(o.purchase) AS INTEGER) AS mes,
        count(DISTINCT o.order_id) AS n_orders, count(*) AS n_items,
-       CAST(sum({_cents_sql('i.price')}) AS DECIMAL(18,2)) AS revenue,
-       CAST(sum({_cents_sql('i.freight_value')}) AS DECIMAL(18,2)) AS freight,
+       CAST(coalesce(sum({_cents_sql('i.price')}), 0) AS DECIMAL(18,2)) AS revenue,
+       CAST(coalesce(sum({_cents_sql('i.freight_value')}), 0) AS DECIMAL(18,2)) AS freight,
        count(DISTINCT CASE WHEN CAST(o.delivered AS DATE) > CAST(o.estimated AS DATE) THEN o.order_id END)
          AS n_late_orders
 FROM src_order_items i JOIN orders o ON i.order_id = o.order_id
@@ -587,8 +588,8 @@ products AS (
 SELECT CAST(year(o.purchase) AS INTEGER) AS anio, CAST(month(o.purchase) AS INTEGER) AS mes,
        p.category AS product_category_name_english,
        count(DISTINCT i.order_id) AS n_orders, count(*) AS n_items,
-       CAST(sum({_cents_sql('i.price')}) AS DECIMAL(18,2)) AS revenue,
-       CAST(sum({_cents_sql('i.freight_value')}) AS DECIMAL(18,2)) AS freight
+       CAST(coalesce(sum({_cents_sql('i.price')}), 0) AS DECIMAL(18,2)) AS revenue,
+       CAST(coalesce(sum({_cents_sql('i.freight_value')}), 0) AS DECIMAL(18,2)) AS freight
 FROM src_order_items i
 JOIN purchase o ON i.order_id = o.order_id AND o.purchase IS NOT NULL
 JOIN products p ON i.product_id = p.product_id
