@@ -36,6 +36,10 @@ FAMILY = {
              "Rossi Santos Turner Urban Vidal Weber Yates Zeller".split(),
     "cyrillic": "Абрамов Белов Волков Громов Дубов Ершов Жуков Зимин Исаев Крылов Лосев Морозов".split(),
 }
+#: Consonants and vowels of made-up names.
+SYLLABLE = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу")}
+#: So many attempts keep the length of numbers and secrets; each later one adds a digit.
+SAME_LENGTH = 4
 _TITLE = "|".join(t for group in TITLES.values() for t in group)
 _SECRET = r"(?i:password|passwd|secret|token|api[_-]?key)[ \t]{0,8}"
 _NAME = r"[^\W\d_a-zа-яß-öø-ÿ][^\W\d_]+"
@@ -78,31 +82,43 @@ def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
-    """Another value of the same kind, script and length, the same for equal arguments."""
-    seed = f"{kind}\0{value}\0{attempt}".encode()
-    stream = b"".join(hmac.digest(key, seed + bytes([i]), hashlib.sha512) for i in range(1 + len(value) // 32))
+    """Another value of the same kind and script, the same for equal arguments.
+
+    Every attempt has more surrogates to choose from than the one before, so
+    there are always enough, however many values look alike.
+    """
+    seed = hmac.digest(key, f"{kind}\0{value}\0{attempt}".encode(), hashlib.sha512)
+    stream = hashlib.shake_256(seed).digest(2 * (len(value) + 4 * attempt + 16))
     pick = lambda options, i: options[int.from_bytes(stream[2 * i:2 * i + 2]) % len(options)]
+    # Made-up syllables, drawn from the end of the stream, which nothing else uses.
+    syllables = lambda script: "".join(pick(letters, -2 - i) for i in range(2 * attempt) for letters in SYLLABLE[script])
     if kind.startswith("person"):
         script = "cyrillic" if re.search("[а-яА-Я]", value) else "latin"
         gender = kind[7:] or pick("mf", 9)
         names = [pick(FAMILY[script], 1)] if " " not in value else [pick(GIVEN[gender, script], 0), pick(FAMILY[script], 1)]
-        # With few names to choose from, later attempts add a second family name.
-        return " ".join(names) + (f"-{pick(FAMILY[script], 2)}" if attempt else "") + (f"-{pick(FAMILY[script], 3)}" if attempt > 4 else "")
+        return " ".join(names) + (f"-{syllables(script).capitalize()}" if attempt else "")
     if kind == "ip":
+        if attempt > SAME_LENGTH:
+            return "2001:db8:" + ":".join(f"{pick(range(1, 65536), i):x}" for i in range(6))
         return ".".join(str(1 + pick(range(254), i)) for i in range(4))
     if kind == "email":
-        return _same_shape(value.split("@")[0], pick) + "@example." + value.rsplit(".", 1)[-1]
+        host = f"{syllables('latin')}.example." if attempt else "example."
+        return _same_shape(value.split("@")[0], pick) + "@" + host + value.rsplit(".", 1)[-1]
     fixed = {"key": 4, "iban": 2, "card": 1}.get(kind, 0)
-    made = value[:fixed] + _same_shape(value[fixed:], lambda options, i: pick(options, i))
+    made = value[:fixed] + _same_shape(value[fixed:], pick, symbols=kind != "secret" or not attempt)
+    made += "".join(pick("0123456789", len(value) + i) for i in range(attempt - SAME_LENGTH))
     if kind == "card" and _luhn(value) == 0:
         made = made[:-1] + str((int(made[-1]) - _luhn(made)) % 10)
     return made
 
 
-def _same_shape(value: str, pick) -> str:
-    """Digits for digits and letters for letters, in their case; hexadecimal text stays hexadecimal."""
+def _same_shape(value: str, pick, symbols: bool = True) -> str:
+    """Digits for digits and letters for letters, in their case; hexadecimal text stays hexadecimal.
+
+    Other characters stay if ``symbols`` is true and become letters otherwise.
+    """
     low = "abcdef" if re.fullmatch("[0-9a-f]+", value) else "abcdefghijklmnopqrstuvwxyz"
-    kinds = ((str.isdigit, "0123456789"), (str.isupper, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"), (str.isalpha, low))
+    kinds = ((str.isdigit, "0123456789"), (str.isupper, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"), (lambda c: c.isalpha() or not symbols, low))
     return "".join(next((pick(options, i) for test, options in kinds if test(c)), c) for i, c in enumerate(value))
 
 

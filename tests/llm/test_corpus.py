@@ -82,6 +82,17 @@ def test_surrogates_keep_format_and_identity(spark):
     assert got[3].text is None and got[4].text == "nothing here" and got[1].n_surrogates == 5
 
 
+def test_surrogates_never_run_out(spark):
+    # The addresses, names and secrets are made up for this test.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    mails = [f"{a}{b}@firm{n}.com" for n in range(2) for a in letters for b in letters]
+    names = [f"Mr {a.upper()}{b}{c}son" for a in letters[:10] for b in letters[:10] for c in "ae"]
+    texts = ["password: ********", "token=" + "x1" * 4500, *mails, *names]
+    rows = with_surrogates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), b"k").collect()
+    got = {r.text for r in rows}
+    assert len(got) == len(texts) and not got & set(texts) and all(r.n_surrogates == 1 for r in rows)
+
+
 def test_compression_rejects_repetition_and_noise(spark):
     noise = np.random.default_rng(0).choice([chr(c) for c in range(0x4E00, 0x9FFF)], 9000)
     rows = [(1, " ".join(prose(5, 500))), (2, "buy this now " * 300), (3, "".join(noise)), (4, None)]
