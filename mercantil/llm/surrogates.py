@@ -3,6 +3,8 @@
 Every distinct entity gets one surrogate, drawn with a secret key, so all its
 mentions stay mentions of one entity.  Two entities never share a surrogate, and no
 surrogate is itself an entity of the corpus: draws that collide are repeated.
+Given and family names have surrogates of their own, so a person who is named in
+full, by surname or with another title stays one person.
 """
 
 from __future__ import annotations
@@ -41,8 +43,10 @@ SYLLABLE = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклм
 #: So many attempts keep the length of numbers and secrets; each later one adds a digit.
 SAME_LENGTH = 4
 _TITLE = "|".join(t for group in TITLES.values() for t in group)
-_SECRET = r"(?i:password|passwd|secret|token|api[_-]?key)[ \t]{0,8}"
+_SECRET = r"(?i:password|passwd|secret|token|api[_-]?key)[\"']?[ \t]{0,8}"
 _NAME = r"[^\W\d_a-zа-яß-öø-ÿ][^\W\d_]+"
+#: Words that may follow a name in a headline, where they have a capital too.
+_NO_NAME = r"(?!(?:The|An|And|Or|But|Is|Are|Was|Were|Has|Had|In|On|At|To|Of|For|From|With|By|As|He|She|His|Her|It|Who|Said|Says)\b)"
 #: What is looked for, in this order where several would match; group 1, if there is one, is the part to replace.
 PATTERNS = {
     "email": r"[\w.+%-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
@@ -52,9 +56,11 @@ PATTERNS = {
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?\b",
     "card": r"(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-])",
     "ssn": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
-    "phone": r"(?<![\w.])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![\w]|[.-][0-9])",
-    "person": rf"\b(?:{_TITLE})\.?[ ]({_NAME}(?:[ ]{_NAME})?)",
+    "phone": r"(?<![\w.])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![\w]|[.-][0-9])"
+             r"|(?<![\w.])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?|[0-9]{1,4}[ .-])?[0-9]{6,12}(?![\w]|[.-][0-9])",
+    "person": rf"\b(?:{_TITLE})\.?[ ]({_NAME}(?:[ ]{_NO_NAME}{_NAME})?)",
 }
+_NAME_WORD = re.compile(rf"\b{_NAME}\b")
 _FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 _PART = {kind: _FINDER.groupindex[kind] + 1 for kind in ("secret", "person")}
 #: Whatever PATTERNS match has one of these; texts without them needn't be searched.  Each begins with a rare character.
@@ -64,21 +70,49 @@ CUE = "|".join((
 
 
 def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """(start, end, kind, value) of each entity; mentions of one entity have equal values."""
-    for match in _FINDER.finditer(text):
-        kind = match.lastgroup if match.lastgroup in PATTERNS else next(k for k in PATTERNS if match[k])
+    """(start, end, kind, value) of each entity in order; mentions of one entity have equal values.
+
+    Each word of a name is an entity.  Once a title has shown a name, its words
+    are found in the whole text.
+    """
+    matches = [(m, m.lastgroup if m.lastgroup in PATTERNS else next(k for k in PATTERNS if m[k])) for m in _FINDER.finditer(text)]
+    names = _name_words(text, [m for m, kind in matches if kind == "person"])
+    at = 0
+    for match, kind in matches:
+        if kind == "person":
+            continue
         start, end = match.span(_PART.get(kind, 0))
+        yield from _named(text, at, match.start(), names)
+        at = match.end()
         found = text[start:end]
-        if kind == "person":
-            title = text[match.start():start].strip(" .")
-            gender = next(g for g, titles in TITLES.items() if title in titles)
-            yield start, end, f"person_{gender}", found
-        elif kind == "email":
+        if kind == "email":
             yield start, end, kind, found.lower()
         elif kind in ("secret", "key", "ip"):
             yield start, end, kind, found
         else:
             yield start, end, kind, re.sub(r"[^0-9A-Za-z]", "", found)
+    yield from _named(text, at, len(text), names)
+
+
+def _name_words(text: str, persons: list[re.Match]) -> dict[str, str]:
+    """The kind of each word in the names that follow a title; any title that tells a given name's gender counts."""
+    given, family = {}, set()
+    for match in persons:
+        start, end = match.span(_PART["person"])
+        title = text[match.start():start].strip(" .")
+        *first, last = text[start:end].split(" ")
+        family.add(last.capitalize())
+        for word in first:
+            given[word.capitalize()] = given.get(word.capitalize()) or next(g for g, titles in TITLES.items() if title in titles)
+    return dict.fromkeys(family, "name_family") | {word: f"name_{gender}" for word, gender in given.items()}
+
+
+def _named(text: str, start: int, end: int, names: dict[str, str]) -> Iterator[tuple[int, int, str, str]]:
+    if names:
+        for match in _NAME_WORD.finditer(text, start, end):
+            word = match[0].capitalize()
+            if word in names:
+                yield *match.span(), names[word], word
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
@@ -92,11 +126,10 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     pick = lambda options, i: options[int.from_bytes(stream[2 * i:2 * i + 2]) % len(options)]
     # Made-up syllables, drawn from the end of the stream, which nothing else uses.
     syllables = lambda script: "".join(pick(letters, -2 - i) for i in range(2 * attempt) for letters in SYLLABLE[script])
-    if kind.startswith("person"):
+    if kind.startswith("name"):
         script = "cyrillic" if re.search("[а-яА-Я]", value) else "latin"
-        gender = kind[7:] or pick("mf", 9)
-        names = [pick(FAMILY[script], 1)] if " " not in value else [pick(GIVEN[gender, script], 0), pick(FAMILY[script], 1)]
-        return " ".join(names) + (f"-{syllables(script).capitalize()}" if attempt else "")
+        name = pick(FAMILY[script] if kind == "name_family" else GIVEN[kind[5:] or pick("mf", 1), script], 0)
+        return name + (f"-{syllables(script).capitalize()}" if attempt else "")
     if kind == "ip":
         if attempt > SAME_LENGTH:
             return "2001:db8:" + ":".join(f"{pick(range(1, 65536), i):x}" for i in range(6))
@@ -168,15 +201,20 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _replace(text: str, surrogates: dict[str, str]) -> tuple[str, int]:
-    at, parts, n = 0, [], 0
+    at, parts, n, named = 0, [], 0, False
     for start, end, kind, value in entities(text):
-        parts += [text[at:start], _in_format(text[start:end], surrogates[f"{kind}\0{value}"])]
-        at, n = end, n + 1
+        found, new = text[start:end], surrogates[f"{kind}\0{value}"]
+        is_name = kind.startswith("name")
+        parts += [text[at:start], (new.upper() if found.isupper() else new) if is_name else _in_format(found, new)]
+        # A given name and the family name after it are one mention.
+        n += not (named and is_name and text[at:start] == " ")
+        at, named = end, is_name
     return "".join([*parts, text[at:]]), n
 
 
 def _distinct_surrogates(found: DataFrame, key: bytes) -> DataFrame:
-    """(kind, value, surrogate), all different and none an entity itself."""
+    """(kind, value, surrogate), all different and none an entity itself; all kinds of names count as one."""
+    found = found.withColumn("class", F.substring_index("kind", "_", 1))
 
     @F.pandas_udf("string")
     def draw(kind, value, attempt):
@@ -185,15 +223,16 @@ def _distinct_surrogates(found: DataFrame, key: bytes) -> DataFrame:
     pending, settled, attempt = found, None, 0
     while True:
         drawn = pending.withColumn("surrogate", draw("kind", "value", F.lit(attempt)))
-        taken = found.select("kind", F.col("value").alias("surrogate"))
+        taken = found.select("class", F.col("value").alias("surrogate"))
         if settled is not None:
-            taken = taken.union(settled.select("kind", "surrogate"))
-        free = drawn.join(taken, ["kind", "surrogate"], "left_anti")
-        first = free.groupBy("kind", "surrogate").agg(F.min("value").alias("value")).select("kind", "value", "surrogate")
+            taken = taken.union(settled.select("class", "surrogate"))
+        free = drawn.join(taken, ["class", "surrogate"], "left_anti")
+        first = free.groupBy("class", "surrogate").agg(F.min(F.struct("kind", "value")).alias("of")).select(
+            "class", "of.kind", "of.value", "surrogate")
         settled = checkpointed(first if settled is None else settled.union(first))
-        pending = checkpointed(found.join(settled, ["kind", "value"], "left_anti"))
+        pending = checkpointed(found.join(settled, ["kind", "value"], "left_anti").select(found.columns))
         if pending.isEmpty():
-            return settled
+            return settled.drop("class")
         attempt += 1
 
 

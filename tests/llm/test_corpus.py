@@ -93,6 +93,18 @@ def test_surrogates_never_run_out(spark):
     assert len(got) == len(texts) and not got & set(texts) and all(r.n_surrogates == 1 for r in rows)
 
 
+def test_all_mentions_of_a_person_get_one_surrogate(spark):
+    # The persons, the numbers and the password are made up for this test.
+    text = ('Mrs Anna Smith called. Anna Smith said that Smith and Dr Smith are one. Mr John Smith left; SMITH stayed. '
+            'Call +442071234567 or +44 2071234568. {"password": "abcdef12"}')
+    got = with_surrogates(spark.createDataFrame([(1, text)], "doc_id long, text string"), b"k").first().text
+    assert not re.search("Anna|Smith|SMITH|John|2071234|abcdef12", got)
+    family, given = r"(?P<family>[\w-]+)", r"(?P<given>[\w-]+)"
+    assert re.match(rf"Mrs {given} {family} called\. (?P=given) (?P=family) said that (?P=family) and Dr (?P=family) are one\. "
+                    r"Mr (?!(?P=given))[\w-]+ (?P=family) left; [A-Z-]+ stayed\. Call \+\d{12} or \+\d\d \d{10}\. "
+                    r'\{"password": "\w{8}"\}$', got)
+
+
 def test_compression_rejects_repetition_and_noise(spark):
     noise = np.random.default_rng(0).choice([chr(c) for c in range(0x4E00, 0x9FFF)], 9000)
     rows = [(1, " ".join(prose(5, 500))), (2, "buy this now " * 300), (3, "".join(noise)), (4, None)]
