@@ -1,11 +1,12 @@
-"""Removing lines that recur across documents, found with a tree of line templates.
-
-A line is a sentence or what ends with a line break.  The tree has a fixed
-depth: its first level is the number of words, the next ones are the leading
-words.  In a leaf that lines of enough documents reach, variable fields are
-generalised: words with digits always, and one third of the rest of a
-longer line.  A template that enough documents share is boilerplate or a copied
-passage; it stays only in the document with the smallest id.
+"""Removing lines and passages that recur across documents.
+
+A line is a sentence or what ends with a line break.  Lines are found with a
+tree of templates of a fixed depth: its first level is the number of words, the
+next ones are the leading words.  In a leaf that lines of enough documents reach,
+variable fields are generalised: words with digits always, and one third of the
+rest of a longer line.  Passages are found by runs of RUN_WORDS words, wherever
+in a line they begin.  What enough documents share is boilerplate or copied; it
+stays only in the document with the smallest id.
 """
 
 from __future__ import annotations
@@ -18,12 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import checkpointed, corpus_table
-from .words import Texts, mixed, split_words, texts, word_hashes
+from .words import IS_SPACE, Texts, Words, mixed, shingles, split_words, texts, word_hashes
 
 LEADING_WORDS = 3
 #: Shorter lines recur by chance; a third may vary only in lines of at least GENERAL_WORDS.
 MIN_WORDS, GENERAL_WORDS = 5, 12
-MIN_DOCUMENTS = 3
+#: Runs of so many words, and lines as long, count as copied from two documents on.
+RUN_WORDS = 16
+#: How many documents must share a long line or run, and another line.
+LONG_DOCUMENTS, MIN_DOCUMENTS = 2, 3
 #: A document that would lose more than this part of its words is a copy, which is for document-level removal to judge.
 MOST_DROPPED = 0.7
 #: Leaves that may recur are marked in a bitmap of this fixed size; a false mark only costs time.
@@ -31,15 +35,15 @@ LEAF_BITS = 1 << 26
 
 _DIGIT = np.uint64(0xD1617)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: The lowest bits of leaves and keys tell which number of documents they need.
+_LONG, _LINE = np.uint64(0), np.uint64(1)
+_NEED = np.uint64(3)
+_NO_RUN = np.uint64(2**64 - 1)
 
 
-def _lines(block: Texts) -> tuple[np.ndarray, ...]:
-    """(row, start, end, words, leaf, keys) of the lines with enough words; a line has one key for each way to generalise it."""
-    data, words = block.data, split_words(block)
-    n = len(words.starts)
-    if not n:
-        none = np.zeros(0, np.int64)
-        return none, none, none, none, none.view(np.uint64), np.zeros((0, 4), np.uint64)
+def _lines(block: Texts, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(row, start, end, words, leaf, keys) of the lines; a line has one key for each way to generalise it."""
+    data, n = block.data, len(words.starts)
     last = np.isin(data[words.ends - 1], np.frombuffer(b".!?", np.uint8))
     breaks = np.searchsorted(words.starts, np.flatnonzero(data == 0x0A))
     last[breaks[breaks > 0] - 1] = True
@@ -49,31 +53,60 @@ def _lines(block: Texts) -> tuple[np.ndarray, ...]:
     size = stop - begin
 
     digits = np.append(0, np.cumsum((data >= 0x30) & (data <= 0x39)))
-    hashes = word_hashes(data, words.starts, words.ends, fold_case=True)
-    hashes[digits[words.ends] > digits[words.starts]] = _DIGIT
+    hashes = np.where(digits[words.ends] > digits[words.starts], _DIGIT, hashes)
     place = (np.arange(n) - np.repeat(begin, size)).astype(np.uint64)
     sums = np.append(np.uint64(0), np.cumsum(mixed(hashes + (place + np.uint64(1)) * _STEP)))
 
-    long = size >= MIN_WORDS
-    begin, stop, size = begin[long], stop[long], size[long]
+    enough = size >= MIN_WORDS
+    begin, stop, size = begin[enough], stop[enough], size[enough]
+    need = np.where(size >= RUN_WORDS, _LONG, _LINE)
     salt = size.astype(np.uint64) * _STEP
-    leaf = mixed(sums[begin + LEADING_WORDS] - sums[begin] + salt)
+    leaf = mixed(sums[begin + np.minimum(size, LEADING_WORDS)] - sums[begin] + salt) & ~_NEED | need
     whole = sums[stop] - sums[begin]
-    keys = [mixed(whole + salt)]
-    rest = size - LEADING_WORDS
+    keys = [mixed(whole + salt) & ~_NEED | need]
+    rest = np.maximum(size - LEADING_WORDS, 0)
     for third in range(3):
-        lo, hi = (begin + LEADING_WORDS + rest * k // 3 for k in (third, third + 1))
-        general = mixed(whole - (sums[hi] - sums[lo]) + salt + np.uint64(third + 1))
+        lo, hi = (np.minimum(begin + LEADING_WORDS + rest * k // 3, stop) for k in (third, third + 1))
+        general = mixed(whole - (sums[hi] - sums[lo]) + salt + np.uint64(third + 1)) & ~_NEED | _LINE
         keys.append(np.where(size >= GENERAL_WORDS, general, keys[0]))
     row = np.searchsorted(words.first, begin, "right") - 1
-    return (row, words.starts[begin] - block.offsets[row], words.ends[stop - 1] - block.offsets[row], size, leaf,
-            np.stack(keys, 1))
+    return row, words.starts[begin], words.ends[stop - 1], size, leaf, np.stack(keys, 1)
+
+
+def _runs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key of the run that begins with each word, and which runs are marks.
+
+    The smallest of any RUN_WORDS successive keys is a mark, so texts that share
+    twice as many words share a mark, whatever stands around them.
+    """
+    runs = np.full(len(hashes), _NO_RUN)
+    found = shingles(hashes, RUN_WORDS) & ~_NEED | _LONG
+    runs[:len(found)] = found
+    left = np.repeat(words.first[1:], np.diff(words.first)) - np.arange(len(hashes))
+    runs[left < RUN_WORDS] = _NO_RUN
+    least = np.append(runs, np.full(RUN_WORDS, _NO_RUN))
+    step = 1
+    while step < RUN_WORDS:
+        least[:-step] = np.minimum(least[:-step], least[step:])
+        step *= 2
+    most = np.append(np.zeros(RUN_WORDS, np.uint64), least[:len(runs)])
+    step = 1
+    while step < RUN_WORDS:
+        most[step:] = np.maximum(most[step:], most[:-step].copy())
+        step *= 2
+    return runs, np.flatnonzero((most[RUN_WORDS:] == runs) & (runs != _NO_RUN))
 
 
 def _leaf_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in texts(batch.column("text")):
-            row, _, _, _, leaf, _ = _lines(block)
+            words = split_words(block)
+            if not len(words.starts):
+                continue
+            hashes = word_hashes(block.data, words.starts, words.ends, fold_case=True)
+            row, _, _, _, leaf, _ = _lines(block, words, hashes)
+            runs, marks = _runs(words, hashes)
+            row, leaf = np.append(row, np.searchsorted(words.first, marks, "right") - 1), np.append(leaf, runs[marks])
             order = np.lexsort((row, leaf))
             row, leaf = row[order], leaf[order]
             new = np.ones(len(leaf), bool)
@@ -82,11 +115,16 @@ def _leaf_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["leaf", "n"])
 
 
+def _enough(key: str, min_documents: int) -> str:
+    """The condition that ``n`` documents are enough for a leaf or key."""
+    return f"n >= if({key} & 3 = {_LONG}, {min(LONG_DOCUMENTS, min_documents)}, {min_documents})"
+
+
 def _marked_leaves(docs: DataFrame, min_documents: int) -> np.ndarray:
-    """The bitmap of leaves that lines of enough documents reach, as 64-bit words."""
+    """The bitmap of leaves and marks that enough documents reach, as 64-bit words."""
     counts = docs.select("text").mapInArrow(_leaf_counts, "leaf long, n long")
-    common = counts.groupBy("leaf").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents)
-    bit = f"(leaf & {LEAF_BITS - 1})"
+    common = counts.groupBy("leaf").agg(F.sum("n").alias("n")).where(_enough("leaf", min_documents))
+    bit = f"(shiftright(leaf, 2) & {LEAF_BITS - 1})"
     # At most one row for each word of the bitmap, however many leaves there are.
     words = common.groupBy(F.expr(f"cast({bit} >> 6 AS int)").alias("word")).agg(
         F.expr(f"bit_or(shiftleft(1L, cast({bit} & 63 AS int)))").alias("bits")).toArrow()
@@ -95,8 +133,16 @@ def _marked_leaves(docs: DataFrame, min_documents: int) -> np.ndarray:
     return bitmap.view(np.uint64)
 
 
+def _marked(bitmap: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+    bit = (leaf >> np.uint64(2)) & np.uint64(LEAF_BITS - 1)
+    return np.flatnonzero((bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1))
+
+
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """(doc_id, spans, dropped_words): where, in bytes of its text, a document has lines to remove."""
+    """(doc_id, spans): where a document has text to remove, and the first document that has it.
+
+    A span's place is its start in bytes times 2**32 plus its end; spans may overlap.
+    """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     marked = docs.sparkSession.sparkContext.broadcast(_marked_leaves(docs, min_documents))
 
@@ -105,57 +151,75 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for block in texts(batch.column("text")):
-                row, start, end, size, leaf, keys = _lines(block)
-                bit = leaf & np.uint64(LEAF_BITS - 1)
-                maybe = np.flatnonzero((bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1))
+                words = split_words(block)
+                if not len(words.starts):
+                    continue
+                hashes = word_hashes(block.data, words.starts, words.ends, fold_case=True)
+                row, start, end, size, leaf, keys = _lines(block, words, hashes)
+                maybe = _marked(bitmap, leaf)
                 several = np.where(size[maybe] >= GENERAL_WORDS, keys.shape[1], 1)
                 line = np.repeat(maybe, several)
                 which = np.arange(len(line)) - np.repeat(np.cumsum(several) - several, several)
+                runs, run = _runs(words, hashes)
+                run = run[_marked(bitmap, runs[run])]
+                row = np.append(row[line], np.searchsorted(words.first, run, "right") - 1)
+                start = np.append(start[line], words.starts[run]) - block.offsets[row]
+                end = np.append(end[line], words.ends[run + RUN_WORDS - 1]) - block.offsets[row]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(ids[row[line] + block.rows.start]), pa.array(start[line]), pa.array(end[line]),
-                    pa.array(size[line]), pa.array(keys[line, which].view(np.int64))], ["doc_id", "start", "end", "words", "key"])
+                    pa.array(ids[row + block.rows.start]), pa.array(start << 32 | end),
+                    pa.array(np.append(keys[line, which], runs[run]).view(np.int64))], ["doc_id", "place", "key"])
 
-    found = checkpointed(docs.mapInArrow(candidates, "doc_id long, start long, end long, words long, key long"))
+    found = checkpointed(docs.mapInArrow(candidates, "doc_id long, place long, key long"))
     # Lines that recur only inside one document count once.
     shared = found.groupBy("key", "doc_id").agg(F.lit(1).alias("n")).groupBy("key").agg(
-        F.sum("n").alias("n"), F.min("doc_id").alias("first")).where(F.col("n") >= min_documents)
-    repeats = found.join(shared, "key").where("doc_id > first").select("doc_id", "start", "end", "words").distinct()
-    return repeats.groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"), F.sum("words").alias("dropped_words"))
+        F.sum("n").alias("n"), F.min("doc_id").alias("first")).where(_enough("key", min_documents))
+    repeats = found.join(shared, "key").where("doc_id > first")
+    return repeats.groupBy("doc_id").agg(F.collect_list(F.struct("place", "first")).alias("spans"))
 
 
 def without_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The documents, with all their columns, without lines whose template ``min_documents`` or more share.
 
-    Adds ``dropped_lines`` and ``dropped_words``.  A document that would lose more than
-    MOST_DROPPED of its words is left whole, and so is one with a null id or
-    text.  Line breaks and spaces around a removed line stay.
+    Long lines and passages go from LONG_DOCUMENTS on.  Adds ``dropped_lines``, the number of places where
+    something was removed, and ``dropped_words``.  A document that
+    would lose more than MOST_DROPPED of its words is left whole, and so is one with
+    a null id or text.  Line breaks and
+    spaces around a removed line stay.
     """
     spans = recurring_lines(docs, min_documents).withColumnRenamed("doc_id", "_id")
     names = docs.columns
-    joined = docs.join(spans, docs["doc_id"] == spans["_id"], "left").select(*(docs[c] for c in names), "spans", "dropped_words")
+    joined = docs.join(spans, docs["doc_id"] == spans["_id"], "left").select(*(docs[c] for c in names), "spans")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return joined.mapInArrow(_cut(names), f"{schema}, dropped_lines long, dropped_words long")
 
 
+def _joined(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the stretches that overlapping spans cover."""
+    places = np.unique(places)
+    start, end = places >> 32, np.maximum.accumulate(places & 0xFFFFFFFF)
+    new = np.append(True, start[1:] >= end[:-1])
+    return start[new], end[np.append(new[1:], True)]
+
+
 def _cut(names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            whole = batch.column("text")
+            whole, spans = batch.column("text"), batch.column("spans")
             lines, words = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             new = {}
-            for i in np.flatnonzero(batch.column("spans").is_valid().to_numpy(zero_copy_only=False)):
-                text, spans, dropped = whole[i].as_py().encode(), batch.column("spans")[i].as_py(), batch.column("dropped_words")[i].as_py()
-                if dropped > MOST_DROPPED * len(text.split()):
+            for i in np.flatnonzero(spans.is_valid().to_numpy(zero_copy_only=False)):
+                text, places = whole[i].as_py().encode(), spans[i].values.field("place").to_numpy()
+                if sum(len(text[a:b].split()) for a, b in zip(*_joined(places))) > MOST_DROPPED * len(text.split()):
                     continue
                 at, kept = 0, []
-                for span in spans:
-                    gap = text[at:span["start"]]
+                for start, end in zip(*_joined(places)):
+                    gap = text[at:start]
                     # A line too short to judge, between two removed ones, belongs to the same passage.
                     kept.append(gap if not kept or len(gap.split()) >= MIN_WORDS else gap[:len(gap) - len(gap.lstrip())])
-                    at = span["end"]
+                    words[i] += len(text[start:end].split())
+                    lines[i] += 1
+                    at = end
                 new[i] = b"".join([*kept, text[at:]]).decode()
-                lines[i], words[i] = len(spans), dropped
             if new:
                 column = whole.to_pylist()
                 for i, text in new.items():

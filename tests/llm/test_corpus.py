@@ -146,6 +146,17 @@ def test_recurring_lines_stay_once(spark):
     assert [line in got[i] for i in range(4)] == [True, False, False, False] and got[9] is None
 
 
+def cut(spark, *made: str) -> list[str]:
+    rows = without_recurring_lines(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).collect()
+    return [r.text for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_passage_of_two_documents_stays_once(spark):
+    passage = ". ".join(" ".join(prose(50 + i, 10)) for i in range(5)) + "."
+    hosts = [" ".join(prose(60 + i, 100)) + "." for i in range(2)]
+    assert [passage.split(". ")[2] in t for t in cut(spark, *(f"{h}\n{passage}" for h in hosts))] == [True, False]
+
+
 @pytest.mark.parametrize("query, label", [(quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")])
 def test_held_out_accuracy(spark, sf001, query, label):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
