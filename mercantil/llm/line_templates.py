@@ -28,8 +28,9 @@ MIN_WORDS, GENERAL_WORDS = 5, 12
 RUN_WORDS = 16
 #: How many documents must share a long line or run, and another line.
 LONG_DOCUMENTS, MIN_DOCUMENTS = 2, 3
-#: A document that would lose more than this part of its words is a copy, which is for document-level removal to judge.
-MOST_DROPPED = 0.7
+#: A document of which one other holds this part is a copy, which is for document-level removal to judge.
+#: With a part p in common, two documents have a similarity of p / (2 - p), here 0.8.
+COPIED = 0.89
 #: Leaves that may recur are marked in a bitmap of this fixed size; a false mark only costs time.
 LEAF_BITS = 1 << 26
 
@@ -181,9 +182,8 @@ def without_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS)
     """The documents, with all their columns, without lines whose template ``min_documents`` or more share.
 
     Long lines and passages go from LONG_DOCUMENTS on.  Adds ``dropped_lines``, the number of places where
-    something was removed, and ``dropped_words``.  A document that
-    would lose more than MOST_DROPPED of its words is left whole, and so is one with
-    a null id or text.  Line breaks and
+    something was removed, and ``dropped_words``.  A copy of one other document
+    is left whole, and so is a document with a null id or text.  Line breaks and
     spaces around a removed line stay.
     """
     spans = recurring_lines(docs, min_documents).withColumnRenamed("doc_id", "_id")
@@ -201,6 +201,15 @@ def _joined(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start[new], end[np.append(new[1:], True)]
 
 
+def _is_copy(text: bytes, places: np.ndarray, first: np.ndarray) -> bool:
+    """Whether a single other document holds nearly all of the text."""
+    ids, which = np.unique(first, return_inverse=True)
+    most = np.argmax(np.bincount(which, (places & 0xFFFFFFFF) - (places >> 32)))
+    letters = np.append(0, np.cumsum(~IS_SPACE[np.frombuffer(text, np.uint8)]))
+    start, end = _joined(places[first == ids[most]])
+    return (letters[end] - letters[start]).sum() >= COPIED * letters[-1]
+
+
 def _cut(names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,8 +217,8 @@ def _cut(names: list[str]):
             lines, words = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             new = {}
             for i in np.flatnonzero(spans.is_valid().to_numpy(zero_copy_only=False)):
-                text, places = whole[i].as_py().encode(), spans[i].values.field("place").to_numpy()
-                if sum(len(text[a:b].split()) for a, b in zip(*_joined(places))) > MOST_DROPPED * len(text.split()):
+                text, (places, first) = whole[i].as_py().encode(), (c.to_numpy() for c in spans[i].values.flatten())
+                if _is_copy(text, places, first):
                     continue
                 at, kept = 0, []
                 for start, end in zip(*_joined(places)):

@@ -157,6 +157,13 @@ def test_passage_of_two_documents_stays_once(spark):
     assert [passage.split(". ")[2] in t for t in cut(spark, *(f"{h}\n{passage}" for h in hosts))] == [True, False]
 
 
+def test_only_copies_of_one_document_stay_whole(spark):
+    passages = [" ".join(prose(80 + i, 60)) + "." for i in range(2)]
+    own = [" ".join(prose(90 + i, 20)) + "." for i in range(4)]
+    texts = [f"{own[0]} {passages[0]}", f"{own[1]} {passages[1]}", f"{own[2]} {passages[0]}", " ".join(passages), f"{own[0]} {passages[0]}"]
+    assert [t.strip() for t in cut(spark, *texts)] == [*texts[:2], own[2], "", texts[4]]
+
+
 @pytest.mark.parametrize("query, label", [(quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")])
 def test_held_out_accuracy(spark, sf001, query, label):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
