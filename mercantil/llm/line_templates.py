@@ -26,8 +26,8 @@ LEADING_WORDS = 3
 MIN_WORDS, GENERAL_WORDS = 5, 12
 #: Runs of so many words, and lines as long, count as copied from two documents on.
 RUN_WORDS = 16
-#: How many documents must share a long line or run, and another line.
-LONG_DOCUMENTS, MIN_DOCUMENTS = 2, 3
+#: How many documents must share a long line or run, another line, and one under MIN_WORDS.
+LONG_DOCUMENTS, MIN_DOCUMENTS, SHORT_DOCUMENTS = 2, 3, 30
 #: A document of which one other holds this part is a copy, which is for document-level removal to judge.
 #: With a part p in common, two documents have a similarity of p / (2 - p), here 0.8.
 COPIED = 0.89
@@ -37,15 +37,34 @@ LEAF_BITS = 1 << 26
 _DIGIT = np.uint64(0xD1617)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: The lowest bits of leaves and keys tell which number of documents they need.
-_LONG, _LINE = np.uint64(0), np.uint64(1)
+_LONG, _LINE, _SHORT = (np.uint64(k) for k in range(3))
 _NEED = np.uint64(3)
 _NO_RUN = np.uint64(2**64 - 1)
 
 
+def _words(block: Texts) -> Words:
+    """The block's words; in scripts without spaces each character is one."""
+    words, data = split_words(block), block.data
+    after = np.append(data[1:], np.uint8(0))
+    wide = np.flatnonzero(
+        ((data >= 0xE3) & (data <= 0xE9)) | ((data == 0xEF) & (after >= 0xBC)) | ((data == 0xE0) & (after >= 0xB8) & (after <= 0xBB))
+        | ((data == 0xE1) & ((after == 0x80) | (after == 0x81) | (after == 0x9E) | (after == 0x9F))))
+    if not len(wide):
+        return words
+    behind = wide[wide + 3 < len(data)] + 3
+    starts = np.union1d(words.starts, np.append(wide, behind[~IS_SPACE[data[behind]]]))
+    ends = words.ends[np.searchsorted(words.starts, starts, "right") - 1]
+    ends[:-1] = np.minimum(ends[:-1], starts[1:])
+    return Words(starts, ends, np.searchsorted(starts, block.offsets))
+
+
 def _lines(block: Texts, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
     """(row, start, end, words, leaf, keys) of the lines; a line has one key for each way to generalise it."""
     data, n = block.data, len(words.starts)
     last = np.isin(data[words.ends - 1], np.frombuffer(b".!?", np.uint8))
+    wide = np.flatnonzero(words.ends - words.starts == 3)
+    marks = [int.from_bytes(c.encode()) for c in "。！？"]
+    last[wide] |= np.isin(sum(data[words.starts[wide] + k].astype(np.int64) << (16 - 8 * k) for k in range(3)), marks)
     breaks = np.searchsorted(words.starts, np.flatnonzero(data == 0x0A))
     last[breaks[breaks > 0] - 1] = True
     last[words.first[1:][words.first[1:] > 0] - 1] = True
@@ -58,9 +77,7 @@ def _lines(block: Texts, words: Words, hashes: np.ndarray) -> tuple[np.ndarray,
     place = (np.arange(n) - np.repeat(begin, size)).astype(np.uint64)
     sums = np.append(np.uint64(0), np.cumsum(mixed(hashes + (place + np.uint64(1)) * _STEP)))
 
-    enough = size >= MIN_WORDS
-    begin, stop, size = begin[enough], stop[enough], size[enough]
-    need = np.where(size >= RUN_WORDS, _LONG, _LINE)
+    need = np.where(size >= RUN_WORDS, _LONG, np.where(size >= MIN_WORDS, _LINE, _SHORT))
     salt = size.astype(np.uint64) * _STEP
     leaf = mixed(sums[begin + np.minimum(size, LEADING_WORDS)] - sums[begin] + salt) & ~_NEED | need
     whole = sums[stop] - sums[begin]
@@ -101,7 +118,7 @@ def _runs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _leaf_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in texts(batch.column("text")):
-            words = split_words(block)
+            words = _words(block)
             if not len(words.starts):
                 continue
             hashes = word_hashes(block.data, words.starts, words.ends, fold_case=True)
@@ -118,7 +135,8 @@ def _leaf_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _enough(key: str, min_documents: int) -> str:
     """The condition that ``n`` documents are enough for a leaf or key."""
-    return f"n >= if({key} & 3 = {_LONG}, {min(LONG_DOCUMENTS, min_documents)}, {min_documents})"
+    long, short = min(LONG_DOCUMENTS, min_documents), max(SHORT_DOCUMENTS, min_documents)
+    return f"n >= CASE {key} & 3 WHEN {_LONG} THEN {long} WHEN {_LINE} THEN {min_documents} ELSE {short} END"
 
 
 def _marked_leaves(docs: DataFrame, min_documents: int) -> np.ndarray:
@@ -152,7 +170,7 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for block in texts(batch.column("text")):
-                words = split_words(block)
+                words = _words(block)
                 if not len(words.starts):
                     continue
                 hashes = word_hashes(block.data, words.starts, words.ends, fold_case=True)
@@ -181,7 +199,8 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
 def without_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The documents, with all their columns, without lines whose template ``min_documents`` or more share.
 
-    Long lines and passages go from LONG_DOCUMENTS on.  Adds ``dropped_lines``, the number of places where
+    Long lines and passages go from LONG_DOCUMENTS on, lines of few words from
+    SHORT_DOCUMENTS on.  Adds ``dropped_lines``, the number of places where
     something was removed, and ``dropped_words``.  A copy of one other document
     is left whole, and so is a document with a null id or text.  Line breaks and
     spaces around a removed line stay.
@@ -210,6 +229,10 @@ def _is_copy(text: bytes, places: np.ndarray, first: np.ndarray) -> bool:
     return (letters[end] - letters[start]).sum() >= COPIED * letters[-1]
 
 
+def _count(text: bytes) -> int:
+    return len(text.split()) if text.isascii() else len(_words(next(texts(pa.array([text.decode()])))).starts)
+
+
 def _cut(names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,8 +247,8 @@ def _cut(names: list[str]):
                 for start, end in zip(*_joined(places)):
                     gap = text[at:start]
                     # A line too short to judge, between two removed ones, belongs to the same passage.
-                    kept.append(gap if not kept or len(gap.split()) >= MIN_WORDS else gap[:len(gap) - len(gap.lstrip())])
-                    words[i] += len(text[start:end].split())
+                    kept.append(gap if not kept or _count(gap) >= MIN_WORDS else gap[:len(gap) - len(gap.lstrip())])
+                    words[i] += _count(text[start:end])
                     lines[i] += 1
                     at = end
                 new[i] = b"".join([*kept, text[at:]]).decode()

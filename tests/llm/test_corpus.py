@@ -164,6 +164,16 @@ def test_only_copies_of_one_document_stay_whole(spark):
     assert [t.strip() for t in cut(spark, *texts)] == [*texts[:2], own[2], "", texts[4]]
 
 
+def test_short_lines_and_scripts_without_spaces(spark):
+    # The Chinese characters are drawn at random for this test.
+    random = np.random.default_rng(4)
+    chinese = lambda n: "".join(chr(c) for c in random.integers(0x4E00, 0x9FFF, n))
+    line, own = chinese(40), [chinese(60) for _ in range(31)]
+    got = cut(spark, *(f"{o}\nRead more.\n{' '.join(prose(100 + i, 9))}\n{line}" for i, o in enumerate(own)))
+    assert ["Read more." in t for t in got] == [line in t for t in got] == [True] + [False] * 30
+    assert all(o in t for o, t in zip(own, got))
+
+
 @pytest.mark.parametrize("query, label", [(quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")])
 def test_held_out_accuracy(spark, sf001, query, label):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
