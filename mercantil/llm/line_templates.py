@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,6 +116,19 @@ def _runs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.flatnonzero((most[RUN_WORDS:] == runs) & (runs != _NO_RUN))
 
 
+def _around(words: Words, hashes: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Short hashes of the words before and after each run, nearest first; 0 beyond the text.
+
+    There are as many as may lie between the end of a passage and its nearest mark.
+    """
+    reach = np.arange(1, RUN_WORDS)
+    at = runs[:, None] + np.concatenate([-reach, RUN_WORDS - 1 + reach])
+    row = np.searchsorted(words.first, runs, "right")
+    inside = (at >= words.first[row - 1][:, None]) & (at < words.first[row][:, None])
+    short = np.maximum(hashes >> np.uint64(48), np.uint64(1)).astype(np.uint16)
+    return np.where(inside, short[np.clip(at, 0, len(short) - 1)], np.uint16(0))
+
+
 def _leaf_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in texts(batch.column("text")):
@@ -158,7 +172,7 @@ def _marked(bitmap: np.ndarray, leaf: np.ndarray) -> np.ndarray:
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """(doc_id, spans): where a document has text to remove, and the first document that has it.
+    """(doc_id, spans): where a document has text to remove, the first document that has it, and the words around it there.
 
     A span's place is its start in bytes times 2**32 plus its end; spans may overlap.
     """
@@ -184,16 +198,20 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
                 row = np.append(row[line], np.searchsorted(words.first, run, "right") - 1)
                 start = np.append(start[line], words.starts[run]) - block.offsets[row]
                 end = np.append(end[line], words.ends[run + RUN_WORDS - 1]) - block.offsets[row]
+                around = _around(words, hashes, run)
+                cuts = np.append(np.zeros(len(line)), np.arange(len(run) + 1) * around[:1].nbytes).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(ids[row + block.rows.start]), pa.array(start << 32 | end),
-                    pa.array(np.append(keys[line, which], runs[run]).view(np.int64))], ["doc_id", "place", "key"])
+                    pa.array(np.append(keys[line, which], runs[run]).view(np.int64)),
+                    pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(cuts), pa.py_buffer(around.tobytes())]),
+                ], ["doc_id", "place", "key", "around"])
 
-    found = checkpointed(docs.mapInArrow(candidates, "doc_id long, place long, key long"))
+    found = checkpointed(docs.mapInArrow(candidates, "doc_id long, place long, key long, around binary"))
     # Lines that recur only inside one document count once.
-    shared = found.groupBy("key", "doc_id").agg(F.lit(1).alias("n")).groupBy("key").agg(
-        F.sum("n").alias("n"), F.min("doc_id").alias("first")).where(_enough("key", min_documents))
-    repeats = found.join(shared, "key").where("doc_id > first")
-    return repeats.groupBy("doc_id").agg(F.collect_list(F.struct("place", "first")).alias("spans"))
+    shared = found.groupBy("key", "doc_id").agg(F.min("around").alias("around")).groupBy("key").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "around")).alias("of")).where(_enough("key", min_documents))
+    repeats = found.drop("around").join(shared, "key").where("doc_id > of.doc_id")
+    return repeats.groupBy("doc_id").agg(F.collect_list(F.struct("place", "of.doc_id", "of.around")).alias("spans"))
 
 
 def without_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -233,14 +251,38 @@ def _count(text: bytes) -> int:
     return len(text.split()) if text.isascii() else len(_words(next(texts(pa.array([text.decode()])))).starts)
 
 
+def _extended(column: pa.Array, spans: pa.Array) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
+    """Each text with its places, runs extended as far as the first document has the same words, and the first documents."""
+    for block in texts(column):
+        words = _words(block)
+        hashes = word_hashes(block.data, words.starts, words.ends, fold_case=True)
+        here = spans.take(pa.array(np.arange(block.rows.start, block.rows.stop)))
+        places, first, around = here.flatten().flatten()
+        places, first = places.to_numpy().copy(), first.to_numpy()
+        sizes = here.value_lengths().to_numpy()
+        is_run = pc.greater(pc.binary_length(around), 0)
+        runs = np.flatnonzero(is_run.to_numpy(zero_copy_only=False))
+        if len(runs):
+            offset = np.repeat(block.offsets[:-1], sizes)[runs]
+            at = np.searchsorted(words.starts, (places[runs] >> 32) + offset)
+            there = np.frombuffer(b"".join(around.filter(is_run).to_pylist()), np.uint16).reshape(len(runs), -1)
+            own = _around(words, hashes, at)
+            same = ((own == there) & (own > 0)).reshape(len(runs), 2, -1)
+            before, after = np.cumprod(same, 2).sum(2).T
+            places[runs] = (words.starts[at - before] - offset) << 32 | (words.ends[at + RUN_WORDS - 1 + after] - offset)
+        ends = np.cumsum(sizes)
+        for i, (lo, hi) in enumerate(zip(ends - sizes, ends)):
+            yield block.text(i), places[lo:hi], first[lo:hi]
+
+
 def _cut(names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             whole, spans = batch.column("text"), batch.column("spans")
             lines, words = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             new = {}
-            for i in np.flatnonzero(spans.is_valid().to_numpy(zero_copy_only=False)):
-                text, (places, first) = whole[i].as_py().encode(), (c.to_numpy() for c in spans[i].values.flatten())
+            some = np.flatnonzero(spans.is_valid().to_numpy(zero_copy_only=False))
+            for i, (text, places, first) in zip(some, _extended(whole.take(pa.array(some)), spans.take(pa.array(some)))):
                 if _is_copy(text, places, first):
                     continue
                 at, kept = 0, []

@@ -154,7 +154,13 @@ def cut(spark, *made: str) -> list[str]:
 def test_passage_of_two_documents_stays_once(spark):
     passage = ". ".join(" ".join(prose(50 + i, 10)) for i in range(5)) + "."
     hosts = [" ".join(prose(60 + i, 100)) + "." for i in range(2)]
-    assert [passage.split(". ")[2] in t for t in cut(spark, *(f"{h}\n{passage}" for h in hosts))] == [True, False]
+    assert cut(spark, *(f"{h}\n{passage}" for h in hosts)) == [f"{hosts[0]}\n{passage}", f"{hosts[1]}\n"]
+
+
+def test_passage_inside_sentences_is_cut_to_the_word(spark):
+    passage = " ".join(prose(70, 50))
+    a, b, c, d = (" ".join(prose(71 + i, 40)) for i in range(4))
+    assert cut(spark, f"{a} {passage} {b}", f"{c} {passage} {d}") == [f"{a} {passage} {b}", f"{c}  {d}"]
 
 
 def test_only_copies_of_one_document_stay_whole(spark):
