@@ -42,11 +42,12 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
             FROM {{sources}}),
         shares AS (
             SELECT *, (sum(source_size) OVER () - {MOST_REPEATS} * (sum(source_size) OVER (upto) - source_size))
-                      / (sum(weight) OVER () - (sum(weight) OVER (upto) - weight)) AS share
+                      / (sum(weight) OVER () - (sum(weight) OVER (upto) - weight)) AS share,
+                   row_number() OVER (upto) AS place
             FROM weighted
             WINDOW upto AS (ORDER BY source_size / weight, source NULLS LAST ROWS UNBOUNDED PRECEDING)),
         settled AS (
-            SELECT *, min_by(share, if({MOST_REPEATS} * source_size >= share * weight, source_size / weight, NULL)) OVER () AS level
+            SELECT *, min_by(share, if({MOST_REPEATS} * source_size >= share * weight, place, NULL)) OVER () AS level
             FROM shares)
         SELECT source, source_size, cast(least(coalesce(level * weight, {MOST_REPEATS} * source_size), {MOST_REPEATS} * source_size) AS double) AS target
         FROM settled""", sources=sources)

@@ -63,6 +63,12 @@ def test_mixing_stays_near_targets(docs):
     assert mixed_documents(docs).columns == docs.columns
 
 
+def test_sources_of_equal_size_per_weight_keep_their_words(spark):
+    rows = [(i, "word " * 100, "a" if i < 5 else "b", None) for i in range(7)]
+    plan = mixing_plan(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r.source, r.target) for r in plan} == {("a", 500), ("b", 200)} and all(r.copies == 1 for r in plan)
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a", "<p>é" * 5000), (2, None, "<p>é" * 5000), (3, "http://c d", None), (4, "x", "WARC/1.1\r\n\r\n\r\n")]
     write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "w"), segment_chars=900)
