@@ -102,11 +102,10 @@ def pack_histogram(histogram: dict[int, int], capacity: int) -> Counter:
     if len(patterns):
         times = _fit(patterns, left)
         for i in np.argsort(-times, kind="stable"):
-            if times[i] < 1:
-                break
             pattern = tuple(int(x) for x in patterns[i] if x)
             need = Counter(pattern)
-            k = min(int(times[i]), *(int(left[x]) // n for x, n in need.items()))
+            # With few pieces of each length most fitted counts are below 1; such patterns are used once while their pieces last.
+            k = min(max(1, int(times[i])), *(int(left[x]) // n for x, n in need.items()))
             if k:
                 chosen[tuple(sorted(pattern, reverse=True))] += k
                 for x, n in need.items():

@@ -6,6 +6,7 @@ import itertools
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from mercantil.llm.compression_rules import compression_verdicts
 from mercantil.llm.line_templates import without_recurring_lines
 from mercantil.llm.near_duplicates import near_duplicates
 from mercantil.llm.quality_classifier import quality_scores
-from mercantil.llm.sequence_packing import packed, token_pieces
+from mercantil.llm.sequence_packing import pack_histogram, packed, token_pieces
 from mercantil.llm.source_mixing import mixed_documents, mixing_plan
 from mercantil.llm.surrogates import with_surrogates
 from mercantil.llm.vector_duplicates import vector_links
@@ -133,6 +134,13 @@ def test_packing_is_gapless_and_whole(docs):
         assert o2 == (o + n if s == s2 else 0) and o + n <= 4096
 
 
+def test_patterns_serve_lengths_that_occur_once():
+    lengths = Counter(np.random.default_rng(1).integers(300, 3000, 400).tolist())
+    patterns = pack_histogram(lengths, 4096)
+    assert Counter(x for pattern in patterns.elements() for x in pattern) == lengths
+    assert sum(patterns.values()) <= 167 and sum(sum(p) == 4096 for p in patterns.elements()) >= 50
+
+
 def test_vector_links_match_brute_force(spark):
     random = np.random.default_rng(3)
     centres = random.normal(size=(20, 16))
