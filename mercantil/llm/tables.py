@@ -28,6 +28,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(df: DataFrame, most_rows: int = 200_000) -> DataFrame:
+    """The table, marked for a broadcast join if it has so few rows; a larger one is left to a shuffled join."""
+    df = checkpointed(df)
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def numbered(df: DataFrame, group: str, order: list[str], bucket_rows: int = 100_000) -> DataFrame:
     """Adds ``rank``: the row's number from 0 among the rows of its group.
 
