@@ -1,17 +1,19 @@
 """Removing lines and passages that recur across documents.
 
-A line is a sentence or what ends with a line break.  Lines are found with a
-tree of templates of a fixed depth: its first level is the number of words, the
-next ones are the leading words.  In a leaf that lines of enough documents reach,
-variable fields are generalised: words with digits always, and one third of the
-rest of a longer line.  Passages are found by runs of RUN_WORDS words, wherever
-in a line they begin.  What enough documents share is boilerplate or copied; it
-stays only in the document with the smallest id.
+A line ends with a line break; a long sentence inside one counts as a line of its
+own.  Lines are found with a tree of templates of a fixed depth: its first level is
+the number of words, the next ones are the leading words.  In a leaf, variable fields
+are generalised: words with digits always, and one third of the rest of a longer line.
+Passages are found by runs of RUN_WORDS words, wherever in a line they begin.  What
+enough documents share is boilerplate or copied; it stays only in the document with the
+smallest id.  Shorter sentences inside a line never go by themselves, as people write
+the same ones again and again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,20 +31,31 @@ MIN_WORDS, GENERAL_WORDS = 5, 12
 RUN_WORDS = 16
 #: How many documents must share a long line or run, another line, and one under MIN_WORDS.
 LONG_DOCUMENTS, MIN_DOCUMENTS, SHORT_DOCUMENTS = 2, 3, 30
+#: Lines under MIN_WORDS must also be in one of so many documents, however large the corpus.
+SHORT_ONE_IN = 1000
 #: A document of which one other holds this part is a copy, which is for document-level removal to judge.
 #: With a part p in common, two documents have a similarity of p / (2 - p), here 0.8.
 COPIED = 0.89
-#: Leaves that may recur are marked in a bitmap of this fixed size; a false mark only costs time.
-LEAF_BITS = 1 << 26
+#: Bitmaps have 16 bits for each entry, within these bounds; a false mark only costs time.
+LEAST_BITS, MOST_BITS = 1 << 20, 1 << 30
 
 _DIGIT = np.uint64(0xD1617)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-#: The lowest bits of leaves and keys tell which number of documents they need.
+#: The lowest bits of a key tell which number of documents it needs.
 _LONG, _LINE, _SHORT = (np.uint64(k) for k in range(3))
 _NEED = np.uint64(3)
 _NO_RUN = np.uint64(2**64 - 1)
 
 
+class Lines(NamedTuple):
+    """The row, first word, word behind the last one, and key of lines and runs; a longer line has several keys."""
+
+    row: np.ndarray
+    begin: np.ndarray
+    stop: np.ndarray
+    key: np.ndarray
+
+
 def _words(block: Texts) -> Words:
     """The block's words; in scripts without spaces each character is one."""
     words, data = split_words(block), block.data
@@ -59,37 +72,42 @@ def _words(block: Texts) -> Words:
     return Words(starts, ends, np.searchsorted(starts, block.offsets))
 
 
-def _lines(block: Texts, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(row, start, end, words, leaf, keys) of the lines; a line has one key for each way to generalise it."""
+def _lines(block: Texts, words: Words, hashes: np.ndarray) -> Lines:
+    """Lines between line breaks and long sentences, with one key for each way to generalise them."""
     data, n = block.data, len(words.starts)
-    last = np.isin(data[words.ends - 1], np.frombuffer(b".!?", np.uint8))
+    breaks, last = np.zeros(n, bool), np.isin(data[words.ends - 1], np.frombuffer(b".!?", np.uint8))
     wide = np.flatnonzero(words.ends - words.starts == 3)
     marks = [int.from_bytes(c.encode()) for c in "。！？"]
     last[wide] |= np.isin(sum(data[words.starts[wide] + k].astype(np.int64) << (16 - 8 * k) for k in range(3)), marks)
-    breaks = np.searchsorted(words.starts, np.flatnonzero(data == 0x0A))
-    last[breaks[breaks > 0] - 1] = True
-    last[words.first[1:][words.first[1:] > 0] - 1] = True
-    stop = np.flatnonzero(last) + 1
-    begin = np.append(0, stop[:-1])
+    before = np.searchsorted(words.starts, np.flatnonzero(data == 0x0A))
+    breaks[before[before > 0] - 1] = True
+    breaks[words.first[1:][words.first[1:] > 0] - 1] = True
+    stop, sentence = np.flatnonzero(breaks) + 1, np.flatnonzero(breaks | last) + 1
+    begin, opening = np.append(0, stop[:-1]), np.append(0, sentence[:-1])
+    line = np.searchsorted(stop, sentence)
+    inner = (sentence - opening >= RUN_WORDS) & ((begin[line] < opening) | (sentence < stop[line]))
+    begin, stop = np.append(begin, opening[inner]), np.append(stop, sentence[inner])
     size = stop - begin
 
     digits = np.append(0, np.cumsum((data >= 0x30) & (data <= 0x39)))
     hashes = np.where(digits[words.ends] > digits[words.starts], _DIGIT, hashes)
-    place = (np.arange(n) - np.repeat(begin, size)).astype(np.uint64)
-    sums = np.append(np.uint64(0), np.cumsum(mixed(hashes + (place + np.uint64(1)) * _STEP)))
+    # A word's weight depends on its place in the text; that of a line's first word is taken out again.
+    powers = np.cumprod(np.append(np.uint64(1), np.full(n, _STEP)))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * powers[:n]))
+    down = np.cumprod(np.append(np.uint64(1), np.full(n, np.uint64(pow(int(_STEP), -1, 2**64)))))
 
     need = np.where(size >= RUN_WORDS, _LONG, np.where(size >= MIN_WORDS, _LINE, _SHORT))
     salt = size.astype(np.uint64) * _STEP
-    leaf = mixed(sums[begin + np.minimum(size, LEADING_WORDS)] - sums[begin] + salt) & ~_NEED | need
-    whole = sums[stop] - sums[begin]
-    keys = [mixed(whole + salt) & ~_NEED | need]
-    rest = np.maximum(size - LEADING_WORDS, 0)
-    for third in range(3):
-        lo, hi = (np.minimum(begin + LEADING_WORDS + rest * k // 3, stop) for k in (third, third + 1))
-        general = mixed(whole - (sums[hi] - sums[lo]) + salt + np.uint64(third + 1)) & ~_NEED | _LINE
-        keys.append(np.where(size >= GENERAL_WORDS, general, keys[0]))
+    whole = (sums[stop] - sums[begin]) * down[begin]
     row = np.searchsorted(words.first, begin, "right") - 1
-    return row, words.starts[begin], words.ends[stop - 1], size, leaf, np.stack(keys, 1)
+    found = [Lines(row, begin, stop, mixed(whole + salt) & ~_NEED | need)]
+    some = np.flatnonzero(size >= GENERAL_WORDS)
+    row, begin, stop, whole, salt, rest = row[some], begin[some], stop[some], whole[some], salt[some], size[some] - LEADING_WORDS
+    for third in range(3):
+        lo, hi = (begin + LEADING_WORDS + rest * k // 3 for k in (third, third + 1))
+        general = whole - (sums[hi] - sums[lo]) * down[begin] + salt + np.uint64(third + 1)
+        found.append(Lines(row, begin, stop, mixed(general) & ~_NEED | _LINE))
+    return Lines(*map(np.concatenate, zip(*found)))
 
 
 def _runs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,104 +147,131 @@ def _around(words: Words, hashes: np.ndarray, runs: np.ndarray) -> np.ndarray:
     return np.where(inside, short[np.clip(at, 0, len(short) - 1)], np.uint16(0))
 
 
-def _leaf_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in texts(batch.column("text")):
-            words = _words(block)
-            if not len(words.starts):
-                continue
+def _keyed(column: pa.Array) -> Iterator[tuple[Texts, Words, Lines]]:
+    """The lines and marks of all texts."""
+    for block in texts(column):
+        words = _words(block)
+        if len(words.starts):
             hashes = word_hashes(block.data, words.starts, words.ends, fold_case=True)
-            row, _, _, _, leaf, _ = _lines(block, words, hashes)
             runs, marks = _runs(words, hashes)
-            row, leaf = np.append(row, np.searchsorted(words.first, marks, "right") - 1), np.append(leaf, runs[marks])
-            order = np.lexsort((row, leaf))
-            row, leaf = row[order], leaf[order]
-            new = np.ones(len(leaf), bool)
-            new[1:] = (leaf[1:] != leaf[:-1]) | (row[1:] != row[:-1])
-            found, counts = np.unique(leaf[new], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["leaf", "n"])
-
-
-def _enough(key: str, min_documents: int) -> str:
-    """The condition that ``n`` documents are enough for a leaf or key."""
-    long, short = min(LONG_DOCUMENTS, min_documents), max(SHORT_DOCUMENTS, min_documents)
-    return f"n >= CASE {key} & 3 WHEN {_LONG} THEN {long} WHEN {_LINE} THEN {min_documents} ELSE {short} END"
-
-
-def _marked_leaves(docs: DataFrame, min_documents: int) -> np.ndarray:
-    """The bitmap of leaves and marks that enough documents reach, as 64-bit words."""
-    counts = docs.select("text").mapInArrow(_leaf_counts, "leaf long, n long")
-    common = counts.groupBy("leaf").agg(F.sum("n").alias("n")).where(_enough("leaf", min_documents))
-    bit = f"(shiftright(leaf, 2) & {LEAF_BITS - 1})"
-    # At most one row for each word of the bitmap, however many leaves there are.
-    words = common.groupBy(F.expr(f"cast({bit} >> 6 AS int)").alias("word")).agg(
+            found = Lines(np.searchsorted(words.first, marks, "right") - 1, marks, marks + RUN_WORDS, runs[marks])
+            yield block, words, Lines(*map(np.concatenate, zip(_lines(block, words, hashes), found)))
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, _, lines in _keyed(batch.column("text")):
+            _, once = np.unique(lines.key ^ mixed(lines.row.astype(np.uint64) + _STEP), return_index=True)
+            once.sort()
+            rows = pa.array(lines.row[once] + block.rows.start)
+            yield pa.RecordBatch.from_arrays([pa.array(lines.key[once].view(np.int64)), batch.column("doc_id").take(rows)], ["key", "doc_id"])
+
+
+def _shared(docs: DataFrame, min_documents: int) -> DataFrame:
+    """(key, first): the keys that enough documents have, and the first of them."""
+    long, short = min(LONG_DOCUMENTS, min_documents), max(SHORT_DOCUMENTS, min_documents, docs.count() // SHORT_ONE_IN)
+    enough = f"n >= CASE key & 3 WHEN {_LONG} THEN {long} WHEN {_LINE} THEN {min_documents} ELSE {short} END"
+    counts = docs.mapInArrow(_keys, "key long, doc_id long").groupBy("key").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return checkpointed(counts.where(enough).where("first < last").select("key", "first"))
+
+
+def _bitmap(numbers: DataFrame, entries: int) -> np.ndarray:
+    """A bitmap, as 64-bit words, with the bits of all numbers in the only column set."""
+    bits = min(max(1 << (16 * entries).bit_length(), LEAST_BITS), MOST_BITS)
+    bit = f"(shiftright(number, 2) & {bits - 1})"
+    # At most one row for each word of the bitmap, however many numbers there are.
+    words = numbers.toDF("number").groupBy(F.expr(f"cast({bit} >> 6 AS int)").alias("word")).agg(
         F.expr(f"bit_or(shiftleft(1L, cast({bit} & 63 AS int)))").alias("bits")).toArrow()
-    bitmap = np.zeros(LEAF_BITS // 64, np.int64)
+    bitmap = np.zeros(bits // 64, np.int64)
     bitmap[words.column("word").to_numpy()] = words.column("bits").to_numpy()
     return bitmap.view(np.uint64)
 
 
-def _marked(bitmap: np.ndarray, leaf: np.ndarray) -> np.ndarray:
-    bit = (leaf >> np.uint64(2)) & np.uint64(LEAF_BITS - 1)
-    return np.flatnonzero((bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1))
+def _marked(bitmap: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Which of the numbers may be in the bitmap."""
+    bit = (numbers >> np.uint64(2)) & np.uint64(64 * len(bitmap) - 1)
+    return ((bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1)).astype(bool)
 
 
-def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """(doc_id, spans): where a document has text to remove, the first document that has it, and the words around it there.
+def _repeats(bitmap):
+    """Where documents have lines and runs that are shared."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words, lines in _keyed(batch.column("text")):
+                row, begin, stop, key = (x[_marked(bitmap.value, lines.key)] for x in lines)
+                rows, offset = pa.array(row + block.rows.start), block.offsets[row]
+                places = (words.starts[begin] - offset) << 32 | (words.ends[stop - 1] - offset)
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).take(rows) for c in ("doc_id", "digest")), pa.array(places), pa.array(key.view(np.int64))],
+                    ["doc_id", "digest", "place", "key"])
+
+    return run
 
-    A span's place is its start in bytes times 2**32 plus its end; spans may overlap.
-    """
-    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    marked = docs.sparkSession.sparkContext.broadcast(_marked_leaves(docs, min_documents))
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = marked.value
+def _surroundings(firsts, pairs):
+    """The words around shared runs in the first document that has them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
-            for block in texts(batch.column("text")):
+            ids = batch.column("doc_id").to_numpy().view(np.uint64)
+            some = np.flatnonzero(_marked(firsts.value, ids << np.uint64(2)))
+            ids = ids[some]
+            for block in texts(batch.column("text").take(pa.array(some))):
                 words = _words(block)
-                if not len(words.starts):
-                    continue
                 hashes = word_hashes(block.data, words.starts, words.ends, fold_case=True)
-                row, start, end, size, leaf, keys = _lines(block, words, hashes)
-                maybe = _marked(bitmap, leaf)
-                several = np.where(size[maybe] >= GENERAL_WORDS, keys.shape[1], 1)
-                line = np.repeat(maybe, several)
-                which = np.arange(len(line)) - np.repeat(np.cumsum(several) - several, several)
-                runs, run = _runs(words, hashes)
-                run = run[_marked(bitmap, runs[run])]
-                row = np.append(row[line], np.searchsorted(words.first, run, "right") - 1)
-                start = np.append(start[line], words.starts[run]) - block.offsets[row]
-                end = np.append(end[line], words.ends[run + RUN_WORDS - 1]) - block.offsets[row]
-                around = _around(words, hashes, run)
-                cuts = np.append(np.zeros(len(line)), np.arange(len(run) + 1) * around[:1].nbytes).astype(np.int32)
+                runs, marks = _runs(words, hashes)
+                of = ids[np.searchsorted(words.first, marks, "right") - 1 + block.rows.start]
+                wanted = _marked(pairs.value, runs[marks] ^ (of << np.uint64(2)))
+                marks, of = marks[wanted], of[wanted]
+                around = _around(words, hashes, marks)
+                cuts = (np.arange(len(marks) + 1) * around[:1].nbytes).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(ids[row + block.rows.start]), pa.array(start << 32 | end),
-                    pa.array(np.append(keys[line, which], runs[run]).view(np.int64)),
-                    pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(cuts), pa.py_buffer(around.tobytes())]),
-                ], ["doc_id", "place", "key", "around"])
+                    pa.array(runs[marks].view(np.int64)), pa.array(of.view(np.int64)),
+                    pa.Array.from_buffers(pa.binary(), len(marks), [None, pa.py_buffer(cuts), pa.py_buffer(around.tobytes())]),
+                ], ["key", "first", "around"])
 
-    found = checkpointed(docs.mapInArrow(candidates, "doc_id long, place long, key long, around binary"))
-    # Lines that recur only inside one document count once.
-    shared = found.groupBy("key", "doc_id").agg(F.min("around").alias("around")).groupBy("key").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "around")).alias("of")).where(_enough("key", min_documents))
-    repeats = found.drop("around").join(shared, "key").where("doc_id > of.doc_id")
-    return repeats.groupBy("doc_id").agg(F.collect_list(F.struct("place", "of.doc_id", "of.around")).alias("spans"))
+    return run
+
+
+def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """(doc_id, digest, spans): where a document has text to remove, the first document that has it, and the words around it there.
+
+    ``digest`` is the text's ``xxhash64``, as several texts may share an id.  A span's
+    place is its start in bytes times 2**32 plus its end; spans may overlap.
+    """
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("digest")).where("doc_id IS NOT NULL AND text IS NOT NULL")
+    shared, send = _shared(docs.select("doc_id", "text"), min_documents), docs.sparkSession.sparkContext.broadcast
+    entries, runs = shared.count(), shared.where(f"key & 3 = {_LONG}")
+    repeats = docs.mapInArrow(_repeats(send(_bitmap(shared.select("key"), entries))), "doc_id long, digest long, place long, key long")
+    firsts = send(_bitmap(runs.selectExpr("shiftleft(first, 2)").distinct(), entries))
+    pairs = send(_bitmap(runs.selectExpr("key ^ shiftleft(first, 2)"), entries))
+    around = docs.select("doc_id", "text").mapInArrow(_surroundings(firsts, pairs), "key long, first long, around binary")
+    # The first document may hold a run twice; either place will do, so long as it is one.
+    found = shared.join(around.groupBy("key", "first").agg(F.min("around").alias("around")), ["key", "first"], "left")
+    return repeats.join(found, "key").where("doc_id > first").groupBy("doc_id", "digest").agg(
+        F.collect_list(F.struct("place", "first", "around")).alias("spans"))
 
 
 def without_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The documents, with all their columns, without lines whose template ``min_documents`` or more share.
 
     Long lines and passages go from LONG_DOCUMENTS on, lines of few words from
-    SHORT_DOCUMENTS on.  Adds ``dropped_lines``, the number of places where
-    something was removed, and ``dropped_words``.  A copy of one other document
-    is left whole, and so is a document with a null id or text.  Line breaks and
-    spaces around a removed line stay.
+    SHORT_DOCUMENTS on, if they are also in one of SHORT_ONE_IN documents.  Adds
+    ``dropped_lines``, the number of places where something was removed, and
+    ``dropped_words``; columns of these names are replaced.
+
+    A copy of one other document is left whole, and so is a document with a null id or
+    text.  Documents that share an id keep what only they have in common, whether their
+    texts are equal or not.  What stands between two removed lines stays, line breaks
+    and spaces included.
     """
-    spans = recurring_lines(docs, min_documents).withColumnRenamed("doc_id", "_id")
-    names = docs.columns
-    joined = docs.join(spans, docs["doc_id"] == spans["_id"], "left").select(*(docs[c] for c in names), "spans")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    names = [c for c in docs.columns if c.lower() not in ("dropped_lines", "dropped_words")]
+    spans = recurring_lines(docs, min_documents).toDF("_id", "_digest", "_spans")
+    same = (docs["doc_id"] == spans["_id"]) & (F.xxhash64(docs["text"]) == spans["_digest"])
+    joined = docs.join(spans, same, "left").select(*(docs[c] for c in names), spans["_spans"])
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(names).schema)
     return joined.mapInArrow(_cut(names), f"{schema}, dropped_lines long, dropped_words long")
 
 
@@ -278,7 +323,7 @@ def _extended(column: pa.Array, spans: pa.Array) -> Iterator[tuple[bytes, np.nda
 def _cut(names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            whole, spans = batch.column("text"), batch.column("spans")
+            whole, spans = batch.column(names.index("text")), batch.column(len(names))
             lines, words = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             new = {}
             some = np.flatnonzero(spans.is_valid().to_numpy(zero_copy_only=False))
@@ -287,9 +332,7 @@ def _cut(names: list[str]):
                     continue
                 at, kept = 0, []
                 for start, end in zip(*_joined(places)):
-                    gap = text[at:start]
-                    # A line too short to judge, between two removed ones, belongs to the same passage.
-                    kept.append(gap if not kept or _count(gap) >= MIN_WORDS else gap[:len(gap) - len(gap.lstrip())])
+                    kept.append(text[at:start])
                     words[i] += _count(text[start:end])
                     lines[i] += 1
                     at = end

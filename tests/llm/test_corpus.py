@@ -194,6 +194,26 @@ def test_short_lines_and_scripts_without_spaces(spark):
     assert all(o in t for o, t in zip(own, got))
 
 
+def test_ordinary_sentences_and_unique_text_stay(spark):
+    stories = [f"{' '.join(prose(200 + i, 12))}. I don't know. {' '.join(prose(250 + i, 12))}." for i in range(40)]
+    assert cut(spark, *stories) == stories
+    first, last = (" ".join(prose(300 + i, 40)) + "." for i in range(2))
+    texts = [f"{' '.join(prose(310 + i, 40))}\n{first}\n{own}\n{last}" for i, own in enumerate(["red car wins", "blue bike lost"])]
+    assert cut(spark, *texts) == [texts[0], f"{' '.join(prose(311, 40))}\n\nblue bike lost\n"]
+
+
+def test_shared_ids_and_clashing_columns(spark):
+    passage, own = " ".join(prose(320, 60)), [" ".join(prose(321 + i, 60)) for i in range(4)]
+    rows = [(1, own[0], "a", 1), (1, f"{own[1]}\n{passage}", "b", 2), (2, f"{own[2]}\n{passage}", None, None),
+            (2, f"{own[2]}\n{passage}", None, None), (2, own[3], "c", 3), (None, passage, "d", 4), (3, "", "e", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans string, dropped_lines int")
+    got = without_recurring_lines(docs)
+    assert got.columns == ["doc_id", "text", "spans", "dropped_lines", "dropped_words"]
+    want = [(i, t.replace(passage, "") if i == 2 else t, s, int(passage in t and i == 2)) for i, t, s, _ in rows]
+    assert sorted((tuple(r)[:4] for r in got.collect()), key=repr) == sorted(want, key=repr)
+    assert without_recurring_lines(docs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("query, label", [(quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")])
 def test_held_out_accuracy(spark, sf001, query, label):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
