@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import checkpointed, corpus_table
-from .words import IS_SPACE, Texts, Words, mixed, shingles, split_words, texts, word_hashes
+from .words import IS_SPACE, Texts, Words, mixed, power_tables, split_words, texts, word_hashes
 
 LEADING_WORDS = 3
 #: Shorter lines recur by chance; a third may vary only in lines of at least GENERAL_WORDS.
@@ -36,6 +36,8 @@ SHORT_ONE_IN = 1000
 #: A document of which one other holds this part is a copy, which is for document-level removal to judge.
 #: With a part p in common, two documents have a similarity of p / (2 - p), here 0.8.
 COPIED = 0.89
+#: Texts are worked on in blocks of about so many bytes, which bounds a worker's memory.
+BLOCK_BYTES = 1 << 19
 #: Bitmaps have 16 bits for each entry, within these bounds; a false mark only costs time.
 LEAST_BITS, MOST_BITS = 1 << 20, 1 << 30
 
@@ -59,10 +61,11 @@ class Lines(NamedTuple):
 def _words(block: Texts) -> Words:
     """The block's words; in scripts without spaces each character is one."""
     words, data = split_words(block), block.data
-    after = np.append(data[1:], np.uint8(0))
-    wide = np.flatnonzero(
-        ((data >= 0xE3) & (data <= 0xE9)) | ((data == 0xEF) & (after >= 0xBC)) | ((data == 0xE0) & (after >= 0xB8) & (after <= 0xBB))
-        | ((data == 0xE1) & ((after == 0x80) | (after == 0x81) | (after == 0x9E) | (after == 0x9F))))
+    long = np.flatnonzero(data >= 0xE0)
+    lead, after = data[long], data[np.minimum(long + 1, len(data) - 1)]
+    wide = long[
+        ((lead >= 0xE3) & (lead <= 0xE9)) | ((lead == 0xEF) & (after >= 0xBC)) | ((lead == 0xE0) & (after >= 0xB8) & (after <= 0xBB))
+        | ((lead == 0xE1) & ((after == 0x80) | (after == 0x81) | (after == 0x9E) | (after == 0x9F)))]
     if not len(wide):
         return words
     behind = wide[wide + 3 < len(data)] + 3
@@ -72,6 +75,14 @@ def _words(block: Texts) -> Words:
     return Words(starts, ends, np.searchsorted(starts, block.offsets))
 
 
+def _prefix_sums(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the hashes before each word, weighted by its place, and what takes a first word's weight out again."""
+    up, down = power_tables(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[:len(hashes)], out=sums[1:])
+    return sums, down[:len(sums)]
+
+
 def _lines(block: Texts, words: Words, hashes: np.ndarray) -> Lines:
     """Lines between line breaks and long sentences, with one key for each way to generalise them."""
     data, n = block.data, len(words.starts)
@@ -89,12 +100,9 @@ def _lines(block: Texts, words: Words, hashes: np.ndarray) -> Lines:
     begin, stop = np.append(begin, opening[inner]), np.append(stop, sentence[inner])
     size = stop - begin
 
-    digits = np.append(0, np.cumsum((data >= 0x30) & (data <= 0x39)))
-    hashes = np.where(digits[words.ends] > digits[words.starts], _DIGIT, hashes)
-    # A word's weight depends on its place in the text; that of a line's first word is taken out again.
-    powers = np.cumprod(np.append(np.uint64(1), np.full(n, _STEP)))
-    sums = np.append(np.uint64(0), np.cumsum(hashes * powers[:n]))
-    down = np.cumprod(np.append(np.uint64(1), np.full(n, np.uint64(pow(int(_STEP), -1, 2**64)))))
+    hashes = hashes.copy()
+    hashes[np.searchsorted(words.starts, np.flatnonzero(data - np.uint8(0x30) < 10), "right") - 1] = _DIGIT
+    sums, down = _prefix_sums(hashes)
 
     need = np.where(size >= RUN_WORDS, _LONG, np.where(size >= MIN_WORDS, _LINE, _SHORT))
     salt = size.astype(np.uint64) * _STEP
@@ -117,7 +125,8 @@ def _runs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     twice as many words share a mark, whatever stands around them.
     """
     runs = np.full(len(hashes), _NO_RUN)
-    found = shingles(hashes, RUN_WORDS) & ~_NEED | _LONG
+    sums, down = _prefix_sums(hashes)
+    found = mixed((sums[RUN_WORDS:] - sums[:-RUN_WORDS]) * down[:-RUN_WORDS]) & ~_NEED | _LONG
     runs[:len(found)] = found
     left = np.repeat(words.first[1:], np.diff(words.first)) - np.arange(len(hashes))
     runs[left < RUN_WORDS] = _NO_RUN
@@ -149,7 +158,7 @@ def _around(words: Words, hashes: np.ndarray, runs: np.ndarray) -> np.ndarray:
 
 def _keyed(column: pa.Array) -> Iterator[tuple[Texts, Words, Lines]]:
     """The lines and marks of all texts."""
-    for block in texts(column):
+    for block in texts(column, BLOCK_BYTES):
         words = _words(block)
         if len(words.starts):
             hashes = word_hashes(block.data, words.starts, words.ends, fold_case=True)
@@ -168,12 +177,12 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared(docs: DataFrame, min_documents: int) -> DataFrame:
-    """(key, first): the keys that enough documents have, and the first of them."""
+    """(key, first): the keys that enough documents have, and the first of them; rows that share an id count each."""
     long, short = min(LONG_DOCUMENTS, min_documents), max(SHORT_DOCUMENTS, min_documents, docs.count() // SHORT_ONE_IN)
     enough = f"n >= CASE key & 3 WHEN {_LONG} THEN {long} WHEN {_LINE} THEN {min_documents} ELSE {short} END"
     counts = docs.mapInArrow(_keys, "key long, doc_id long").groupBy("key").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return checkpointed(counts.where(enough).where("first < last").select("key", "first"))
+        F.count("*").alias("n"), F.min("doc_id").alias("first"))
+    return checkpointed(counts.where(enough).select("key", "first"), free_shuffles=True)
 
 
 def _bitmap(numbers: DataFrame, entries: int) -> np.ndarray:
@@ -218,7 +227,7 @@ def _surroundings(firsts, pairs):
             ids = batch.column("doc_id").to_numpy().view(np.uint64)
             some = np.flatnonzero(_marked(firsts.value, ids << np.uint64(2)))
             ids = ids[some]
-            for block in texts(batch.column("text").take(pa.array(some))):
+            for block in texts(batch.column("text").take(pa.array(some)), BLOCK_BYTES):
                 words = _words(block)
                 hashes = word_hashes(block.data, words.starts, words.ends, fold_case=True)
                 runs, marks = _runs(words, hashes)
@@ -298,7 +307,7 @@ def _count(text: bytes) -> int:
 
 def _extended(column: pa.Array, spans: pa.Array) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
     """Each text with its places, runs extended as far as the first document has the same words, and the first documents."""
-    for block in texts(column):
+    for block in texts(column, BLOCK_BYTES):
         words = _words(block)
         hashes = word_hashes(block.data, words.starts, words.ends, fold_case=True)
         here = spans.take(pa.array(np.arange(block.rows.start, block.rows.stop)))

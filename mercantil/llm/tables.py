@@ -13,9 +13,16 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
+#: Whether Spark deletes a query's shuffle files as soon as it ends.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def checkpointed(df: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """The same rows, computed once and kept in the shared checkpoint folder.
 
+    ``free_shuffles`` deletes the shuffle files behind them at once, for large
+    intermediate tables that nothing else reads.
+
     The folder comes from ``spark.checkpoint.dir``.  Only a local session
     without that setting gets a folder of its own; a cluster must name one,
     since its machines don't see each other's disks.
@@ -25,7 +32,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-"))
-    return df.checkpoint()
+    if not free_shuffles:
+        return df.checkpoint()
+    conf = df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES, "false")
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
 
 
 def broadcast_if_small(df: DataFrame, most_rows: int = 200_000) -> DataFrame:

@@ -78,7 +78,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of the base, and of its inverse, both from 1 on."""
     global _powers
     if len(_powers[0]) < n:
         size = max(n, BLOCK_BYTES)
@@ -104,7 +105,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_cas
     cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data) + 1, BLOCK_BYTES)), len(starts)))
     for i, j in zip(cuts[:-1], cuts[1:]):
         lo, hi = starts[i], ends[j - 1]
-        up, down = _power_tables(hi - lo + 1)
+        up, down = power_tables(hi - lo + 1)
         sums = np.zeros(hi - lo + 1, np.uint64)
         np.cumsum(values[data[lo:hi]] * up[:hi - lo], out=sums[1:])
         s, e = starts[i:j] - lo, ends[i:j] - lo
