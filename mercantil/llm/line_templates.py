@@ -292,21 +292,25 @@ def _joined(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start[new], end[np.append(new[1:], True)]
 
 
-def _is_copy(text: bytes, places: np.ndarray, first: np.ndarray) -> bool:
-    """Whether a single other document holds nearly all of the text."""
+def _is_copy(letters: np.ndarray, places: np.ndarray, first: np.ndarray, least: float) -> bool:
+    """Whether a single other document holds so many of the text's characters, given their number before each byte."""
     ids, which = np.unique(first, return_inverse=True)
     most = np.argmax(np.bincount(which, (places & 0xFFFFFFFF) - (places >> 32)))
-    letters = np.append(0, np.cumsum(~IS_SPACE[np.frombuffer(text, np.uint8)]))
     start, end = _joined(places[first == ids[most]])
-    return (letters[end] - letters[start]).sum() >= COPIED * letters[-1]
+    return (letters[end] - letters[start]).sum() >= least
 
 
-def _count(text: bytes) -> int:
-    return len(text.split()) if text.isascii() else len(_words(next(texts(pa.array([text.decode()])))).starts)
+class _Removal(NamedTuple):
+    """What to take out of a text: where each stretch starts and ends, and how many words they have."""
 
+    text: bytes
+    start: np.ndarray
+    end: np.ndarray
+    words: int
 
-def _extended(column: pa.Array, spans: pa.Array) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
-    """Each text with its places, runs extended as far as the first document has the same words, and the first documents."""
+
+def _removals(column: pa.Array, spans: pa.Array) -> Iterator[_Removal | None]:
+    """What goes from each text, None if it is a copy; runs reach as far as the first document has the same words."""
     for block in texts(column, BLOCK_BYTES):
         words = _words(block)
         hashes = word_hashes(block.data, words.starts, words.ends, fold_case=True)
@@ -324,9 +328,16 @@ def _extended(column: pa.Array, spans: pa.Array) -> Iterator[tuple[bytes, np.nda
             same = ((own == there) & (own > 0)).reshape(len(runs), 2, -1)
             before, after = np.cumprod(same, 2).sum(2).T
             places[runs] = (words.starts[at - before] - offset) << 32 | (words.ends[at + RUN_WORDS - 1 + after] - offset)
+        letters = np.append(0, np.cumsum(~IS_SPACE[block.data]))
         ends = np.cumsum(sizes)
         for i, (lo, hi) in enumerate(zip(ends - sizes, ends)):
-            yield block.text(i), places[lo:hi], first[lo:hi]
+            offset, least = block.offsets[i], COPIED * (letters[block.offsets[i + 1]] - letters[block.offsets[i]])
+            start, end = _joined(places[lo:hi])
+            if (end - start).sum() >= least and _is_copy(letters[offset:], places[lo:hi], first[lo:hi], least):
+                yield None
+            else:
+                inside = np.searchsorted(words.starts, end + offset) - np.searchsorted(words.starts, start + offset)
+                yield _Removal(block.text(i), start, end, inside.sum())
 
 
 def _cut(names: list[str]):
@@ -336,16 +347,11 @@ def _cut(names: list[str]):
             lines, words = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             new = {}
             some = np.flatnonzero(spans.is_valid().to_numpy(zero_copy_only=False))
-            for i, (text, places, first) in zip(some, _extended(whole.take(pa.array(some)), spans.take(pa.array(some)))):
-                if _is_copy(text, places, first):
-                    continue
-                at, kept = 0, []
-                for start, end in zip(*_joined(places)):
-                    kept.append(text[at:start])
-                    words[i] += _count(text[start:end])
-                    lines[i] += 1
-                    at = end
-                new[i] = b"".join([*kept, text[at:]]).decode()
+            for i, gone in zip(some, _removals(whole.take(pa.array(some)), spans.take(pa.array(some)))):
+                if gone is not None:
+                    cuts = zip([0, *gone.end], [*gone.start, len(gone.text)])
+                    new[i] = b"".join(gone.text[lo:hi] for lo, hi in cuts).decode()
+                    lines[i], words[i] = len(gone.start), gone.words
             if new:
                 column = whole.to_pylist()
                 for i, text in new.items():
