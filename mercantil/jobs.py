@@ -22,6 +22,7 @@ from mercantil.operators import quality as Q
 from mercantil.operators import reports as R
 from mercantil.operators import silver as S
 from mercantil.operators.faults import gate_violation_rows as gate_rows
+from mercantil.plans import incremental as N
 from mercantil.plans import landing as L
 from mercantil.plans import layers as Y
 from mercantil.plans.workspace import computed, new_run_dir
@@ -489,3 +490,20 @@ def quarantine_refresh(spark, folder, work_dir=None):
     """Publish Silver and Gold from the valid records and store the rejected ones."""
     work_dir = work_dir or new_run_dir(spark, "quarantine_refresh")
     return Y.quarantine_refresh(spark, _all(spark, folder), work_dir)
+
+
+# The first day whose records the registered incremental refresh adds.
+FIRST_NEW_DAY = _dt.date(2021, 6, 1)
+
+
+def incremental_refresh(spark, folder, first_new_day=FIRST_NEW_DAY, work_dir=None):
+    """Publish what arrived before a day, then bring all tables up to date with the rest.
+
+    Records without an arrival day count as known from the start.
+    """
+    work_dir = work_dir or new_run_dir(spark, "incremental_refresh")
+    sources = _all(spark, folder)
+    dated = B.first_arrivals(sources)
+    is_new = F.coalesce(F.col(B.DAY) >= F.lit(first_new_day), F.lit(False))
+    N.publish_whole(spark, sources | {t: df.where(~is_new).drop(B.DAY) for t, df in dated.items()}, work_dir)
+    return N.refresh_touched(spark, work_dir, sources, {t: df.where(is_new).drop(B.DAY) for t, df in dated.items()})

@@ -103,6 +103,17 @@ def route_dated(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def first_arrivals(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four dated source tables, each row once, with the first day it arrived on."""
+    orders = sources["src_orders"]
+    return {
+        "src_orders": orders.withColumn(DAY, F.least(*[valid_date(ts) for _, ts in MILESTONES])),
+        "src_order_items": bronze_order_items(sources["src_order_items"], orders),
+        "src_order_payments": bronze_order_payments(sources["src_order_payments"], orders),
+        "src_order_reviews": bronze_order_reviews(sources["src_order_reviews"]),
+    }
+
+
 def batch_hash(routed: DataFrame) -> DataFrame:
     """(dia_simulado, n_rows, batch_hash) per arrival day present, null day included.
 

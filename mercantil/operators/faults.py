@@ -83,7 +83,7 @@ def _row_reasons(table: str) -> Column:
     ]))
 
 
-def _judge(table: str, rows: DataFrame, kept: dict[str, DataFrame]) -> DataFrame:
+def judge(table: str, rows: DataFrame, kept: dict[str, DataFrame]) -> DataFrame:
     """``rows`` with ``_reasons``, the rules and links each fails, and the repeated keys of the rest."""
     judged = rows.withColumn("_reasons", _row_reasons(table))
     for child, col, parent, pcol in FOREIGN_KEYS:
@@ -108,19 +108,34 @@ def _judge(table: str, rows: DataFrame, kept: dict[str, DataFrame]) -> DataFrame
         .otherwise(F.col("_reasons"))).drop(*repeated.columns)
 
 
-def set_aside(sources: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The records that pass every Silver rule, and a table of those that don't.
+def _rejected(table: str, judged: DataFrame) -> DataFrame:
+    record = [F.col(f"`{c}`") for c in judged.columns if c != "_reasons"]
+    return judged.where(F.size("_reasons") > 0).select(
+        F.lit(table).alias("source_table"), F.col("_reasons").alias("reasons"), F.to_json(F.struct(*record)).alias("record"))
+
+
+def split(judged: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The records of judged tables without any fault, and a table of the others."""
+    kept = {t: rows.where(F.size("_reasons") == 0).drop("_reasons") for t, rows in judged.items()}
+    return kept, reduce(DataFrame.unionByName, [_rejected(t, rows) for t, rows in judged.items()])
+
+
+def judged_sources(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """All source tables with ``_reasons``, why each record is rejected (empty for a good one).
 
     Parents are judged first, since a record whose parent is rejected has none:
-    snapshots, then orders, then lines, payments and reviews.  Rejected records are
-    (source_table, reasons, record), the record as JSON, repeats included.
+    snapshots, then orders, then lines, payments and reviews.
     """
-    kept: dict[str, DataFrame] = {}
-    rejected = []
+    judged: dict[str, DataFrame] = {}
     for wave in (SNAPSHOT_TABLES, DATED_TABLES[:1], DATED_TABLES[1:]):
-        for t, rows in computed({t: _judge(t, sources[t], kept) for t in wave}).items():
-            kept[t] = rows.where(F.size("_reasons") == 0).drop("_reasons")
-            rejected.append(rows.where(F.size("_reasons") > 0).select(
-                F.lit(t).alias("source_table"), F.col("_reasons").alias("reasons"),
-                F.to_json(F.struct(*[F.col(f"`{c}`") for c in sources[t].columns])).alias("record")))
-    return kept, reduce(DataFrame.unionByName, rejected)
+        kept = {t: rows.where(F.size("_reasons") == 0) for t, rows in judged.items()}
+        judged |= computed({t: judge(t, sources[t], kept) for t in wave})
+    return judged
+
+
+def set_aside(sources: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The records that pass every Silver rule, and a table of those that don't.
+
+    Rejected records are (source_table, reasons, record), the record as JSON, repeats included.
+    """
+    return split(judged_sources(sources))

@@ -100,14 +100,14 @@ def _counted(faults: dict[str, Column]) -> dict[str, Column]:
 def check_not_null(sources: dict[str, DataFrame]) -> DataFrame:
     """Raw nulls in required columns; empty or blank text is not null."""
     return _union([
-        _report(sources[t], JUDGED_TABLE[t], "not_null", _counted(null_faults(t))) for t in REQUIRED_COLUMNS
+        _report(sources[t], JUDGED_TABLE[t], "not_null", _counted(null_faults(t))) for t in REQUIRED_COLUMNS if t in sources
     ])
 
 
 def check_parseable(sources: dict[str, DataFrame]) -> DataFrame:
     """Raw values that are present but do not convert to their declared type."""
     return _union([
-        _report(sources[t], JUDGED_TABLE[t], "parseable", _counted(parse_faults(t))) for t in PARSED_COLUMNS
+        _report(sources[t], JUDGED_TABLE[t], "parseable", _counted(parse_faults(t))) for t in PARSED_COLUMNS if t in sources
     ])
 
 
