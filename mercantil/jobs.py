@@ -14,19 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercantil.contracts import SOURCE_COLUMNS
+from mercantil.operators import backlog as K
 from mercantil.operators import bronze as B
 from mercantil.operators import buyers as U
 from mercantil.operators import gold as G
 from mercantil.operators import profiling as P
 from mercantil.operators import quality as Q
 from mercantil.operators import reports as R
+from mercantil.operators import reviews as W
 from mercantil.operators import silver as S
 from mercantil.operators.faults import gate_violation_rows as gate_rows
+from mercantil.operators.faults import rejects_by_arrival_day as rejects_by_day
 from mercantil.plans import incremental as N
 from mercantil.plans import landing as L
 from mercantil.plans import layers as Y
+from mercantil.plans import summaries as M
 from mercantil.plans.workspace import computed, new_run_dir
 from mercantil.sources.tables import read_as_delivered, read_csv, read_source, read_sources
+from mercantil.streaming.history import stream_status_history as _stream_history
 from mercantil.streaming.orders import stream_bronze_orders as _stream_orders
 
 
@@ -139,6 +144,21 @@ def city_directory(spark, folder):
     return U.city_directory(*_t(spark, folder, "customers", "sellers", "geolocation"))
 
 
+def seller_dispatch_backlog(spark, folder):
+    """Orders waiting for hand-over, and overdue ones, per seller and day."""
+    return K.seller_dispatch_backlog(*_t(spark, folder, "order_items", "orders"))
+
+
+def review_terms(spark, folder):
+    """Words and word pairs of reviews, with how many bad reviews use them."""
+    return W.review_terms(*_t(spark, folder, "order_reviews"))
+
+
+def order_status_at_review(spark, folder):
+    """Each review's order milestone at the time the review was asked for."""
+    return W.order_status_at_review(*_t(spark, folder, "order_reviews", "orders"))
+
+
 # ---------------------------------------------------------------- gold
 
 def dim_cliente(spark, folder):
@@ -382,6 +402,18 @@ def gate_violation_rows(spark, folder):
     return gate_rows(sources, Q.silver_tables(sources))
 
 
+def rejects_by_arrival_day(spark, folder):
+    """Rejected records per source table, reason and arrival day."""
+    return rejects_by_day(_all(spark, folder))
+
+
+def feed_profile_by_range(spark, folder, ranges=None, work_dir=None):
+    """Store a summary of every arrival day, then profile ranges of days from the summaries alone."""
+    work_dir = work_dir or new_run_dir(spark, "feed_profile")
+    M.store_summaries(_all(spark, folder), work_dir)
+    return M.profile_ranges(spark, work_dir, ranges)
+
+
 # ---------------------------------------------------------------- bronze
 
 def bronze_orders(spark, folder):
@@ -436,6 +468,11 @@ def stream_bronze_orders(spark, folder, work_dir=None):
     return _stream_orders(spark, folder, work_dir or new_run_dir(spark, "stream_orders"))
 
 
+def stream_status_history(spark, folder, work_dir=None):
+    """Stream the landed order files into the stored status history; read the history."""
+    return _stream_history(spark, folder, work_dir or new_run_dir(spark, "stream_status_history"))
+
+
 def arrival_day_range(spark, folder) -> tuple[_dt.date, _dt.date]:
     """First and last arrival day of the feed: one small aggregate of the orders."""
     days = B.bronze_orders(*_t(spark, folder, "orders")).agg(

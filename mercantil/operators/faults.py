@@ -22,6 +22,7 @@ from mercantil.contracts import (
 )
 from mercantil.operators import quality as Q
 from mercantil.operators import silver as S
+from mercantil.operators.bronze import DAY, first_arrivals
 from mercantil.plans.workspace import computed
 
 SOURCE_OF_SILVER = {judged: source for source, judged in JUDGED_TABLE.items()}
@@ -139,3 +140,17 @@ def set_aside(sources: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], Data
     Rejected records are (source_table, reasons, record), the record as JSON, repeats included.
     """
     return split(judged_sources(sources))
+
+
+def rejects_by_arrival_day(sources: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, reason, dia_simulado, n_rejected): rejected records per rule they break and day they first arrived.
+
+    A record counts once under each of its rules, however many columns break it; the
+    day is null for undated tables and for records without a valid date.
+    """
+    undated = {t: sources[t].withColumn(DAY, F.lit(None).cast("date")) for t in SNAPSHOT_TABLES}
+    rule = F.array_distinct(F.transform("_reasons", lambda reason: F.substring_index(reason, "[", 1)))
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(t).alias("table_name"), F.explode(rule).alias("reason"), DAY)
+        for t, rows in judged_sources(undated | first_arrivals(sources)).items()
+    ]).groupBy("table_name", "reason", DAY).agg(F.count("*").alias("n_rejected"))

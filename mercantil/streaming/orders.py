@@ -17,28 +17,35 @@ from pyspark.sql import DataFrame, SparkSession
 from mercantil.operators.bronze import bronze_orders
 from mercantil.sources.tables import strip_bom
 
-def start_order_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                       file_format: str = "parquet", files_per_batch: int = 100):
-    """Start the stream; returns the running StreamingQuery.
+
+def order_files(spark: SparkSession, landing_dir: str, file_format: str = "parquet", files_per_batch: int = 100) -> DataFrame:
+    """The landed order files as a stream of text rows.
 
     Order files may lie in the landing folder itself (``src_orders*.parquet``)
-    or be part files of a folder of that name.  The trigger processes every file
-    available at start and then stops (``availableNow``), in micro-batches of at
-    most ``files_per_batch`` files, so a large backlog never becomes one giant
+    or be part files of a folder of that name.  A micro-batch takes at most
+    ``files_per_batch`` files, so a large backlog never becomes one giant
     batch.  Files must carry the columns that the first run found.
     """
     files = f"{landing_dir}/src_orders*.{file_format}"
     options = {"header": True, "escape": '"', "multiLine": True} if file_format == "csv" else {}
     found = spark.read.format(file_format).options(**options).load(files).columns
-    stream = (
+    return (
         spark.readStream.format(file_format).options(**options)
         .schema(", ".join(f"`{c}` string" for c in found))
         .option("maxFilesPerTrigger", files_per_batch)
         .load(files)
         .withColumnsRenamed({c: strip_bom(c) for c in found})
     )
+
+
+def start_order_stream(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
+                       file_format: str = "parquet", files_per_batch: int = 100):
+    """Start the stream; returns the running StreamingQuery.
+
+    The trigger processes every file available at start and then stops (``availableNow``).
+    """
     return (
-        bronze_orders(stream)
+        bronze_orders(order_files(spark, landing_dir, file_format, files_per_batch))
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
