@@ -17,6 +17,7 @@ from mercantil.contracts import SOURCE_COLUMNS
 from mercantil.operators import backlog as K
 from mercantil.operators import bronze as B
 from mercantil.operators import buyers as U
+from mercantil.operators import forecast as H
 from mercantil.operators import gold as G
 from mercantil.operators import profiling as P
 from mercantil.operators import quality as Q
@@ -159,6 +160,20 @@ def order_status_at_review(spark, folder):
     return W.order_status_at_review(*_t(spark, folder, "order_reviews", "orders"))
 
 
+# Deliveries before this day teach the registered forecast.
+FORECAST_FROM = _dt.date(2021, 1, 1)
+
+
+def delivery_forecast(spark, folder, from_day=FORECAST_FROM, work_dir=None):
+    """Learn delivery times before a day, store the model, and forecast every order with it."""
+    facts = H.order_facts(*_t(spark, folder, "orders", "order_items", "customers", "sellers"))
+    model = f"{work_dir or new_run_dir(spark, 'delivery_forecast')}/model"
+    H.learn_delivery_days(facts, from_day).coalesce(1).write.parquet(model)
+    is_test = F.col("purchase") >= F.lit(from_day).cast("timestamp_ntz")
+    return H.forecast_delivery_days(facts, spark.read.parquet(model)).select(
+        "order_id", is_test.alias("is_test"), "actual_days", "predicted_days")
+
+
 # ---------------------------------------------------------------- gold
 
 def dim_cliente(spark, folder):
