@@ -22,7 +22,7 @@ INT_SHAPE = r"\A[+-]?[0-9]+\z"
 # A decimal: digits with an optional dot fraction and optional exponent, or
 # the special words NaN and Infinity that floating point parsing accepts.
 DECIMAL_SHAPE = (
-    r"\A([+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity|Inf)|NaN)\z"
+    r"\A([+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)|NaN)\z"
 )
 
 

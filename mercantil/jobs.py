@@ -500,9 +500,12 @@ def land_feed(spark, folder, raw_dir, loaded_at=LOAD_TIME):
     """Land every arrival day of the feed (its whole date span) into ``raw_dir``.
 
     A feed that lacks a contract column is rejected before anything is landed.
+    Without any dated order only the null day is landed.
     """
     Q.fail_fast_gate(Q.check_required_columns(spark, _all(spark, folder)))
     lo, hi = arrival_day_range(spark, folder)
+    if lo is None:
+        return L.land_days(spark, folder, raw_dir, [], loaded_at, snapshot_day=loaded_at.date())
     return L.backfill_range(spark, folder, raw_dir, lo, hi, loaded_at)
 
 
@@ -519,10 +522,18 @@ def promote_silver(spark, folder, work_dir=None):
     return Y.promote_silver(spark, raw, f"{work_dir}/silver")
 
 
-def publish_gold(spark, folder, work_dir=None):
-    """Build and gate Silver from the feed, then build, gate and publish the star schema."""
+def publish_gold(spark, folder, work_dir=None, through_day=None):
+    """Build and gate Silver from the feed, then build, gate and publish the star schema.
+
+    With ``through_day`` only records that had arrived by then are taken, so that a
+    star schema can be published from the time before a feed broke.
+    """
     work_dir = work_dir or new_run_dir(spark, "publish_gold")
-    _, silver = Y.gate_silver(spark, _all(spark, folder))
+    sources = _all(spark, folder)
+    if through_day is not None:
+        known = B.first_arrivals(sources)
+        sources |= {t: df.where(F.col(B.DAY) <= F.lit(through_day)).drop(B.DAY) for t, df in known.items()}
+    _, silver = Y.gate_silver(spark, sources)
     return Y.publish_gold(spark, silver, f"{work_dir}/gold")
 
 

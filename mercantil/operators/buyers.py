@@ -166,8 +166,10 @@ def seller_review_scores(reviews: DataFrame, items: DataFrame) -> DataFrame:
 def products_bought_together(items: DataFrame) -> DataFrame:
     """Every pair of products sharing an order, with its lift over chance.
 
-    Only orders with several products enter the pairing; most have one.
+    Only orders with several products enter the pairing; most have one.  Lines
+    without an order belong to no basket.
     """
+    items = items.where("order_id IS NOT NULL")
     baskets = items.select("order_id", "product_id").distinct()
     sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     n_baskets = items.agg(F.count_distinct("order_id")).scalar()
@@ -344,7 +346,7 @@ FROM latest JOIN sold USING (order_id) WHERE score BETWEEN 1 AND 5 GROUP BY sell
 """
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = """
-WITH baskets AS (SELECT DISTINCT order_id, product_id FROM src_order_items),
+WITH baskets AS (SELECT DISTINCT order_id, product_id FROM src_order_items WHERE order_id IS NOT NULL),
 sold AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY product_id),
 pairs AS (
   SELECT a.product_id AS a, b.product_id AS b, count(*) AS n

@@ -265,7 +265,7 @@ SELECT p.order_id,
             THEN TRY_CAST(p.payment_sequential AS INTEGER) END AS payment_sequential,
        s.customer_unique_id, s.fecha_compra, p.payment_type,
        CASE WHEN regexp_full_match(p.payment_value,
-                 '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity|Inf)|NaN')
+                 '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)|NaN')
             THEN TRY_CAST(p.payment_value AS DOUBLE) END AS payment_value,
        CASE WHEN regexp_full_match(p.payment_installments, '[+-]?[0-9]+')
             THEN TRY_CAST(p.payment_installments AS INTEGER) END AS payment_installments

@@ -484,7 +484,7 @@ orders AS (
 """
 
 # A decimal text: a plain or exponent number, NaN or Infinity.
-_DECIMAL_PATTERN = r"[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity|Inf)|NaN"
+_DECIMAL_PATTERN = r"[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)|NaN"
 
 
 def _cents_sql(col: str) -> str:
@@ -577,7 +577,7 @@ WITH purchase AS (
   SELECT order_id, min({_ts_sql('order_purchase_timestamp')}) AS purchase FROM src_orders GROUP BY order_id
 ),
 lookup AS (
-  SELECT product_category_name, any_value(product_category_name_english) AS english
+  SELECT product_category_name, min(product_category_name_english) AS english
   FROM src_category_translation WHERE product_category_name IS NOT NULL GROUP BY 1
 ),
 products AS (
@@ -651,7 +651,7 @@ FROM classed GROUP BY 1, 2
 
 TOP_PRODUCTS_BY_CATEGORY_SQL = f"""
 WITH lookup AS (
-  SELECT product_category_name, any_value(product_category_name_english) AS english
+  SELECT product_category_name, min(product_category_name_english) AS english
   FROM src_category_translation WHERE product_category_name IS NOT NULL GROUP BY 1
 ),
 products AS (

@@ -149,7 +149,8 @@ def silver_products(products: DataFrame, translation: DataFrame) -> DataFrame:
 
     The match is exact text, case and blanks included.  A null
     category becomes ``sem_categoria``; an untranslated one (or one whose
-    English name is null) repeats its own name.
+    English name is null) repeats its own name.  If the lookup repeats a
+    category, its lowest English name counts.
     """
     typed = cast_to_contract(products, SILVER_TYPES["silver_products"]).withColumn(
         "product_category_name",
@@ -158,8 +159,7 @@ def silver_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     lookup = (
         silver_category_translation(translation)
         .where(F.col("product_category_name").isNotNull())
-        .dropDuplicates(["product_category_name"])
-        .withColumnRenamed("product_category_name_english", "_english")
+        .groupBy("product_category_name").agg(F.min("product_category_name_english").alias("_english"))
     )
     out = typed.join(lookup, "product_category_name", "left").withColumn(
         "product_category_name_english",
@@ -313,9 +313,9 @@ WITH t AS (
   SELECT
     CASE WHEN regexp_full_match(geolocation_zip_code_prefix, '[+-]?[0-9]+')
          THEN TRY_CAST(geolocation_zip_code_prefix AS INTEGER) END AS geolocation_zip_code_prefix,
-    CASE WHEN regexp_full_match(geolocation_lat, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity|Inf)|NaN')
+    CASE WHEN regexp_full_match(geolocation_lat, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)|NaN')
          THEN TRY_CAST(geolocation_lat AS DOUBLE) END AS geolocation_lat,
-    CASE WHEN regexp_full_match(geolocation_lng, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity|Inf)|NaN')
+    CASE WHEN regexp_full_match(geolocation_lng, '[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)|NaN')
          THEN TRY_CAST(geolocation_lng AS DOUBLE) END AS geolocation_lng
   FROM src_geolocation
 )
@@ -365,7 +365,7 @@ def _int_sql(col: str) -> str:
 
 SILVER_PRODUCTS_SQL = f"""
 WITH lookup AS (
-  SELECT product_category_name, any_value(product_category_name_english) AS english
+  SELECT product_category_name, min(product_category_name_english) AS english
   FROM src_category_translation WHERE product_category_name IS NOT NULL GROUP BY 1
 )
 SELECT p.product_id, coalesce(p.product_category_name, 'sem_categoria') AS product_category_name,
@@ -385,7 +385,7 @@ LEFT JOIN lookup l ON coalesce(p.product_category_name, 'sem_categoria') = l.pro
 def _double_sql(col: str) -> str:
     # DuckDB form of a valid decimal: a plain or exponent number, NaN or Infinity.
     return (f"CASE WHEN regexp_full_match({col}, "
-            f"'[+-]?(([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity|Inf)|NaN') "
+            f"'[+-]?(([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)|NaN') "
             f"THEN TRY_CAST({col} AS DOUBLE) END")
 
 

@@ -6,7 +6,11 @@ import datetime as dt
 
 import pytest
 
+from mercantil import jobs
+from mercantil.contracts import SOURCE_COLUMNS
 from mercantil.operators import gold as G
+from mercantil.operators import silver as S
+from mercantil.operators.buyers import products_bought_together
 from mercantil.operators.quality import QualityGateError
 from mercantil.plans import landing as L
 from mercantil.plans import layers as Y
@@ -64,3 +68,31 @@ def test_upsert_rejects_repeated_keys(spark, sf0001, tmp_path):
     with pytest.raises(Y.DuplicateKeyError):
         Y.gold_upsert(spark, target, one.unionByName(one), str(tmp_path / "x"))
     assert not (tmp_path / "x").exists()
+
+
+def table(spark, name, data):
+    return spark.createDataFrame(data, ", ".join(f"{c} string" for c in SOURCE_COLUMNS[name]))
+
+
+def test_star_schema_of_the_time_before_a_fault(spark, sf001, tmp_path):
+    got = {r.table_name: r.n_rows for r in jobs.publish_gold(spark, sf001, str(tmp_path), dt.date(2019, 5, 12)).collect()}
+    assert set(got) == set(G.GOLD_TABLES) and got["fct_pedidos"] == spark.table("fct_pedidos").count() > 0
+    with pytest.raises(QualityGateError):
+        jobs.publish_gold(spark, sf001, str(tmp_path / "whole"))
+    assert got["fct_pedidos"] == spark.table("fct_pedidos").count()
+
+
+def test_a_feed_without_dates_is_landed_and_promoted(spark, tmp_path):
+    for name in SOURCE_COLUMNS:
+        table(spark, name, []).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = jobs.promote_silver(spark, str(tmp_path), str(tmp_path / "work"))
+    assert {r.table_name: r.n_rows for r in got.collect()} == dict.fromkeys(Y.SILVER_TABLES, 0)
+
+
+def test_repeated_lookup_names_and_lines_without_an_order(spark):
+    lookup = table(spark, "src_category_translation", [("flores", "flowers"), ("flores", None), ("flores", "blooms")])
+    products = table(spark, "src_products", [("p", "flores", *["1"] * 7)])
+    assert S.silver_products(products, lookup).first().product_category_name_english == "blooms"
+    items = table(spark, "src_order_items", [
+        (order, str(i), product, "s", None, "1", "1") for order in ("o", None) for i, product in enumerate("ab")])
+    assert [tuple(r) for r in products_bought_together(items).collect()] == [("a", "b", 1, 1, 1, 1.0)]

@@ -20,3 +20,8 @@ def test_an_oversized_amount_raises(spark):
     assert float(amounts.select(money_sum("x")).first()[0]) == 5.0
     with pytest.raises(Exception, match="too large"):
         amounts.union(amounts.select(F.lit(1e17))).select(money_sum("x")).collect()
+
+
+def test_only_whole_words_name_special_numbers(spark):
+    df = spark.createDataFrame([(x,) for x in ("Infinity", "-Infinity", "NaN", "Inf", "inf", "nan")], "d string")
+    assert [r[0] is not None for r in df.select(parse_decimal("d")).collect()] == [True, True, True, False, False, False]
