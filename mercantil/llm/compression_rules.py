@@ -37,7 +37,8 @@ def compression_verdicts(docs: DataFrame) -> DataFrame:
     * ``n_repeat_words``: words within three-word windows that occur more than once;
     * ``base_failed``: fewer than 50 words, or more than half of them repeated so;
     * ``whole_ratio``: compressed bytes per byte of the whole text;
-    * ``odd_chunks``: the part of its full chunks outside their band.
+    * ``odd_chunks``: the part of its chunks outside their band; the last one ends with
+      the text and may overlap the one before, a text shorter than a chunk has none.
 
     ``kept`` means that neither the counts nor the compression speak against
     the text.  A null or empty text has zeros, a ratio of 0, and fails.  Only
@@ -67,7 +68,9 @@ def _verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _ratios(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, float]:
     whole = len(compressor.compress(text)) / len(text) if text else 0.0
-    full = range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)
+    full = [*range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    if full and len(text) % CHUNK_BYTES:
+        full.append(len(text) - CHUNK_BYTES)
     chunks = [len(compressor.compress(text[i:i + CHUNK_BYTES])) / CHUNK_BYTES for i in full]
     return whole, sum(not CHUNK_BAND[0] <= r <= CHUNK_BAND[1] for r in chunks) / max(1, len(chunks))
 

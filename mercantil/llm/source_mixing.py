@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import checkpointed, corpus_table
+from .tables import broadcast_if_small, checkpointed, corpus_table
 
 WORD = r"[^\\x20\\x09-\\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -62,14 +62,14 @@ def mixing_plan(docs: DataFrame, seed: int = 0) -> DataFrame:
     Reruns give the same plan.  An empty source is taken once, with no words.
     """
     sizes = checkpointed(document_sizes(docs))
-    targets = source_targets(sizes).withColumnRenamed("source", "_of").withColumn(
-        "_rate", F.expr(f"if(source_size > 0, least(target / source_size, {MOST_REPEATS}), 1)"))
+    targets = broadcast_if_small(source_targets(sizes).withColumnRenamed("source", "_of").withColumn(
+        "_rate", F.expr(f"if(source_size > 0, least(target / source_size, {MOST_REPEATS}), 1)")))
     planned = sizes.join(targets, F.col("source").eqNullSafe(F.col("_of")))
     drawn = lambda draw: F.expr(f"(pmod(xxhash64(doc_id, size, {seed}, {draw}), 1048576) / 1048576 < _rate - floor(_rate))").cast("int")
     words = F.col("size") * F.col("rows")
     misses = [F.abs(F.sum(words * (F.floor("_rate") + drawn(k))) - F.first("target")) for k in range(DRAWS)]
-    best = planned.groupBy("_of").agg(F.array(*misses).alias("_misses")).selectExpr(
-        "_of AS _drawn_for", "cast(array_position(_misses, array_min(_misses)) - 1 AS int) AS _draw")
+    best = broadcast_if_small(planned.groupBy("_of").agg(F.array(*misses).alias("_misses")).selectExpr(
+        "_of AS _drawn_for", "cast(array_position(_misses, array_min(_misses)) - 1 AS int) AS _draw"))
     chosen = planned.join(best, F.col("_of").eqNullSafe(F.col("_drawn_for")))
     return chosen.select("doc_id", "source", "size", "rows", "source_size", "target",
                          (F.floor("_rate") + drawn("_draw")).cast("int").alias("copies"))
@@ -89,6 +89,6 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the mix takes of every document."""
+    """How many words the mix takes of every document; equal rows give a row each."""
     plan = mixing_plan(corpus_table(spark, folder, "documents"))
-    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+    return plan.withColumn("_row", F.explode(F.expr("sequence(1, rows)"))).selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")

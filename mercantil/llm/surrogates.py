@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import secrets
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -49,7 +50,6 @@ _NAME = r"[^\W\d_a-zа-яß-öø-ÿ][^\W\d_]+"
 _NO_NAME = r"(?!(?:The|An|And|Or|But|Is|Are|Was|Were|Has|Had|In|On|At|To|Of|For|From|With|By|As|He|She|His|Her|It|Who|Said|Says)\b)"
 #: What is looked for, in this order where several would match; group 1, if there is one, is the part to replace.
 PATTERNS = {
-    "email": r"[\w.+%-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}",
     "secret": _SECRET + r"[=:][ \t]*[\"']?([^\s\"']{8,})",
     "key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?![\w]|\.[0-9])",
@@ -60,6 +60,10 @@ PATTERNS = {
              r"|(?<![\w.])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?|[0-9]{1,4}[ .-])?[0-9]{6,12}(?![\w]|[.-][0-9])",
     "person": rf"\b(?:{_TITLE})\.?[ ]({_NAME}(?:[ ]{_NO_NAME}{_NAME})?)",
 }
+#: Addresses are looked for outward from the @, so that a long text without spaces is searched only once.
+_DOMAIN = re.compile(r"@[\w-]{1,63}(?:\.[\w-]{1,63})*\.[^\W\d_]{2,63}")
+_LOCAL_PART = re.compile(r"[\w.+%-]*")
+LOCAL_CHARS = 64
 _NAME_WORD = re.compile(rf"\b{_NAME}\b")
 _FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 _PART = {kind: _FINDER.groupindex[kind] + 1 for kind in ("secret", "person")}
@@ -69,21 +73,49 @@ CUE = "|".join((
     f"[{''.join(sorted({t[0] for t in _TITLE.split('|')}))}](?:{'|'.join(sorted({t[1:] for t in _TITLE.split('|')}))})\\.?[ ]"))
 
 
+def _addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Where e-mail addresses begin and end."""
+    for match in _DOMAIN.finditer(text):
+        before = text[max(0, match.start() - LOCAL_CHARS):match.start()]
+        if local := _LOCAL_PART.match(before[::-1]).end():
+            yield match.start() - local, match.end()
+
+
+def _found(text: str) -> Iterator[tuple[str, re.Match | None, tuple[int, int]]]:
+    """(kind, match, place) of what PATTERNS and addresses show, the leftmost first and none overlapping."""
+    match = _FINDER.search(text)
+    for start, end in _addresses(text):
+        while match and match.start() < start:
+            yield _kind(match), match, match.span()
+            match = _FINDER.search(text, at := match.end())
+            start = max(start, at)
+        if start < end:
+            yield "email", None, (start, end)
+            match = match and (match if match.start() >= end else _FINDER.search(text, end))
+    while match:
+        yield _kind(match), match, match.span()
+        match = _FINDER.search(text, match.end())
+
+
+def _kind(match: re.Match) -> str:
+    return match.lastgroup if match.lastgroup in PATTERNS else next(k for k in PATTERNS if match[k])
+
+
 def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     """(start, end, kind, value) of each entity in order; mentions of one entity have equal values.
 
     Each word of a name is an entity.  Once a title has shown a name, its words
     are found in the whole text.
     """
-    matches = [(m, m.lastgroup if m.lastgroup in PATTERNS else next(k for k in PATTERNS if m[k])) for m in _FINDER.finditer(text)]
-    names = _name_words(text, [m for m, kind in matches if kind == "person"])
+    matches = list(_found(text))
+    names = _name_words(text, [m for kind, m, _ in matches if kind == "person"])
     at = 0
-    for match, kind in matches:
+    for kind, match, place in matches:
         if kind == "person":
             continue
-        start, end = match.span(_PART.get(kind, 0))
-        yield from _named(text, at, match.start(), names)
-        at = match.end()
+        start, end = match.span(_PART.get(kind, 0)) if match else place
+        yield from _named(text, at, place[0], names)
+        at = place[1]
         found = text[start:end]
         if kind == "email":
             yield start, end, kind, found.lower()
@@ -177,8 +209,11 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     cue = F.coalesce(F.col("text").rlike(CUE), F.lit(False))
     some = docs.where(cue).withColumn("_text_key", F.md5(F.col("text").cast("binary")))
     mentions = checkpointed(some.select("_text_key", "text").mapInArrow(_mentions, "_text_key string, kind string, value string").distinct())
-    chosen = _distinct_surrogates(checkpointed(mentions.select("kind", "value").distinct()), key)
-    of_text = mentions.join(chosen, ["kind", "value"]).groupBy("_text_key").agg(
+    # Titles may leave a given name's gender open, or differ in it; in all texts it gets one surrogate.
+    entity = F.when(F.col("kind").rlike("^name_[mf]?$"), "name_given").otherwise(F.col("kind"))
+    known = mentions.groupBy(entity.alias("entity"), "value").agg(F.max("kind").alias("kind"))
+    chosen = _distinct_surrogates(checkpointed(known.select("kind", "value")), key).withColumn("entity", entity).drop("kind")
+    of_text = mentions.withColumn("entity", entity).join(chosen, ["entity", "value"]).groupBy("_text_key").agg(
         F.map_from_entries(F.collect_list(F.struct(F.concat_ws("\0", "kind", "value"), "surrogate"))).alias("_surrogates"))
 
     @F.pandas_udf("text string, n int")
@@ -236,7 +271,11 @@ def _distinct_surrogates(found: DataFrame, key: bytes) -> DataFrame:
         attempt += 1
 
 
-def private_data_removed(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with surrogates for personal data and secrets."""
+def private_data_removed(spark: SparkSession, folder: str, key: bytes | None = None) -> DataFrame:
+    """All documents with surrogates for personal data and secrets.
+
+    Whoever has the key can test guesses, so each run draws its own; give one to get
+    the same surrogates again.
+    """
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
-    return with_surrogates(docs, key=b"surrogates of the document table")
+    return with_surrogates(docs, key or secrets.token_bytes(32))

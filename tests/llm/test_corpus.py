@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import itertools
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -17,10 +20,10 @@ from mercantil.llm.line_templates import without_recurring_lines
 from mercantil.llm.near_duplicates import near_duplicates
 from mercantil.llm.quality_classifier import quality_scores
 from mercantil.llm.sequence_packing import pack_histogram, packed, token_pieces
-from mercantil.llm.source_mixing import mixed_documents, mixing_plan
-from mercantil.llm.surrogates import with_surrogates
+from mercantil.llm.source_mixing import document_mix, mixed_documents, mixing_plan
+from mercantil.llm.surrogates import entities, with_surrogates
 from mercantil.llm.vector_duplicates import vector_links
-from mercantil.llm.warc import read_archives, write_archives
+from mercantil.llm.warc import archived_pages, read_archives, write_archives
 
 DOCS = "doc_id long, text string, source string, key string"
 
@@ -70,12 +73,36 @@ def test_sources_of_equal_size_per_weight_keep_their_words(spark):
     assert {(r.source, r.target) for r in plan} == {("a", 500), ("b", 200)} and all(r.copies == 1 for r in plan)
 
 
+def test_repeated_rows_are_mixed_one_by_one(spark, tmp_path):
+    rows = [(1, "a b c", "x", None), (1, "a b c", "x", None), (2, "d e", "x", None), (None, None, None, None)]
+    spark.createDataFrame(rows, DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    got = [(r.doc_id, r.size, r.source_size, r.taken) for r in document_mix(spark, str(tmp_path)).collect()]
+    assert sorted(got, key=repr) == [(1, 3, 8, 3), (1, 3, 8, 3), (2, 2, 8, 2), (None, 0, 0, 0)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a", "<p>é" * 5000), (2, None, "<p>é" * 5000), (3, "http://c d", None), (4, "x", "WARC/1.1\r\n\r\n\r\n")]
     write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "w"), segment_chars=900)
-    got = {r.record_id: (r.record_type, bytes(r.payload).decode()) for r in read_archives(spark, str(tmp_path / "w")).collect()}
-    assert got == {"<urn:page:1>": ("response", "<p>é" * 5000), "<urn:page:2>": ("revisit", ""),
-                   "<urn:page:3>": ("response", ""), "<urn:page:4>": ("response", "WARC/1.1\r\n\r\n\r\n")}
+    got = {r.record_id.split(":")[2]: (r.record_type, bytes(r.payload).decode()) for r in read_archives(spark, str(tmp_path / "w")).collect()}
+    assert got == {"1": ("response", "<p>é" * 5000), "2": ("revisit", ""),
+                   "3": ("response", ""), "4": ("response", "WARC/1.1\r\n\r\n\r\n")}
+
+
+def test_archived_pages_match_brute_force(spark, tmp_path):
+    long = "<p>long</p>" * 120_000
+    pages = [(1, None, long), (1, None, long), (2, "u", long), (3, "u", "a"), (3, "u", "b"), (3, "u", "b"), (4, "u", "b"),
+             (None, "u", "a"), (None, "u", "only"), (None, "u", "only"), (5, "u", None), (6, "u", "")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    first = {}
+    for page, _, html in sorted(pages, key=lambda p: (p[0] is None, p[0])):
+        first.setdefault(html or "", page)
+    want = []
+    for page, _, html in pages:
+        payload, source = (html or "").encode(), first[html or ""]
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        want.append((page, len(payload), digest, *(("response", None) if page == source else ("revisit", source))))
+    got = [tuple(r) for r in archived_pages(spark, str(tmp_path)).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
 def test_surrogates_keep_format_and_identity(spark):
@@ -112,6 +139,30 @@ def test_all_mentions_of_a_person_get_one_surrogate(spark):
                     r'\{"password": "\w{8}"\}$', got)
 
 
+def test_long_texts_without_spaces_are_searched_once():
+    # Made up for this test, addresses included.
+    text = "字" * 300_000 + "anna.b@mail.example.org," + "QUJD" * 200_000 + "=x@y " + "ab@" * 100_000
+    start = time.monotonic()
+    found = [text[a:b] for a, b, kind, _ in entities(text) if kind == "email"]
+    assert len(found) == 1 and found[0].endswith("anna.b@mail.example.org") and len(found[0]) <= 90
+    assert time.monotonic() - start < 20
+
+
+def test_a_person_has_one_surrogate_in_all_texts(spark):
+    # The person is made up for this test.
+    texts = ["Mrs Maria Lopez called.", "Dr Maria Lopez called.", "Ms Lopez called."]
+    rows = with_surrogates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), b"k").collect()
+    one, two, three = (r.text.split()[1:-1] for r in sorted(rows, key=lambda r: r.doc_id))
+    assert one == two and three == one[1:] and not {"Maria", "Lopez"} & {*one}
+
+
+def test_the_end_of_a_text_is_judged_too(spark):
+    # The last 3,900 of 8,000 bytes repeat a made-up phrase.
+    text = " ".join(prose(6, 600))[:4100] + "buy this now " * 300
+    rows = compression_verdicts(spark.createDataFrame([(1, text), (2, text[:4096])], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.odd_chunks for r in rows} == {1: 0.5, 2: 0.0}
+
+
 def test_compression_rejects_repetition_and_noise(spark):
     noise = np.random.default_rng(0).choice([chr(c) for c in range(0x4E00, 0x9FFF)], 9000)
     rows = [(1, " ".join(prose(5, 500))), (2, "buy this now " * 300), (3, "".join(noise)), (4, None)]
