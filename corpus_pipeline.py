@@ -2,7 +2,9 @@
 
 Each stage takes the documents that its predecessor kept.  ``run`` writes what a
 stage returns to the shared checkpoint folder and reads it back for the next one,
-so a lost executor never sends the work back further than one stage.
+so a lost executor never sends the work back further than one stage.  Null and empty
+texts have no words: the classifier judges them like others, later stages keep them.
+Columns beyond ``doc_id``, ``text`` and ``source`` are passed on, whatever their names.
 """
 
 from __future__ import annotations
@@ -27,15 +29,23 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without boilerplate and copied passages; ``n_chars`` follows the new text."""
-    cut = without_recurring_lines(docs)
-    return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Documents without boilerplate and copied passages; ``n_chars``, where there is one, follows the new text."""
+    cut = without_recurring_lines(docs).select(docs.columns)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return cut
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose five-word shingles are at least 80 % alike."""
+    """One document of each group whose five-word shingles are at least 80 % alike.
+
+    Rows that repeat both the id and the text are one document; other rows that share an id stay or go together.
+    """
     repeats = checkpointed(near_duplicates(docs).where("NOT kept").select("doc_id"))
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    if docs.groupBy("doc_id", F.xxhash64("text")).count().where("count > 1").isEmpty():
+        return kept
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
