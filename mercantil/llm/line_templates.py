@@ -38,6 +38,8 @@ SHORT_ONE_IN = 1000
 COPIED = 0.89
 #: Texts are worked on in blocks of about so many bytes, which bounds a worker's memory.
 BLOCK_BYTES = 1 << 19
+#: Batches are cut into so many rows first, as some steps copy all texts at hand.
+BATCH_ROWS = 1000
 #: Bitmaps have 16 bits for each entry, within these bounds; a false mark only costs time.
 LEAST_BITS, MOST_BITS = 1 << 20, 1 << 30
 
@@ -130,17 +132,18 @@ def _runs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     runs[:len(found)] = found
     left = np.repeat(words.first[1:], np.diff(words.first)) - np.arange(len(hashes))
     runs[left < RUN_WORDS] = _NO_RUN
-    least = np.append(runs, np.full(RUN_WORDS, _NO_RUN))
+    # With none before and behind them, the texts at either end of a block have the same marks as others.
+    none = np.full(RUN_WORDS, _NO_RUN)
+    least = np.concatenate([none, runs, none])
     step = 1
     while step < RUN_WORDS:
         least[:-step] = np.minimum(least[:-step], least[step:])
         step *= 2
-    most = np.append(np.zeros(RUN_WORDS, np.uint64), least[:len(runs)])
-    step = 1
+    most, step = least, 1
     while step < RUN_WORDS:
-        most[step:] = np.maximum(most[step:], most[:-step].copy())
+        most[step:] = np.maximum(most[step:], most[:-step])
         step *= 2
-    return runs, np.flatnonzero((most[RUN_WORDS:] == runs) & (runs != _NO_RUN))
+    return runs, np.flatnonzero((most[RUN_WORDS:-RUN_WORDS] == runs) & (runs != _NO_RUN))
 
 
 def _around(words: Words, hashes: np.ndarray, runs: np.ndarray) -> np.ndarray:
@@ -156,6 +159,12 @@ def _around(words: Words, hashes: np.ndarray, runs: np.ndarray) -> np.ndarray:
     return np.where(inside, short[np.clip(at, 0, len(short) - 1)], np.uint16(0))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), BATCH_ROWS):
+            yield batch.slice(start, BATCH_ROWS)
+
+
 def _keyed(column: pa.Array) -> Iterator[tuple[Texts, Words, Lines]]:
     """The lines and marks of all texts."""
     for block in texts(column, BLOCK_BYTES):
@@ -168,7 +177,7 @@ def _keyed(column: pa.Array) -> Iterator[tuple[Texts, Words, Lines]]:
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _slices(batches):
         for block, _, lines in _keyed(batch.column("text")):
             _, once = np.unique(lines.key ^ mixed(lines.row.astype(np.uint64) + _STEP), return_index=True)
             once.sort()
@@ -207,7 +216,7 @@ def _repeats(bitmap):
     """Where documents have lines and runs that are shared."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             for block, words, lines in _keyed(batch.column("text")):
                 row, begin, stop, key = (x[_marked(bitmap.value, lines.key)] for x in lines)
                 rows, offset = pa.array(row + block.rows.start), block.offsets[row]
@@ -223,7 +232,7 @@ def _surroundings(firsts, pairs):
     """The words around shared runs in the first document that has them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             ids = batch.column("doc_id").to_numpy().view(np.uint64)
             some = np.flatnonzero(_marked(firsts.value, ids << np.uint64(2)))
             ids = ids[some]
@@ -342,7 +351,7 @@ def _removals(column: pa.Array, spans: pa.Array) -> Iterator[_Removal | None]:
 
 def _cut(names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             whole, spans = batch.column(names.index("text")), batch.column(len(names))
             lines, words = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             new = {}

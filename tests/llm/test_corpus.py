@@ -12,11 +12,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from mercantil.llm import toxicity
 from mercantil.llm.compression_rules import compression_verdicts
-from mercantil.llm.line_templates import without_recurring_lines
+from mercantil.llm.line_templates import _runs, without_recurring_lines
 from mercantil.llm.near_duplicates import near_duplicates
 from mercantil.llm.quality_classifier import quality_scores
 from mercantil.llm.sequence_packing import pack_histogram, packed, token_pieces
@@ -24,6 +25,7 @@ from mercantil.llm.source_mixing import document_mix, mixed_documents, mixing_pl
 from mercantil.llm.surrogates import entities, with_surrogates
 from mercantil.llm.vector_duplicates import vector_links
 from mercantil.llm.warc import archived_pages, read_archives, write_archives
+from mercantil.llm.words import split_words, texts, word_hashes
 
 DOCS = "doc_id long, text string, source string, key string"
 
@@ -222,6 +224,18 @@ def test_passage_of_two_documents_stays_once(spark):
     assert cut(spark, *(f"{h}\n{passage}" for h in hosts)) == [f"{hosts[0]}\n{passage}", f"{hosts[1]}\n"]
 
 
+def test_marks_do_not_depend_on_neighbours():
+    made = [" ".join(prose(500 + i, 40)) for i in range(3)]
+    marks = lambda *texts: [runs[m] for words, hashes in [_hashed(texts)] for runs, found in [_runs(words, hashes)] for m in found]
+    assert marks(*made) == [m for text in made for m in marks(text)]
+
+
+def _hashed(made):
+    block = next(texts(pa.array(made)))
+    words = split_words(block)
+    return words, word_hashes(block.data, words.starts, words.ends)
+
+
 def test_passage_inside_sentences_is_cut_to_the_word(spark):
     passage = " ".join(prose(70, 50))
     a, b, c, d = (" ".join(prose(71 + i, 40)) for i in range(4))
