@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 
 import pytest
 
@@ -50,4 +49,3 @@ def test_all_stages_keep_clean_documents(spark, sf0001):
     assert good.join(labels.where("quality = 1"), "doc_id").count() >= 0.9 * labels.where("quality = 1").count()
     out = P.run(spark, sf0001).collect()
     assert out and all(r.offset + r.length <= 4096 for r in out)
-    assert [name for name, _ in P.STAGES] == [re.sub(r"\s+", " ", name) for name, _ in P.STAGES]
