@@ -390,11 +390,14 @@ def check_history(spark, folder):
 
 
 def _gold(spark, folder):
-    return computed(G.gold_tables(spark, Y.build_silver(_all(spark, folder))))
+    return G.gold_tables(spark, Y.build_silver(_all(spark, folder)))
 
 
 def check_fact_foreign_keys(spark, folder):
-    return Q.check_fact_foreign_keys(_gold(spark, folder))
+    """Each fact is judged on several links, so its keys, and no more, are computed once."""
+    gold = _gold(spark, folder)
+    keys = {fact: gold[fact].select(*[col for f, col, _ in Q.FACT_LINKS if f == fact]) for fact in Q.FACT_GRAIN}
+    return Q.check_fact_foreign_keys(gold | computed(keys | {"dim_cliente": gold["dim_cliente"].select(Q.DIM_KEY["dim_cliente"])}))
 
 
 def check_fact_grain(spark, folder):
