@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercantil.contracts import SOURCE_COLUMNS
+from mercantil.contracts import SNAPSHOT_TABLES, SOURCE_COLUMNS
 from mercantil.operators import backlog as K
 from mercantil.operators import bronze as B
 from mercantil.operators import buyers as U
@@ -30,6 +30,7 @@ from mercantil.plans import incremental as N
 from mercantil.plans import landing as L
 from mercantil.plans import layers as Y
 from mercantil.plans import summaries as M
+from mercantil.plans.key_index import check_arrivals
 from mercantil.plans.workspace import computed, new_run_dir
 from mercantil.sources.tables import read_as_delivered, read_csv, read_source, read_sources
 from mercantil.streaming.history import stream_status_history as _stream_history
@@ -562,6 +563,14 @@ def quarantine_refresh(spark, folder, work_dir=None):
 FIRST_NEW_DAY = _dt.date(2021, 6, 1)
 
 
+def _before_and_since(sources, first_new_day):
+    """The dated records that arrived before a day, or without one, and those that arrived since."""
+    dated = B.first_arrivals(sources)
+    is_new = F.coalesce(F.col(B.DAY) >= F.lit(first_new_day), F.lit(False))
+    return ({t: df.where(~is_new).drop(B.DAY) for t, df in dated.items()},
+            {t: df.where(is_new).drop(B.DAY) for t, df in dated.items()})
+
+
 def incremental_refresh(spark, folder, first_new_day=FIRST_NEW_DAY, work_dir=None):
     """Publish what arrived before a day, then bring all tables up to date with the rest.
 
@@ -569,7 +578,15 @@ def incremental_refresh(spark, folder, first_new_day=FIRST_NEW_DAY, work_dir=Non
     """
     work_dir = work_dir or new_run_dir(spark, "incremental_refresh")
     sources = _all(spark, folder)
-    dated = B.first_arrivals(sources)
-    is_new = F.coalesce(F.col(B.DAY) >= F.lit(first_new_day), F.lit(False))
-    N.publish_whole(spark, sources | {t: df.where(~is_new).drop(B.DAY) for t, df in dated.items()}, work_dir)
-    return N.refresh_touched(spark, work_dir, sources, {t: df.where(is_new).drop(B.DAY) for t, df in dated.items()})
+    known, new = _before_and_since(sources, first_new_day)
+    N.publish_whole(spark, sources | known, work_dir)
+    return N.refresh_touched(spark, work_dir, sources, new)
+
+
+def check_arriving_keys(spark, folder, first_new_day=FIRST_NEW_DAY, work_dir=None):
+    """Index what arrived before a day, then judge keys and links anew from the later records alone."""
+    work_dir = work_dir or new_run_dir(spark, "check_arriving_keys")
+    sources = _all(spark, folder)
+    for batch in _before_and_since(sources, first_new_day):
+        report = check_arrivals(spark, work_dir, batch, {t: sources[t] for t in SNAPSHOT_TABLES})
+    return report

@@ -117,7 +117,7 @@ def dim_estado_pedido(spark) -> DataFrame:
     return spark.createDataFrame(rows, "status_event string, descripcion string")
 
 
-def _order_side(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def order_side(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per order: person, purchase date and current milestone.
 
     Order attributes are reduced to one row per order before the join, so
@@ -141,7 +141,11 @@ def fct_pedidos_from_silver(items: DataFrame, orders: DataFrame, customers: Data
 
     Missing parents give nulls, never a dropped row.
     """
-    return items.join(_order_side(orders, customers), "order_id", "left").select(
+    return _lines_with(items, order_side(orders, customers))
+
+
+def _lines_with(items: DataFrame, side: DataFrame) -> DataFrame:
+    return items.join(side, "order_id", "left").select(
         "order_id", "order_item_id", "customer_unique_id", "product_id", "seller_id",
         "fecha_compra", "status_event", "price", "freight_value",
     )
@@ -156,8 +160,11 @@ def fct_pagos(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> D
 
 def fct_pagos_from_silver(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One fact row per payment with the paying person and the purchase date."""
-    side = _order_side(orders, customers).drop("status_event")
-    return payments.join(side, "order_id", "left").select(
+    return _payments_with(payments, order_side(orders, customers))
+
+
+def _payments_with(payments: DataFrame, side: DataFrame) -> DataFrame:
+    return payments.join(side.drop("status_event"), "order_id", "left").select(
         "order_id", "payment_sequential", "customer_unique_id", "fecha_compra",
         "payment_type", "payment_value", "payment_installments",
     )
@@ -169,17 +176,22 @@ GOLD_TABLES = [
 ]
 
 
-def gold_tables(spark, silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five dimensions and two facts built from Silver tables."""
+def gold_tables(spark, silver: dict[str, DataFrame], side: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five dimensions and two facts built from Silver tables.
+
+    ``side`` is their ``order_side``, if it is already stored.
+    """
     orders, cust = silver["silver_orders"], silver["silver_customers"]
+    if side is None:
+        side = order_side(orders, cust)
     return {
         "dim_cliente": dim_cliente_from_silver(cust, orders),
         "dim_producto": dim_producto_from_silver(silver["silver_products"]),
         "dim_vendedor": dim_vendedor_from_silver(silver["silver_sellers"]),
         "dim_tiempo": dim_tiempo_from_silver(orders),
         "dim_estado_pedido": dim_estado_pedido(spark),
-        "fct_pedidos": fct_pedidos_from_silver(silver["silver_order_items"], orders, cust),
-        "fct_pagos": fct_pagos_from_silver(silver["silver_order_payments"], orders, cust),
+        "fct_pedidos": _lines_with(silver["silver_order_items"], side),
+        "fct_pagos": _payments_with(silver["silver_order_payments"], side),
     }
 
 

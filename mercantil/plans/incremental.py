@@ -62,13 +62,13 @@ def publish_whole(spark: SparkSession, sources: dict[str, DataFrame], root: str)
     return V.publish(spark, root, {**silver, **gold, REJECTED: _numbered(rejected)}, LAYOUTS)
 
 
-def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose value of the only column of ``keys`` is one of them; null counts as a value."""
     column = keys.columns[0]
     return rows.join(keys.toDF("_key"), F.col(column).eqNullSafe(F.col("_key")), "left_semi")
 
 
-def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     column = keys.columns[0]
     return rows.join(keys.toDF("_key"), F.col(column).eqNullSafe(F.col("_key")), "left_anti")
 
@@ -77,7 +77,7 @@ def touched(sources: dict[str, DataFrame], arrived: dict[str, DataFrame]) -> tup
     """(order_id) of all records that arrived, and (review_id) of every review with an answer on these orders."""
     orders = reduce(DataFrame.unionByName, [arrived[t].select("order_id") for t in DATED_TABLES]).distinct()
     orders = computed({"orders": orders})["orders"]
-    reviews = _among(sources["src_order_reviews"], orders).select("review_id").distinct()
+    reviews = among(sources["src_order_reviews"], orders).select("review_id").distinct()
     return orders, computed({"reviews": reviews})["reviews"]
 
 
@@ -85,13 +85,13 @@ def _changed_silver(sources: dict[str, DataFrame], stored: dict[str, DataFrame],
                     reviews: DataFrame) -> dict[str, DataFrame]:
     """The Silver rows and rejected records of the touched orders and reviews, once they pass all checks."""
     parents = {t: stored[JUDGED_TABLE[t]] for t in SNAPSHOT_TABLES}
-    judged = computed({"src_orders": judge("src_orders", _among(sources["src_orders"], orders), parents)})
-    answers = _among(sources["src_order_reviews"], reviews)
+    judged = computed({"src_orders": judge("src_orders", among(sources["src_orders"], orders), parents)})
+    answers = among(sources["src_order_reviews"], reviews)
     # A touched review may also have answers on orders that are not touched.
-    elsewhere = _among(stored["silver_orders"], _without(answers.select("order_id").distinct(), orders))
+    elsewhere = among(stored["silver_orders"], without(answers.select("order_id").distinct(), orders))
     valid = judged["src_orders"].where(F.size("_reasons") == 0)
     parents["src_orders"] = valid.select("order_id").unionByName(elsewhere.select("order_id"))
-    rows = {t: _among(sources[t], orders) for t in ("src_order_items", "src_order_payments")}
+    rows = {t: among(sources[t], orders) for t in ("src_order_items", "src_order_payments")}
     rows["src_order_reviews"] = answers
     kept, rejected = split(judged | computed({t: judge(t, df, parents) for t, df in rows.items()}))
 
@@ -118,7 +118,7 @@ def _stored_rejects(rejected: DataFrame, orders: DataFrame, reviews: DataFrame)
     answers = F.col("source_table") == "src_order_reviews"
     of_orders = ids.where(F.col("source_table").isin(DATED_TABLES) & ~answers).withColumn("order_id", F.col("_ids.order_id"))
     of_reviews = ids.where(answers).withColumn("review_id", F.col("_ids.review_id"))
-    return _among(of_orders, orders).select(rejected.columns).unionByName(_among(of_reviews, reviews).select(rejected.columns))
+    return among(of_orders, orders).select(rejected.columns).unionByName(among(of_reviews, reviews).select(rejected.columns))
 
 
 def _changed_gold(stored: dict[str, DataFrame], orders: DataFrame, before: DataFrame,
@@ -128,11 +128,11 @@ def _changed_gold(stored: dict[str, DataFrame], orders: DataFrame, before: DataF
     ``stored`` has the new Silver tables; ``before`` are the touched orders as they were.
     """
     customers, now = stored["silver_customers"], silver["silver_orders"]
-    buying = _among(customers, now.select("customer_id").unionByName(before.select("customer_id")).distinct())
+    buying = among(customers, now.select("customer_id").unionByName(before.select("customer_id")).distinct())
     people = computed({"people": buying.select("customer_unique_id").distinct()})["people"]
-    known = _among(customers, people)
+    known = among(customers, people)
     gold = computed({
-        "dim_cliente": G.dim_cliente_from_silver(known, _among(stored["silver_orders"], known.select("customer_id"))),
+        "dim_cliente": G.dim_cliente_from_silver(known, among(stored["silver_orders"], known.select("customer_id"))),
         "dim_tiempo": G.dim_tiempo_from_silver(stored["silver_orders"]),
         "fct_pedidos": G.fct_pedidos_from_silver(silver["silver_order_items"], now, buying),
         "fct_pagos": G.fct_pagos_from_silver(silver["silver_order_payments"], now, buying),
@@ -174,13 +174,13 @@ def refresh_touched(spark: SparkSession, root: str, sources: dict[str, DataFrame
     stored = V.read_version(spark, version)
     orders, reviews = touched(sources, arrived)
     silver = _changed_silver(sources, stored, orders, reviews)
-    old = {t: _among(stored[t], reviews if t == "silver_order_reviews" else orders) for t in silver if t != REJECTED}
+    old = {t: among(stored[t], reviews if t == "silver_order_reviews" else orders) for t in silver if t != REJECTED}
     old[REJECTED] = _stored_rejects(stored[REJECTED], orders, reviews)
     version, counts = _apply(spark, root, version, old, silver)
 
     gold, people = _changed_gold(V.read_version(spark, version), orders, old["silver_orders"], silver)
-    old = {t: _among(stored[t], orders) for t in Q.FACT_GRAIN}
-    old |= {"dim_cliente": _among(stored["dim_cliente"], people), "dim_tiempo": stored["dim_tiempo"]}
+    old = {t: among(stored[t], orders) for t in Q.FACT_GRAIN}
+    old |= {"dim_cliente": among(stored["dim_cliente"], people), "dim_tiempo": stored["dim_tiempo"]}
     version, more = _apply(spark, root, version, old, gold)
     counts |= more
 

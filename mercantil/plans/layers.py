@@ -18,19 +18,22 @@ from mercantil.operators import gold as G
 from mercantil.operators import quality as Q
 from mercantil.operators import silver as S
 from mercantil.operators.faults import set_aside
+from mercantil.plans.buckets import bucket_count, write_bucketed
 from mercantil.plans.landing import read_raw
-from mercantil.plans.workspace import computed
+from mercantil.plans.workspace import computed, new_run_dir
 
 SILVER_TABLES = [
     "silver_orders", "silver_order_items", "silver_order_payments", "silver_order_reviews",
     "silver_customers", "silver_products", "silver_sellers", "silver_geolocation_agg",
     "silver_category_translation", "silver_order_status_history",
 ]
+#: Tables with rows per order are stored in buckets of it, so that joins between them need no shuffle.
+BY_ORDER = ["silver_orders", "silver_order_items", "silver_order_payments", "silver_order_status_history"]
 COUNT_SCHEMA = "table_name string, n_rows bigint"
 
 
-def expose(spark: SparkSession, name: str, path: str) -> None:
-    """Make ``name`` a SQL table reading the Parquet folder ``path``.
+def expose(spark: SparkSession, name: str, path: str, like: str | None = None) -> None:
+    """Make ``name`` a SQL table reading the Parquet folder ``path``, in the buckets of table ``like`` if given.
 
     An existing table is re-pointed (``SET LOCATION``), a new one created;
     either way the previous folder is left on storage, untouched.
@@ -38,6 +41,8 @@ def expose(spark: SparkSession, name: str, path: str) -> None:
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {name}")
+    elif like:
+        spark.sql(f"CREATE TABLE {name} LIKE {like} LOCATION '{path}'")
     else:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
@@ -47,16 +52,22 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], run_dir: str
 
     Exposure happens only after every write succeeded, so a failed write
     leaves all names on their previous versions.  Returns (table_name,
-    n_rows) of the written tables, counted from the written files.
+    n_rows) of the written tables, counted as readers now see them.
     """
-    paths = {}
+    paths, bucketed = {}, {}
     for name, df in tables.items():
         path = os.path.join(run_dir, name)
-        df.write.mode("errorifexists").parquet(path)
+        buckets = bucket_count(spark, name) if name in BY_ORDER else 0
+        if buckets:
+            bucketed[name] = write_bucketed(df, path, "order_id", buckets)
+        else:
+            df.write.mode("errorifexists").parquet(path)
         paths[name] = path
     for name, path in paths.items():
-        expose(spark, name, path)
-    counts = [(n, spark.read.parquet(p).count()) for n, p in paths.items()]
+        expose(spark, name, path, bucketed.get(name))
+    for table in bucketed.values():
+        spark.sql(f"DROP TABLE {table}")  # the name only: the folder of an external table stays
+    counts = [(name, spark.table(name).count()) for name in paths]
     return spark.createDataFrame(counts, COUNT_SCHEMA)
 
 
@@ -95,9 +106,14 @@ def publish_gold(spark: SparkSession, silver: dict[str, DataFrame], run_dir: str
     """Build the star schema from validated Silver, gate it, publish it.
 
     Raises before writing when any Gold check fails; the published tables
-    then stay as they were.
+    then stay as they were.  What both facts take from an order is stored
+    once, in the buckets of the Silver tables, so that lines and payments read
+    from those tables are joined where they lie.
     """
-    gold = computed(G.gold_tables(spark, silver))
+    side = write_bucketed(G.order_side(silver["silver_orders"], silver["silver_customers"]),
+                          new_run_dir(spark, "order_side"), "order_id", bucket_count(spark, "silver_order_items"))
+    gold = computed(G.gold_tables(spark, silver, spark.table(side)))
+    spark.sql(f"DROP TABLE {side}")
     Q.fail_fast_gate(Q.gold_checks(gold))
     return write_tables(spark, gold, run_dir)
 
@@ -125,6 +141,7 @@ def quarantine_refresh(spark: SparkSession, sources: dict[str, DataFrame], run_d
     kept, rejected = set_aside(sources)
     _, silver = gate_silver(spark, kept)
     counts = write_tables(spark, {**silver, "rejected_rows": rejected}, os.path.join(run_dir, "silver"))
+    silver = read_published(spark, SILVER_TABLES)
     return counts.unionByName(publish_gold(spark, silver, os.path.join(run_dir, "gold")))
 
 

@@ -121,6 +121,14 @@ def differences(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     return both.where(~F.col("old").eqNullSafe(F.col("new"))).select("old", "new")
 
 
+def with_rows(root: str, name: str, table: Table, rows: DataFrame, layout: Layout) -> Table:
+    """The table with more rows, in folders beside those it has."""
+    parts = {part: list(paths) for part, paths in table.parts.items()}
+    for part, paths in write_table(rows, root, name, layout).parts.items():
+        parts.setdefault(part, []).extend(paths)
+    return Table(table.columns, parts)
+
+
 def with_changes(spark: SparkSession, root: str, name: str, table: Table, changes: DataFrame, layout: Layout) -> Table:
     """The table after the changes; parts without changed or removed rows keep their folders."""
     gone = changes.where("old IS NOT NULL").select("old.*")
@@ -128,7 +136,5 @@ def with_changes(spark: SparkSession, root: str, name: str, table: Table, change
     rows = changes.where("new IS NOT NULL").select("new.*")
     if hit:
         rows = rows.unionByName(read_table(spark, table, hit).join(gone.select(layout.key), layout.key, "left_anti"))
-    parts = {part: list(paths) for part, paths in table.parts.items() if part not in hit}
-    for part, paths in write_table(rows, root, name, layout).parts.items():
-        parts.setdefault(part, []).extend(paths)
-    return Table(table.columns, parts)
+    kept = {part: paths for part, paths in table.parts.items() if part not in hit}
+    return with_rows(root, name, Table(table.columns, kept), rows, layout)

@@ -11,9 +11,11 @@ from mercantil.contracts import SOURCE_COLUMNS
 from mercantil.operators import gold as G
 from mercantil.operators import silver as S
 from mercantil.operators.buyers import products_bought_together
+from mercantil.operators.orders import order_attributes
 from mercantil.operators.quality import QualityGateError
 from mercantil.plans import landing as L
 from mercantil.plans import layers as Y
+from mercantil.plans.buckets import bucket_count, write_bucketed
 from mercantil.sources.tables import read_source
 
 
@@ -35,6 +37,35 @@ def test_refresh_publishes_both_layers(spark, raw_layer, tmp_path):
     assert spark.sql("SELECT max(fecha_compra) FROM fct_pedidos").first()[0] <= dt.date(2019, 2, 10)
 
 
+def test_facts_join_published_tables_where_they_lie(spark, raw_layer, tmp_path):
+    Y.refresh_layers(spark, raw_layer, str(tmp_path), "2019-02-10")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        silver = Y.read_published(spark, Y.BY_ORDER)
+        orders = order_attributes(silver["silver_orders"])
+        for table in ("silver_order_items", "silver_order_payments", "silver_order_status_history"):
+            joined = silver[table].join(orders, "order_id", "left")
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" in plan and "Exchange" not in plan
+            assert joined.count() == silver[table].count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_a_published_table_keeps_its_buckets(spark, tmp_path):
+    rows = spark.range(100).selectExpr("cast(id AS string) AS order_id", "id")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    made = write_bucketed(rows, str(tmp_path / "a"), "order_id", 3)
+    Y.expose(spark, "kept_buckets", str(tmp_path / "a"), made)
+    assert bucket_count(spark, "kept_buckets") == 3 and bucket_count(spark, "no_such_table") == int(before)
+    Y.expose(spark, "kept_buckets", str(tmp_path / "b"), write_bucketed(rows.where("id < 50"), str(tmp_path / "b"), "order_id", 3))
+    assert spark.table("kept_buckets").groupBy("order_id").count().where("count = 1").count() == 50
+    spark.range(3).write.parquet(str(tmp_path / "plain"))
+    Y.expose(spark, "without_buckets", str(tmp_path / "plain"))
+    assert bucket_count(spark, "without_buckets") == 0
+
+
 def test_failed_gate_writes_nothing_and_keeps_published(spark, raw_layer, tmp_path):
     Y.refresh_layers(spark, raw_layer, str(tmp_path / "good"), "2019-02-10")
     before = {t: spark.table(t).count() for t in Y.SILVER_TABLES + G.GOLD_TABLES}
