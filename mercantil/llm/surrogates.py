@@ -4,7 +4,8 @@ Every distinct entity gets one surrogate, drawn with a secret key, so all its
 mentions stay mentions of one entity.  Two entities never share a surrogate, and no
 surrogate is itself an entity of the corpus: draws that collide are repeated.
 Given and family names have surrogates of their own, so a person who is named in
-full, by surname or with another title stays one person.
+full, by surname or with another title stays one person.  A full name that a title
+shows anywhere in the corpus is found in all texts, with or without a title.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import hmac
 import re
 import secrets
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,8 @@ SYLLABLE = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклм
 SAME_LENGTH = 4
 _TITLE = "|".join(t for group in TITLES.values() for t in group)
 _SECRET = r"(?i:password|passwd|secret|token|api[_-]?key)[\"']?[ \t]{0,8}"
+_DAY_MONTH = r"[0-3]?[0-9]"
+_HEX = "[0-9A-Fa-f]{1,4}"
 _NAME = r"[^\W\d_a-zа-яß-öø-ÿ][^\W\d_]+"
 #: Words that may follow a name in a headline, where they have a capital too.
 _NO_NAME = r"(?!(?:The|An|And|Or|But|Is|Are|Was|Were|Has|Had|In|On|At|To|Of|For|From|With|By|As|He|She|His|Her|It|Who|Said|Says)\b)"
@@ -53,6 +57,9 @@ PATTERNS = {
     "secret": _SECRET + r"[=:][ \t]*[\"']?([^\s\"']{8,})",
     "key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?![\w]|\.[0-9])",
+    "ip_v6": rf"(?<![\w:])(?:(?:{_HEX}:){{7}}{_HEX}|(?=[0-9A-Fa-f]{{0,3}}[0-9])(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\w:])",
+    "birth": r"\b(?i:born|birth|dob|geboren|geburtsdatum|nacid[oa]|nacimiento)\b[^\w\n]{0,3}(?:(?:on|am|el|date)\b[^\w\n]{0,3})?"
+             rf"((?:19|20)[0-9]{{2}}-{_DAY_MONTH}-{_DAY_MONTH}|{_DAY_MONTH}(?P<dot>[./-]){_DAY_MONTH}(?P=dot)(?:19|20)[0-9]{{2}})(?!\w)",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?\b",
     "card": r"(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-])",
     "ssn": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
@@ -66,10 +73,13 @@ _LOCAL_PART = re.compile(r"[\w.+%-]*")
 LOCAL_CHARS = 64
 _NAME_WORD = re.compile(rf"\b{_NAME}\b")
 _FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-_PART = {kind: _FINDER.groupindex[kind] + 1 for kind in ("secret", "person")}
+_PART = {kind: _FINDER.groupindex[kind] + 1 for kind in ("secret", "birth", "person")}
+#: Two words that may be a full name, the same words that _NAME finds; for Spark.
+_SPARK_NAME = r"[\p{L}&&[^a-zа-яß-öø-ÿ]]\p{L}+"
+FULL_NAME = rf"(?<![\p{{L}}\p{{N}}_])(?=({_SPARK_NAME} {_SPARK_NAME}))"
 #: Whatever PATTERNS match has one of these; texts without them needn't be searched.  Each begins with a rare character.
 CUE = "|".join((
-    "@", "A[KS]IA[0-9A-Z]{16}", r"[0-9](?:[0-9]{2}|\.[0-9]{1,3}\.[0-9]|[ -][0-9])", rf"[=:](?<={_SECRET}[=:])",
+    "@", ":[0-9A-Fa-f]{0,4}:", "A[KS]IA[0-9A-Z]{16}", r"[0-9](?:[0-9]{2}|\.[0-9]{1,3}\.[0-9]|[ -][0-9])", rf"[=:](?<={_SECRET}[=:])",
     f"[{''.join(sorted({t[0] for t in _TITLE.split('|')}))}](?:{'|'.join(sorted({t[1:] for t in _TITLE.split('|')}))})\\.?[ ]"))
 
 
@@ -101,14 +111,14 @@ def _kind(match: re.Match) -> str:
     return match.lastgroup if match.lastgroup in PATTERNS else next(k for k in PATTERNS if match[k])
 
 
-def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
+def entities(text: str, known: dict[str, str] | None = None) -> Iterator[tuple[int, int, str, str]]:
     """(start, end, kind, value) of each entity in order; mentions of one entity have equal values.
 
     Each word of a name is an entity.  Once a title has shown a name, its words
-    are found in the whole text.
+    are found in the whole text, as are the words of ``known``, which gives their kinds.
     """
     matches = list(_found(text))
-    names = _name_words(text, [m for kind, m, _ in matches if kind == "person"])
+    names = (known or {}) | _name_words(text, [m for kind, m, _ in matches if kind == "person"])
     at = 0
     for kind, match, place in matches:
         if kind == "person":
@@ -117,9 +127,9 @@ def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
         yield from _named(text, at, place[0], names)
         at = place[1]
         found = text[start:end]
-        if kind == "email":
+        if kind in ("email", "ip_v6"):
             yield start, end, kind, found.lower()
-        elif kind in ("secret", "key", "ip"):
+        elif kind in ("secret", "key", "ip", "birth"):
             yield start, end, kind, found
         else:
             yield start, end, kind, re.sub(r"[^0-9A-Za-z]", "", found)
@@ -162,8 +172,14 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
         script = "cyrillic" if re.search("[а-яА-Я]", value) else "latin"
         name = pick(FAMILY[script] if kind == "name_family" else GIVEN[kind[5:] or pick("mf", 1), script], 0)
         return name + (f"-{syllables(script).capitalize()}" if attempt else "")
-    if kind == "ip":
-        if attempt > SAME_LENGTH:
+    if kind == "birth":
+        # Days up to 12 are valid in any order of day and month; later attempts use years before 1930, too.
+        years = range(1930 if not attempt else 1000, 2010)
+        made = iter(range(len(value)))
+        return re.sub("[0-9]+", lambda m: str(pick(years, next(made)) if len(m[0]) == 4 else 1 + pick(range(12 if len(m[0]) > 1 else 9), next(made)))
+                      .zfill(len(m[0])), value)
+    if kind in ("ip", "ip_v6"):
+        if kind == "ip_v6" or attempt > SAME_LENGTH:
             return "2001:db8:" + ":".join(f"{pick(range(1, 65536), i):x}" for i in range(6))
         return ".".join(str(1 + pick(range(254), i)) for i in range(4))
     if kind == "email":
@@ -207,8 +223,18 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     treated like any others.  A null text stays null.
     """
     cue = F.coalesce(F.col("text").rlike(CUE), F.lit(False))
-    some = docs.where(cue).withColumn("_text_key", F.md5(F.col("text").cast("binary")))
-    mentions = checkpointed(some.select("_text_key", "text").mapInArrow(_mentions, "_text_key string, kind string, value string").distinct())
+    keyed = docs.withColumn("_text_key", F.md5(F.col("text").cast("binary")))
+    found = checkpointed(keyed.where(cue).select("_text_key", "text").mapInArrow(_mentions, "_text_key string, kind string, value string").distinct())
+    mentions, full_names = found.where("kind <> 'full_name'"), found.where("kind = 'full_name'").select("value").distinct()
+    if not full_names.isEmpty():
+        cue = cue | F.coalesce(F.col("text").rlike(FULL_NAME), F.lit(False))
+        pairs = keyed.where(cue).select("_text_key", F.explode(F.array_distinct(F.transform(
+            F.regexp_extract_all("text", F.lit(FULL_NAME), F.lit(1)), lambda name: F.initcap(F.lower(name))))).alias("value"))
+        words = F.split("value", " ")
+        untitled = pairs.join(full_names, "value", "left_semi").select("_text_key", F.inline(F.array(
+            F.struct(F.lit("name_").alias("kind"), words[0].alias("value")), F.struct(F.lit("name_family").alias("kind"), words[1].alias("value")))))
+        mentions = checkpointed(mentions.union(untitled).distinct())
+    some = keyed.where(cue)
     # Titles may leave a given name's gender open, or differ in it; in all texts it gets one surrogate.
     entity = F.when(F.col("kind").rlike("^name_[mf]?$"), "name_given").otherwise(F.col("kind"))
     known = mentions.groupBy(entity.alias("entity"), "value").agg(F.max("kind").alias("kind"))
@@ -220,7 +246,7 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     def replaced(column, surrogates):
         import pandas as pd
 
-        return pd.DataFrame([_replace(t, dict(s) if s is not None else {}) for t, s in zip(column, surrogates)], columns=["text", "n"])
+        return pd.DataFrame([_replace(t, dict(s)) if s is not None else (t, 0) for t, s in zip(column, surrogates)], columns=["text", "n"])
 
     done = some.join(of_text, "_text_key", "left").withColumn("_new", replaced("text", "_surrogates"))
     names = [F.col("_new.text").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
@@ -230,17 +256,26 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [(k, kind, value) for k, text in zip(batch.column("_text_key").to_pylist(), batch.column("text").to_pylist())
-                 for kind, value in {e[2:] for e in entities(text)}]
+                 for kind, value in _distinct_mentions(text)]
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*found)], ["_text_key", "kind", "value"])
 
 
+def _distinct_mentions(text: str) -> set[tuple[str, str]]:
+    """(kind, value) of the entities, and of full names as a whole."""
+    found = list(entities(text))
+    full = {("full_name", f"{first} {last}") for (_, end, given, first), (start, _, family, last) in pairwise(found)
+            if given in ("name_", "name_m", "name_f") and family == "name_family" and text[end:start] == " "}
+    return full | {e[2:] for e in found}
+
+
 def _replace(text: str, surrogates: dict[str, str]) -> tuple[str, int]:
     at, parts, n, named = 0, [], 0, False
-    for start, end, kind, value in entities(text):
+    known = {value: kind for kind, value in (k.split("\0", 1) for k in sorted(surrogates)) if kind.startswith("name")}
+    for start, end, kind, value in entities(text, known):
         found, new = text[start:end], surrogates[f"{kind}\0{value}"]
         is_name = kind.startswith("name")
-        parts += [text[at:start], (new.upper() if found.isupper() else new) if is_name else _in_format(found, new)]
+        parts += [text[at:start], (new.upper() if found.isupper() else new) if is_name else new if kind == "ip_v6" else _in_format(found, new)]
         # A given name and the family name after it are one mention.
         n += not (named and is_name and text[at:start] == " ")
         at, named = end, is_name

@@ -158,6 +158,30 @@ def test_a_person_has_one_surrogate_in_all_texts(spark):
     assert one == two and three == one[1:] and not {"Maria", "Lopez"} & {*one}
 
 
+def test_a_known_full_name_is_found_without_a_title(spark):
+    # The persons are made up for this test.
+    texts = ["Mrs Maria Lopez called.", "Yesterday Maria Lopez wrote: Lopez is in. MARIA LOPEZ left.", "Maria Stone met Carlos Lopez.",
+             "Mr 王小明 明天 called.", "王小明 明天 wrote."]
+    rows = with_surrogates(spark.createDataFrame([*enumerate(texts), (None, None)], "doc_id long, text string"), b"k").collect()
+    got = {r.doc_id: r for r in rows}
+    first, last = got[0].text.split()[1:3]
+    assert got[1].text == f"Yesterday {first} {last} wrote: {last} is in. {first.upper()} {last.upper()} left." and got[1].n_surrogates == 3
+    assert got[2].text == texts[2] and got[2].n_surrogates == 0 and got[None].text is None
+    assert got[4].text.split()[:2] == got[3].text.split()[1:3] != texts[4].split()[:2]
+
+
+def test_addresses_of_both_kinds_and_birth_dates(spark):
+    # The addresses and dates are made up for this test.
+    texts = ["from fe80::1 and 2001:0DB8:85a3:0000:0000:8a2e:0370:7334.", "She was born on 24.12.1980 and joined on 24.12.2001.",
+             "DOB: 1980-12-24", "add::bad at 12:30:45 and std::vector"]
+    rows = with_surrogates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), b"k").collect()
+    one, two, three, four = (r.text for r in sorted(rows, key=lambda r: r.doc_id))
+    address = r"2001:db8(?::[0-9a-f]{1,4}){6}"
+    assert re.fullmatch(rf"from {address} and {address}\.", one)
+    assert re.fullmatch(r"She was born on (?:0[1-9]|1[0-2])\.(?:0[1-9]|1[0-2])\.[12]\d{3} and joined on 24\.12\.2001\.", two) and "24.12.1980" not in two
+    assert re.fullmatch(r"DOB: [12]\d{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-2])", three) and three != texts[2] and four == texts[3]
+
+
 def test_the_end_of_a_text_is_judged_too(spark):
     # The last 3,900 of 8,000 bytes repeat a made-up phrase.
     text = " ".join(prose(6, 600))[:4100] + "buy this now " * 300
