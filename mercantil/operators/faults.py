@@ -23,7 +23,7 @@ from mercantil.contracts import (
 from mercantil.operators import quality as Q
 from mercantil.operators import silver as S
 from mercantil.operators.bronze import DAY, first_arrivals
-from mercantil.plans.workspace import computed
+from mercantil.plans.workspace import computed, concurrently
 
 SOURCE_OF_SILVER = {judged: source for source, judged in JUDGED_TABLE.items()}
 
@@ -84,23 +84,34 @@ def _row_reasons(table: str) -> Column:
     ]))
 
 
+def _repeated(rows: DataFrame, key: list[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*key)
+
+
 def judge(table: str, rows: DataFrame, kept: dict[str, DataFrame]) -> DataFrame:
-    """``rows`` with ``_reasons``, the rules and links each fails, and the repeated keys of the rest."""
+    """``rows`` with ``_reasons``, the rules and links each fails, and the repeated keys of the rest.
+
+    Links and keys are compared on their own columns, and the few at fault are stored
+    before whole records are marked with them, so that those need no shuffle.
+    """
     judged = rows.withColumn("_reasons", _row_reasons(table))
-    for child, col, parent, pcol in FOREIGN_KEYS:
-        if child == JUDGED_TABLE[table]:
-            orphans = Q.orphan_keys(rows, col, kept[SOURCE_OF_SILVER[parent]], pcol).select(
-                F.col(col).alias("_orphan"))
-            judged = judged.join(orphans, F.col(col) == F.col("_orphan"), "left").withColumn(
-                "_reasons", F.when(F.col("_orphan").isNotNull(),
-                                   F.array_append("_reasons", F.lit(f"foreign_key[{col}->{parent}]")))
-                .otherwise(F.col("_reasons"))).drop("_orphan")
+    links = {col: (parent, pcol) for child, col, parent, pcol in FOREIGN_KEYS if child == JUDGED_TABLE[table]}
+    orphans = computed({
+        col: Q.orphan_keys(rows, col, kept[SOURCE_OF_SILVER[parent]], pcol).select(F.col(col).alias("_orphan"))
+        for col, (parent, pcol) in links.items()})
+    for col, (parent, _) in links.items():
+        judged = judged.join(orphans[col], F.col(col) == F.col("_orphan"), "left").withColumn(
+            "_reasons", F.when(F.col("_orphan").isNotNull(),
+                               F.array_append("_reasons", F.lit(f"foreign_key[{col}->{parent}]")))
+            .otherwise(F.col("_reasons"))).drop("_orphan")
     if table in ("src_geolocation", "src_order_reviews"):
         return judged  # reduced to one row per key later
     key = PRIMARY_KEYS[JUDGED_TABLE[table]]
     good = judged.where(F.size("_reasons") == 0)
-    good = S.silver_orders(good) if table == "src_orders" else good
-    repeated = good.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(
+    if table == "src_orders":  # equal copies are no fault, so those of repeated orders are compared in full
+        copied = computed({"copied": _repeated(good, key)})["copied"]
+        good = S.silver_orders(good.join(copied, key, "left_semi"))
+    repeated = computed({"repeated": _repeated(good, key)})["repeated"].select(
         *[F.col(c).alias(f"_key_{c}") for c in key])
     same = reduce(Column.__and__, [F.col(c) == F.col(f"_key_{c}") for c in key])
     return judged.join(repeated, same, "left").withColumn(
@@ -130,7 +141,7 @@ def judged_sources(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
     judged: dict[str, DataFrame] = {}
     for wave in (SNAPSHOT_TABLES, DATED_TABLES[:1], DATED_TABLES[1:]):
         kept = {t: rows.where(F.size("_reasons") == 0) for t, rows in judged.items()}
-        judged |= computed({t: judge(t, sources[t], kept) for t in wave})
+        judged |= computed(dict(zip(wave, concurrently(lambda t: judge(t, sources[t], kept), wave))))
     return judged
 
 
@@ -146,11 +157,15 @@ def rejects_by_arrival_day(sources: dict[str, DataFrame]) -> DataFrame:
     """(table_name, reason, dia_simulado, n_rejected): rejected records per rule they break and day they first arrived.
 
     A record counts once under each of its rules, however many columns break it; the
-    day is null for undated tables and for records without a valid date.
+    day is null for undated tables and for records without a valid date.  Only rejected
+    records are dated, and only their orders are read for it.
     """
-    undated = {t: sources[t].withColumn(DAY, F.lit(None).cast("date")) for t in SNAPSHOT_TABLES}
+    rejected = computed({t: rows.where(F.size("_reasons") > 0) for t, rows in judged_sources(sources).items()})
+    of_orders = rejected["src_order_items"].select("order_id").unionByName(rejected["src_order_payments"].select("order_id"))
+    orders = sources["src_orders"].join(of_orders, "order_id", "left_semi")
+    undated = {t: rejected[t].withColumn(DAY, F.lit(None).cast("date")) for t in SNAPSHOT_TABLES}
     rule = F.array_distinct(F.transform("_reasons", lambda reason: F.substring_index(reason, "[", 1)))
     return reduce(DataFrame.unionByName, [
         rows.select(F.lit(t).alias("table_name"), F.explode(rule).alias("reason"), DAY)
-        for t, rows in judged_sources(undated | first_arrivals(sources)).items()
+        for t, rows in (undated | first_arrivals(rejected, orders)).items()
     ]).groupBy("table_name", "reason", DAY).agg(F.count("*").alias("n_rejected"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mercantil import jobs
 from mercantil.operators.backlog import SELLER_DISPATCH_BACKLOG_SQL
-from mercantil.operators.faults import set_aside
+from mercantil.operators.faults import judge, set_aside
 from mercantil.sources.tables import read_sources
 
 from tests.conftest import assert_same_rows, duck, rows
@@ -46,3 +46,10 @@ def test_profile_of_any_range(spark, sf001, tmp_path):
             assert (r.lo is None) == (column == "review_comment_message")
     whole = jobs.feed_profile_by_range(spark, sf001)
     assert whole.where("first_day IS NULL").count() == 27
+
+
+def test_whole_records_are_marked_without_a_shuffle(spark, sf001):
+    sources = read_sources(spark, sf001)
+    marked = judge("src_order_items", sources["src_order_items"], sources)
+    assert "hashpartitioning" not in marked._jdf.queryExecution().executedPlan().toString()
+    assert marked.where("size(_reasons) > 0").count() > 0
