@@ -16,8 +16,11 @@ from mercantil.operators.quality import QualityGateError
 from mercantil.plans import landing as L
 from mercantil.plans import layers as Y
 from mercantil.plans.buckets import bucket_count, write_bucketed
+from mercantil.plans.workspace import computed
 from mercantil.sources.tables import read_source
 
+from tests.conftest import rows
+
 
 @pytest.fixture(scope="module")
 def raw_layer(spark, sf001, tmp_path_factory):
@@ -127,3 +130,11 @@ def test_repeated_lookup_names_and_lines_without_an_order(spark):
     items = table(spark, "src_order_items", [
         (order, str(i), product, "s", None, "1", "1") for order in ("o", None) for i, product in enumerate("ab")])
     assert [tuple(r) for r in products_bought_together(items).collect()] == [("a", "b", 1, 1, 1, 1.0)]
+
+
+def test_tables_kept_for_the_gate_take_less_than_their_ids_as_text(spark, sf001):
+    ids = jobs.silver_customers(spark, sf001).select("customer_id")
+    kept = computed({"ids": ids})["ids"]
+    assert sorted(rows(kept)) == sorted(rows(ids))
+    size = int(kept._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    assert size < 32 * 0.8 * ids.count()
