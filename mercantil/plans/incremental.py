@@ -30,10 +30,10 @@ LAYOUTS = {
     "silver_order_payments": V.bucket_of("order_id"),
     "silver_order_reviews": V.month_of("review_creation_date"),
     "silver_order_status_history": V.month_of("valid_from"),
-    "silver_customers": "'all'", "silver_products": "'all'", "silver_sellers": "'all'",
-    "silver_geolocation_agg": "'all'", "silver_category_translation": "'all'",
+    "silver_customers": V.WHOLE, "silver_products": V.WHOLE, "silver_sellers": V.WHOLE,
+    "silver_geolocation_agg": V.WHOLE, "silver_category_translation": V.WHOLE,
     "dim_cliente": V.bucket_of("customer_unique_id"), "dim_producto": V.bucket_of("product_id"),
-    "dim_vendedor": V.bucket_of("seller_id"), "dim_tiempo": "'all'", "dim_estado_pedido": "'all'",
+    "dim_vendedor": V.bucket_of("seller_id"), "dim_tiempo": V.WHOLE, "dim_estado_pedido": V.WHOLE,
     "fct_pedidos": V.month_of("fecha_compra"), "fct_pagos": V.month_of("fecha_compra"),
     REJECTED: "source_table",
 }
@@ -57,7 +57,8 @@ def publish_whole(spark: SparkSession, sources: dict[str, DataFrame], root: str)
     Q.fail_fast_gate(Q.check_required_columns(spark, sources))
     kept, rejected = set_aside(sources)
     _, silver = gate_silver(spark, kept)
-    gold = computed(G.gold_tables(spark, silver))
+    side = computed({"side": G.order_side(silver["silver_orders"], silver["silver_customers"])})["side"]
+    gold = computed(G.gold_tables(spark, silver, side))
     Q.fail_fast_gate(Q.gold_checks(gold))
     return V.publish(spark, root, {**silver, **gold, REJECTED: _numbered(rejected)}, LAYOUTS)
 

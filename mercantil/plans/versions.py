@@ -25,9 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mercantil.plans.workspace import concurrently
+from mercantil.plans.workspace import COMPACT, concurrently
 
 MANIFESTS = "versions"
+#: The layout of a table that is kept in one part.
+WHOLE = "'all'"
 MANIFEST_SCHEMA = "table_name string, columns string, part string, path string"
 
 
@@ -91,7 +93,10 @@ def read_version(spark: SparkSession, version: Version) -> dict[str, DataFrame]:
 def write_table(rows: DataFrame, root: str, name: str, layout: Layout) -> Table:
     """Stores rows in new folders, one for each part."""
     folder = os.path.join(root, name, uuid.uuid4().hex)
-    rows.withColumn("part", F.expr(layout.part)).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+    parted = rows.withColumn("part", F.expr(layout.part))
+    if layout.part != WHOLE:
+        parted = parted.hint("rebalance", "part")
+    parted.write.partitionBy("part").options(**COMPACT).parquet(folder)
     parts = [r[0] for r in rows.sparkSession.read.schema("part string").parquet(folder).distinct().collect()]
     return Table(rows.schema.json(), {part: [os.path.join(folder, f"part={part}")] for part in parts})
 

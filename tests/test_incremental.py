@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from mercantil import jobs
 from mercantil.operators.bronze import DAY, first_arrivals
 from mercantil.plans import incremental as N
 from mercantil.plans import versions as V
@@ -77,3 +78,10 @@ def test_new_records_give_the_tables_of_a_full_refresh(spark, sf0001, tmp_path):
     again = N.refresh_touched(spark, root, whole, new)
     assert again.where("n_added + n_changed + n_removed > 0").count() == 0
     assert V.current_version(spark, root) == version and os.path.isdir(root)
+
+
+def test_records_are_dated_once(spark, sf0001):
+    known, new = jobs._before_and_since(read_sources(spark, sf0001), jobs.FIRST_NEW_DAY)
+    for df in [*known.values(), *new.values()]:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "Exchange" not in plan
